@@ -21,6 +21,7 @@ def _text(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
 
 
+
 def available() -> list[str]:
     """Names with a reference statement."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
@@ -45,7 +46,18 @@ def reference_sql(name: str) -> str:
 
     visit(name)
     deps = order[:-1]
+    body = _text(name)
     if not deps:
-        return _text(name)
+        return body
     ctes = ",\n".join(f"{d} AS (\n{_text(d)}\n)" for d in deps)
-    return f"WITH {ctes}\n{_text(name)}"
+    code = _strip_comments(body)
+    head = re.match(r"(?is)^with(\s+recursive)?\s+", code)
+    if head:
+        keyword = "WITH RECURSIVE" if head.group(1) else "WITH"
+        return f"{keyword} {ctes},\n{code[head.end():]}"
+    return f"WITH {ctes}\n{code}"
+
+
+def _strip_comments(sql: str) -> str:
+    """The statement without full-line ``--`` comments."""
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--")).strip()
