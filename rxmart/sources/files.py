@@ -23,14 +23,17 @@ def scan_delimited_text(spark: SparkSession, path: str, sep: str = "|",
                         schema: StructType | str | None = None) -> DataFrame:
     """Read headed delimited text with every column a string.
 
-    Empty fields read as NULL and quoted empty fields as ''. Fields may be
-    quoted and hold the separator, quotes or line breaks. Outer spaces are kept.
-    When ``schema`` is given it must list the columns in file order.
+    An empty field reads as NULL and a quoted empty field (``""``) as the empty
+    string. Fields may be quoted and hold the separator, quotes (doubled) or
+    line breaks. Outer spaces are kept. When ``schema`` is given it must list
+    the columns in file order.
     """
     reader = (spark.read.option("header", "true").option("sep", sep)
               .option("multiLine", "true").option("inferSchema", "false")
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-              .option("escape", '"'))
+              .option("quote", '"').option("escape", '"')
+              # Only unquoted empty fields are NULL: no real value is a lone NUL character.
+              .option("nullValue", "\u0000"))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
