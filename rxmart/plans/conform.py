@@ -182,12 +182,15 @@ def sales_rules(bs_sales: DataFrame) -> DataFrame:
     return bs_sales.where(F.col("psbr_id").isNotNull() & F.col("prod_id").isNotNull())
 
 
-def _measure_cast(df: DataFrame, name: str, typ: str):
-    c = F.col(name)
-    # Text cells go through double so that '12.9' truncates to 12 like a number.
-    if typ == "int" and dict(df.dtypes)[name] == "string":
-        c = c.cast("double")
-    return c.cast(typ)
+def _measure_expr(name: str, source_type: str, typ: str) -> str:
+    """SQL text for one measure cast to its declared type (a plain reference when it
+    already has it). Text cells go through double so that '12.9' truncates to 12."""
+    q = f"`{name}`"
+    if source_type == typ:
+        return q
+    if typ == "int" and source_type == "string":
+        return f"CAST(CAST({q} AS double) AS int) AS {q}"
+    return f"CAST({q} AS {typ}) AS {q}"
 
 
 def sl_sales(bs_sales: DataFrame) -> DataFrame:
@@ -197,12 +200,14 @@ def sl_sales(bs_sales: DataFrame) -> DataFrame:
     12 rows, NULL cells stay NULL, and nothing is aggregated or deduplicated.
     The unpivot is one ``Expand`` over a single scan, before any shuffle.
     """
+    source_types = dict(bs_sales.dtypes)
+    measures = [(measure_column(m, k, metric), typ) for m in MONTHS for k in KINDS for metric, typ in METRICS]
     typed = sales_rules(bs_sales).select(
-        clean_code("psbr_id").alias("prescriber_id"),
-        clean_id("prod_id").alias("product_id"),
-        *[_measure_cast(bs_sales, measure_column(m, k, metric), typ).alias(measure_column(m, k, metric))
-          for m in MONTHS for k in KINDS for metric, typ in METRICS],
-    )
+        clean_code("psbr_id").alias("prescriber_id"), clean_id("prod_id").alias("product_id"),
+        *[name for name, _ in measures])
+    if any(source_types[name] != typ for name, typ in measures):
+        typed = typed.selectExpr("prescriber_id", "product_id",
+                                 *[_measure_expr(name, source_types[name], typ) for name, typ in measures])
     periods = {str(m): [measure_column(m, k, metric) for k in KINDS for metric, _ in METRICS]
                for m in MONTHS}
     long = unpivot_periods(typed, ["prescriber_id", "product_id"], periods, SALES_MEASURES, "month_num")

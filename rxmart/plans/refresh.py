@@ -8,6 +8,7 @@ run that stopped midway, leaves each table with the rows of one clean run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -47,6 +48,20 @@ GOLD_COMMENTS = {
 }
 
 
+# Tables of one layer that do not depend on each other are stored by concurrent
+# Spark jobs, so small dimension tables do not leave the cluster idle.
+PARALLEL_STORES = 4
+
+
+def store_all(store: TableStore, tables: dict[str, tuple[DataFrame, str | None]],
+              parallel: int = PARALLEL_STORES) -> None:
+    """Store independent tables, running up to ``parallel`` write jobs at once."""
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(store.write, df, name, comment) for name, (df, comment) in tables.items()]
+        for f in futures:
+            f.result()
+
+
 def row_counts(store: TableStore, names: list[str], layer: str) -> DataFrame:
     """(table_name, layer, row_count) for stored tables, computed by Spark."""
     parts = [store.read(n).agg(F.count("*").alias("row_count"))
@@ -62,8 +77,8 @@ def ingest_bronze(store: TableStore, data_dir: str) -> DataFrame:
 
 def ingest_bronze_frames(store: TableStore, raw: dict[str, DataFrame]) -> DataFrame:
     """Store raw extract DataFrames (keyed by extract name) as bronze tables."""
-    for extract, name in BRONZE_TABLES.items():
-        store.write(normalize_headers(raw[extract]), name, BRONZE_COMMENTS[name])
+    store_all(store, {name: (normalize_headers(raw[extract]), BRONZE_COMMENTS[name])
+                      for extract, name in BRONZE_TABLES.items()})
     return row_counts(store, list(BRONZE_TABLES.values()), "bronze")
 
 
@@ -73,22 +88,24 @@ def bronze_inputs(store: TableStore) -> dict[str, DataFrame]:
 
 
 def build_conformed(store: TableStore) -> DataFrame:
-    """Build and store the eight conformed tables from the stored bronze tables,
-    in dependency order."""
+    """Build and store the eight conformed tables from the stored bronze tables, in
+    dependency order: the resolved geography and the product master are built from
+    the stored geography and market tables."""
     raw = bronze_inputs(store)
-    store.write(conform.sl_geo_hierarchy(raw["geo_hierarchy"]), "sl_geo_hierarchy",
-                SILVER_COMMENTS["sl_geo_hierarchy"])
-    store.write(conform.sl_geo_hierarchy_resolved(store.read("sl_geo_hierarchy")), "sl_geo_hierarchy_resolved",
-                SILVER_COMMENTS["sl_geo_hierarchy_resolved"])
-    store.write(conform.sl_market_definition(raw["market_definition"]), "sl_market_definition",
-                SILVER_COMMENTS["sl_market_definition"])
-    store.write(conform.sl_prescriber(raw["prescriber"]), "sl_prescriber", SILVER_COMMENTS["sl_prescriber"])
-    store.write(conform.sl_prescriber_address(raw["prescriber_address"]), "sl_prescriber_address",
-                SILVER_COMMENTS["sl_prescriber_address"])
-    store.write(conform.sl_zip_to_terr(raw["zip_to_terr"]), "sl_zip_to_terr", SILVER_COMMENTS["sl_zip_to_terr"])
-    store.write(conform.sl_product_master(raw["product_master"], store.read("sl_market_definition")),
-                "sl_product_master", SILVER_COMMENTS["sl_product_master"])
-    store.write(conform.sl_sales(raw["rx_sales"]), "sl_sales", SILVER_COMMENTS["sl_sales"])
+    first = {
+        "sl_geo_hierarchy": conform.sl_geo_hierarchy(raw["geo_hierarchy"]),
+        "sl_market_definition": conform.sl_market_definition(raw["market_definition"]),
+        "sl_sales": conform.sl_sales(raw["rx_sales"]),
+        "sl_prescriber": conform.sl_prescriber(raw["prescriber"]),
+        "sl_prescriber_address": conform.sl_prescriber_address(raw["prescriber_address"]),
+        "sl_zip_to_terr": conform.sl_zip_to_terr(raw["zip_to_terr"]),
+    }
+    store_all(store, {name: (df, SILVER_COMMENTS[name]) for name, df in first.items()})
+    second = {
+        "sl_geo_hierarchy_resolved": conform.sl_geo_hierarchy_resolved(store.read("sl_geo_hierarchy")),
+        "sl_product_master": conform.sl_product_master(raw["product_master"], store.read("sl_market_definition")),
+    }
+    store_all(store, {name: (df, SILVER_COMMENTS[name]) for name, df in second.items()})
     return row_counts(store, list(SILVER_COMMENTS), "silver")
 
 
@@ -117,8 +134,7 @@ def gold_tables(c: Conformed) -> dict[str, DataFrame]:
 
 def build_reports(store: TableStore) -> DataFrame:
     """Build and store the five reports, with descriptions, from the stored conformed tables."""
-    for name, df in gold_tables(stored_conformed(store)).items():
-        store.write(df, name, GOLD_COMMENTS[name])
+    store_all(store, {name: (df, GOLD_COMMENTS[name]) for name, df in gold_tables(stored_conformed(store)).items()})
     return row_counts(store, list(GOLD_COMMENTS), "gold")
 
 
