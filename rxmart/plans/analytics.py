@@ -31,25 +31,29 @@ def sold_pack_rows(sales: DataFrame, products: DataFrame, *attrs: str) -> DataFr
 def _group_share(sales: DataFrame, products: DataFrame, attr: str, prefix: str, with_vol: bool) -> DataFrame:
     """Sums per (market, attr) with the whole-market totals and shares.
 
-    Market totals include packs whose ``attr`` is NULL; groups need all three
-    keys non-NULL. Both sides come from one pass of per-pack totals.
+    One aggregation per (market, attr) keeps the NULL-attr group too; a window
+    over those few rows per market gives the market totals (which include packs
+    whose ``attr`` is NULL), and only then are NULL-attr groups dropped. Sales
+    are scanned and aggregated once.
     """
     packs = sold_pack_rows(sales, products, attr).where(_known_market())
     measures = [("unit", "product_trx_unit"), ("dollar", "product_trx_dollar")]
     if with_vol:
         measures.insert(1, ("vol", "product_trx_vol"))
-    market = packs.groupBy("market_code", "market_name").agg(
-        *[F.sum(src).alias(f"market_trx_{m}") for m, src in measures])
-    group = (packs.where(F.col(attr).isNotNull()).groupBy("market_code", "market_name", attr)
-             .agg(*[F.sum(src).alias(f"{prefix}_trx_{m}") for m, src in measures]))
-    rows = group.join(market, ["market_code", "market_name"])
-    out = rows.select("market_code", "market_name", attr,
-                      *[(dollars_to_double(f"{prefix}_trx_{m}") if m == "dollar" else F.col(f"{prefix}_trx_{m}"))
-                        .alias(f"{prefix}_trx_{m}") for m, _ in measures],
-                      *[(dollars_to_double(f"market_trx_{m}") if m == "dollar" else F.col(f"market_trx_{m}"))
-                        .alias(f"market_trx_{m}") for m, _ in measures])
-    return out.select("*", *[percent_of(f"{prefix}_trx_{m}", f"market_trx_{m}").alias(f"share_{m}_pct")
-                             for m, _ in measures])
+    groups = packs.groupBy("market_code", "market_name", attr).agg(
+        *[F.sum(src).alias(f"{prefix}_trx_{m}") for m, src in measures])
+    market = Window.partitionBy("market_code", "market_name")
+
+    def out(c, m):
+        return dollars_to_double(c) if m == "dollar" else c
+
+    rows = groups.select(
+        "market_code", "market_name", attr,
+        *[out(F.col(f"{prefix}_trx_{m}"), m).alias(f"{prefix}_trx_{m}") for m, _ in measures],
+        *[out(F.sum(f"{prefix}_trx_{m}").over(market), m).alias(f"market_trx_{m}") for m, _ in measures],
+    ).where(F.col(attr).isNotNull())
+    return rows.select("*", *[percent_of(f"{prefix}_trx_{m}", f"market_trx_{m}").alias(f"share_{m}_pct")
+                              for m, _ in measures])
 
 
 def brand_market_share(sales: DataFrame, products: DataFrame) -> DataFrame:

@@ -152,17 +152,16 @@ def prescriber_districts(addresses: DataFrame, zip_terr: DataFrame, geo_resolved
         "prescriber_id", "district_code", "district_name")
 
 
-def prescriber_attr_totals(sales: DataFrame, products: DataFrame, attr: str) -> DataFrame:
-    """TRX sums per (prescriber, pack attribute), the attribute NULL for unknown packs."""
-    return (prescriber_pack_totals(sales).join(pack_attributes(products, attr), "product_id", "left")
-            .groupBy("prescriber_id", attr).agg(*resum(*TRX)))
-
-
 def district_attr_sales(sales: DataFrame, products: DataFrame, addresses: DataFrame, zip_terr: DataFrame,
                         geo_resolved: DataFrame, attr: str) -> DataFrame:
-    """TRX sums per (district_code, district_name, pack attribute), fan-out counted."""
-    return (prescriber_attr_totals(sales, products, attr)
-            .join(prescriber_districts(addresses, zip_terr, geo_resolved), "prescriber_id")
+    """TRX sums per (district_code, district_name, pack attribute), fan-out counted.
+
+    Yearly sums per (prescriber, pack) get the pack attribute (NULL for unknown
+    packs) and meet the prescriber-to-district routes once; a hot pack or
+    prescriber is reduced to one row per pair before any join.
+    """
+    per_pair = prescriber_pack_totals(sales).join(pack_attributes(products, attr), "product_id", "left")
+    return (per_pair.join(prescriber_districts(addresses, zip_terr, geo_resolved), "prescriber_id")
             .groupBy("district_code", "district_name", attr)
             .agg(F.sum("t_rx_unit").alias("total_trx_unit"), F.sum("t_rx_vol").alias("total_trx_vol"),
                  dollars_to_double(F.sum("t_rx_dollar")).alias("total_trx_dollar")))
