@@ -15,6 +15,7 @@ from rxmart.plans.reports import (
     prescriber_pack_totals,
     product_totals,
     trx_sums,
+    with_market_totals,
 )
 
 
@@ -72,12 +73,12 @@ def market_share_by_quarter(sales: DataFrame, products: DataFrame) -> DataFrame:
            .groupBy("product_id", "quarter")
            .agg(F.sum("t_rx_unit").alias("product_trx_unit"), sum_dollars("t_rx_dollar").alias("dollars")))
     rows = per.join(pack_attributes(products, "market_code", "market_name", "prod_mnf"), "product_id", "left")
-    market = Window.partitionBy("market_code", "market_name", "quarter")
+    rows = with_market_totals(rows, {"market_trx_unit": "product_trx_unit", "market_dollars": "dollars"},
+                              ("quarter",))
     out = rows.select(
         "product_id", "quarter", "market_code", "market_name", "prod_mnf", "product_trx_unit",
-        dollars_to_double("dollars").alias("product_trx_dollar"),
-        F.when(_known_market(), F.sum("product_trx_unit").over(market)).alias("market_trx_unit"),
-        dollars_to_double(F.when(_known_market(), F.sum("dollars").over(market))).alias("market_trx_dollar"))
+        dollars_to_double("dollars").alias("product_trx_dollar"), "market_trx_unit",
+        dollars_to_double("market_dollars").alias("market_trx_dollar"))
     return out.select("*", percent_of("product_trx_unit", "market_trx_unit").alias("share_unit_pct"),
                       percent_of("product_trx_dollar", "market_trx_dollar").alias("share_dollar_pct"))
 

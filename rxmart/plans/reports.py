@@ -49,27 +49,35 @@ def product_totals(sales: DataFrame) -> DataFrame:
         *trx_sums("product_trx_unit", "product_trx_vol", "product_trx_dollar"))
 
 
+def with_market_totals(rows: DataFrame, measures: dict[str, str], keys: tuple[str, ...] = ()) -> DataFrame:
+    """Add totals per (market_code, market_name[, keys]) to per-pack rows; NULL where
+    the code or name is NULL.
+
+    A window over the per-pack rows keeps this a single branch over the sales, so
+    the sales are scanned and unpivoted once. Its largest partition is the packs
+    of one market: bounded by the product dimension, never by the sales volume.
+    """
+    market = Window.partitionBy("market_code", "market_name", *keys)
+    known = F.col("market_code").isNotNull() & F.col("market_name").isNotNull()
+    return rows.select("*", *[F.when(known, F.sum(src).over(market)).alias(out) for out, src in measures.items()])
+
+
 def market_share_from_totals(totals: DataFrame, products: DataFrame) -> DataFrame:
     """Attach pack attributes and market totals to per-pack totals and compute shares.
 
-    Market totals sum every pack with the same market code and name and are
-    NULL when either is NULL. The window runs over one row per sold pack.
+    Market totals sum every pack with the same market code and name; a pack
+    whose code or name is NULL gets NULL totals and shares.
     """
     rows = totals.join(pack_attributes(products, "market_code", "market_name", "product_name", "prod_mnf"),
                        "product_id", "left")
-    market = Window.partitionBy("market_code", "market_name")
-    known = F.col("market_code").isNotNull() & F.col("market_name").isNotNull()
-
-    def market_total(c: str):
-        return F.when(known, F.sum(c).over(market))
-
+    rows = with_market_totals(rows, {"market_trx_unit": "product_trx_unit", "market_trx_vol": "product_trx_vol",
+                                     "market_trx_dollar": "product_trx_dollar"})
     out = rows.select(
         "market_code", "market_name", "product_id", "product_name", "prod_mnf",
         "product_trx_unit", "product_trx_vol",
         dollars_to_double("product_trx_dollar").alias("product_trx_dollar"),
-        market_total("product_trx_unit").alias("market_trx_unit"),
-        market_total("product_trx_vol").alias("market_trx_vol"),
-        dollars_to_double(market_total("product_trx_dollar")).alias("market_trx_dollar"),
+        "market_trx_unit", "market_trx_vol",
+        dollars_to_double("market_trx_dollar").alias("market_trx_dollar"),
     )
     return out.select(
         "*",
