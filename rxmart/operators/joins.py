@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _keys(keys: str | Sequence[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
+
+
 def lookup_using(df: DataFrame, dim: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    """Left join on shared column names; NULL keys never match."""
-    return df.join(dim, on=[keys] if isinstance(keys, str) else list(keys), how="left")
+    """Left join on shared column names (one or several); NULL keys never match.
+    The key columns appear once, first."""
+    return df.join(dim, on=_keys(keys), how="left")
 
 
 def lookup_on(df: DataFrame, dim: DataFrame, left_key: str, right_key: str) -> DataFrame:
@@ -24,16 +29,15 @@ def lookup_on(df: DataFrame, dim: DataFrame, left_key: str, right_key: str) -> D
     return df.join(dim, df[left_key] == dim[right_key], "left").drop(dim[right_key])
 
 
-def lookup_required(df: DataFrame, dim: DataFrame, left_key: str, right_key: str,
+def lookup_required(df: DataFrame, dim: DataFrame, keys: str | Sequence[str],
                     required: str | Sequence[str]) -> DataFrame:
-    """Join that keeps only rows whose looked-up attributes are all non-NULL.
+    """Keep only rows whose looked-up attributes are all non-NULL.
 
-    Equivalent to a left join followed by a NULL filter, written as an inner
-    join against the filtered dimension so the filter reaches the dimension scan.
+    Equivalent to a left join followed by a NULL filter on the attributes,
+    written as an inner join against the filtered dimension so the filter
+    reaches the dimension scan.
     """
-    req = [required] if isinstance(required, str) else list(required)
     cond = F.lit(True)
-    for c in req:
+    for c in _keys(required):
         cond = cond & F.col(c).isNotNull()
-    kept = dim.where(cond)
-    return df.join(kept, df[left_key] == kept[right_key], "inner").drop(kept[right_key])
+    return df.join(dim.where(cond), on=_keys(keys), how="inner")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmart.functions.measures import dollars_to_double, month_to_quarter, percent_of, sum_dollars
+from rxmart.operators.joins import lookup_required, lookup_using
 from rxmart.operators.ranking import top_n_per_group
 from rxmart.plans.reports import (
     g_product_sales_by_specialty,
@@ -26,7 +27,7 @@ def _known_market() -> F.Column:
 def sold_pack_rows(sales: DataFrame, products: DataFrame, *attrs: str) -> DataFrame:
     """Per-pack yearly totals with market code, name and the given pack attributes."""
     cols = ["market_code", "market_name", *[a for a in attrs if a not in ("market_code", "market_name")]]
-    return product_totals(sales).join(pack_attributes(products, *cols), "product_id", "left")
+    return lookup_using(product_totals(sales), pack_attributes(products, *cols), "product_id")
 
 
 def _group_share(sales: DataFrame, products: DataFrame, attr: str, prefix: str, with_vol: bool) -> DataFrame:
@@ -72,7 +73,7 @@ def market_share_by_quarter(sales: DataFrame, products: DataFrame) -> DataFrame:
     per = (sales.withColumn("quarter", month_to_quarter("month_num")).where(F.col("quarter").isNotNull())
            .groupBy("product_id", "quarter")
            .agg(F.sum("t_rx_unit").alias("product_trx_unit"), sum_dollars("t_rx_dollar").alias("dollars")))
-    rows = per.join(pack_attributes(products, "market_code", "market_name", "prod_mnf"), "product_id", "left")
+    rows = lookup_using(per, pack_attributes(products, "market_code", "market_name", "prod_mnf"), "product_id")
     rows = with_market_totals(rows, {"market_trx_unit": "product_trx_unit", "market_dollars": "dollars"},
                               ("quarter",))
     out = rows.select(
@@ -86,8 +87,8 @@ def market_share_by_quarter(sales: DataFrame, products: DataFrame) -> DataFrame:
 def brand_monthly_trend(sales: DataFrame, products: DataFrame) -> DataFrame:
     """TRX sums per brand, month and manufacturer (NULL manufacturer its own group)."""
     per = sales.groupBy("product_id", "month_num").agg(*trx_sums("trx_unit", "trx_vol", "trx_dollar"))
-    brands = pack_attributes(products.where(F.col("brand_name").isNotNull()), "brand_name", "prod_mnf")
-    return (per.join(brands, "product_id")
+    brands = pack_attributes(products, "brand_name", "prod_mnf")
+    return (lookup_required(per, brands, "product_id", "brand_name")
             .groupBy("brand_name", "month_num", "prod_mnf")
             .agg(F.sum("trx_unit").alias("trx_unit"), F.sum("trx_vol").alias("trx_vol"),
                  dollars_to_double(F.sum("trx_dollar")).alias("trx_dollar")))
@@ -123,8 +124,8 @@ def new_vs_refill_mix(sales: DataFrame, products: DataFrame) -> DataFrame:
     """New versus refill prescriptions per brand and manufacturer, with the new share."""
     per = sales.groupBy("product_id").agg(F.sum("n_rx_unit").alias("nrx_unit"), F.sum("r_rx_unit").alias("rrx_unit"),
                                           F.sum("t_rx_unit").alias("trx_unit"))
-    brands = pack_attributes(products.where(F.col("brand_name").isNotNull()), "brand_name", "prod_mnf")
-    rows = (per.join(brands, "product_id").groupBy("brand_name", "prod_mnf")
+    brands = pack_attributes(products, "brand_name", "prod_mnf")
+    rows = (lookup_required(per, brands, "product_id", "brand_name").groupBy("brand_name", "prod_mnf")
             .agg(F.sum("nrx_unit").alias("nrx_unit"), F.sum("rrx_unit").alias("rrx_unit"),
                  F.sum("trx_unit").alias("trx_unit")))
     return rows.select("*", percent_of("nrx_unit", F.col("nrx_unit") + F.col("rrx_unit")).alias("new_share_pct"))
@@ -138,8 +139,9 @@ def prescriber_annual_totals(sales: DataFrame, prescribers: DataFrame, addresses
         F.sum("n_rx_unit").alias("total_nrx_unit"), F.sum("r_rx_unit").alias("total_rrx_unit"),
         F.sum("t_rx_unit").alias("total_trx_unit"), F.sum("t_rx_vol").alias("total_trx_vol"),
         dollars_to_double(F.sum("t_rx_dollar")).alias("total_trx_dollar"))
-    return (per.join(prescribers.select("prescriber_id", "first_name", "last_name", "specialty"), "prescriber_id", "left")
-            .join(addresses.select("prescriber_id", "city", "state"), "prescriber_id", "left")
+    profiled = lookup_using(per, prescribers.select("prescriber_id", "first_name", "last_name", "specialty"),
+                            "prescriber_id")
+    return (lookup_using(profiled, addresses.select("prescriber_id", "city", "state"), "prescriber_id")
             .select("prescriber_id", "first_name", "last_name", "specialty", "city", "state", "product_count",
                     "total_nrx_unit", "total_rrx_unit", "total_trx_unit", "total_trx_vol", "total_trx_dollar"))
 
@@ -157,7 +159,7 @@ def prescriber_product_reach(sales: DataFrame, products: DataFrame) -> DataFrame
     writers = (sales.groupBy("product_id", "prescriber_id").agg(F.sum("t_rx_unit").alias("units"))
                .where(F.col("units") > 0))
     counts = writers.groupBy("product_id").agg(F.count("*").alias("prescriber_count"))
-    return (counts.join(pack_attributes(products, "market_code", "brand_name", "prod_mnf"), "product_id", "left")
+    return (lookup_using(counts, pack_attributes(products, "market_code", "brand_name", "prod_mnf"), "product_id")
             .select("product_id", "market_code", "brand_name", "prod_mnf", "prescriber_count"))
 
 
@@ -178,8 +180,8 @@ def top_physicians_by_specialty(sales: DataFrame, prescribers: DataFrame, n: int
     """The ``n`` prescribers with the most yearly TRX dollars in each specialty."""
     per = sales.groupBy("prescriber_id").agg(sum_dollars("t_rx_dollar").alias("dollars"),
                                              F.sum("t_rx_unit").alias("total_trx_unit"))
-    rows = per.join(prescribers.where(F.col("specialty").isNotNull())
-                    .select("prescriber_id", "specialty", "first_name", "last_name"), "prescriber_id")
+    rows = lookup_required(per, prescribers.select("prescriber_id", "specialty", "first_name", "last_name"),
+                           "prescriber_id", "specialty")
     ranked = top_n_per_group(rows, ["specialty"],
                              [F.col("dollars").desc_nulls_last(), F.col("prescriber_id").asc_nulls_last()],
                              n, "rank_in_specialty")
@@ -197,9 +199,9 @@ def top_physicians_by_city_manufacturer(sales: DataFrame, prescribers: DataFrame
            .groupBy("prescriber_id").agg(F.sum("t_rx_dollar").alias("dollars"),
                                          F.sum("t_rx_unit").alias("total_trx_unit"),
                                          F.sum("t_rx_vol").alias("total_trx_vol")))
-    located = addresses.where(F.col("city").isNotNull()).select("prescriber_id", "city", "state")
-    rows = (per.join(located, "prescriber_id")
-            .join(prescribers.select("prescriber_id", "first_name", "last_name", "specialty"), "prescriber_id", "left"))
+    located = lookup_required(per, addresses.select("prescriber_id", "city", "state"), "prescriber_id", "city")
+    rows = lookup_using(located, prescribers.select("prescriber_id", "first_name", "last_name", "specialty"),
+                        "prescriber_id")
     ranked = top_n_per_group(rows, ["city", "state"],
                              [F.col("dollars").desc_nulls_last(), F.col("prescriber_id").asc_nulls_last()],
                              n, "rank_in_city")
@@ -211,8 +213,8 @@ def top_physicians_by_city_manufacturer(sales: DataFrame, prescribers: DataFrame
 def city_sales_summary(sales: DataFrame, addresses: DataFrame) -> DataFrame:
     """Yearly TRX units and dollars and prescribers with sales, per (city, state)."""
     per = sales.groupBy("prescriber_id").agg(F.sum("t_rx_unit").alias("units"), sum_dollars("t_rx_dollar").alias("dollars"))
-    located = addresses.where(F.col("city").isNotNull()).select("prescriber_id", "city", "state")
-    return (per.join(located, "prescriber_id").groupBy("city", "state")
+    located = lookup_required(per, addresses.select("prescriber_id", "city", "state"), "prescriber_id", "city")
+    return (located.groupBy("city", "state")
             .agg(F.count("*").alias("prescriber_count"), F.sum("units").alias("total_trx_unit"),
                  dollars_to_double(F.sum("dollars")).alias("total_trx_dollar")))
 
@@ -223,8 +225,9 @@ def approx_prescriber_reach(sales: DataFrame, products: DataFrame, rsd: float =
     HyperLogLog++ sketches merge map-side, so the estimate needs no per-brand
     shuffle of prescriber ids; ``rsd`` is the relative standard deviation.
     """
-    brands = pack_attributes(products.where(F.col("brand_name").isNotNull()), "brand_name", "prod_mnf")
-    rows = sales.where(F.col("t_rx_unit") > 0).select("product_id", "prescriber_id").join(brands, "product_id")
+    brands = pack_attributes(products, "brand_name", "prod_mnf")
+    rows = lookup_required(sales.where(F.col("t_rx_unit") > 0).select("product_id", "prescriber_id"), brands,
+                           "product_id", "brand_name")
     return rows.groupBy("brand_name", "prod_mnf").agg(
         F.approx_count_distinct("prescriber_id", rsd).cast("double").alias("reach_estimate"))
 
@@ -237,8 +240,7 @@ def approx_prescriber_dollar_quantiles(sales: DataFrame, prescribers: DataFrame,
     """
     per = sales.groupBy("prescriber_id").agg(sum_dollars("t_rx_dollar").alias("dollars")).where(
         F.col("dollars").isNotNull())
-    rows = per.join(prescribers.where(F.col("specialty").isNotNull()).select("prescriber_id", "specialty"),
-                    "prescriber_id")
+    rows = lookup_required(per, prescribers.select("prescriber_id", "specialty"), "prescriber_id", "specialty")
     q = F.percentile_approx(dollars_to_double("dollars"), [0.5, 0.9], accuracy)
     return rows.groupBy("specialty").agg(F.count("*").alias("prescriber_count"), q.alias("q")).select(
         "specialty", "prescriber_count", F.col("q")[0].alias("p50_trx_dollar"), F.col("q")[1].alias("p90_trx_dollar"))

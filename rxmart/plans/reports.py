@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmart.functions.measures import dollars_to_double, month_to_quarter, percent_of, sum_dollars
+from rxmart.operators.joins import lookup_on, lookup_required, lookup_using
 from rxmart.operators.ranking import top_k, top_n_per_group
 
 TRX = ("t_rx_unit", "t_rx_vol", "t_rx_dollar")
@@ -68,8 +69,8 @@ def market_share_from_totals(totals: DataFrame, products: DataFrame) -> DataFram
     Market totals sum every pack with the same market code and name; a pack
     whose code or name is NULL gets NULL totals and shares.
     """
-    rows = totals.join(pack_attributes(products, "market_code", "market_name", "product_name", "prod_mnf"),
-                       "product_id", "left")
+    attrs = products.select("prd_pack_id", "market_code", "market_name", "product_name", "prod_mnf")
+    rows = lookup_on(totals, attrs, "product_id", "prd_pack_id")
     rows = with_market_totals(rows, {"market_trx_unit": "product_trx_unit", "market_trx_vol": "product_trx_vol",
                                      "market_trx_dollar": "product_trx_dollar"})
     out = rows.select(
@@ -104,8 +105,8 @@ def g_brand_sales_trend_qtr(sales: DataFrame, products: DataFrame) -> DataFrame:
     per_pack = (sales.withColumn("quarter", month_to_quarter("month_num"))
                 .where(F.col("quarter").isNotNull())
                 .groupBy("product_id", "quarter").agg(*trx_sums("trx_unit", "trx_vol", "trx_dollar")))
-    brands = pack_attributes(products.where(F.col("brand_name").isNotNull()), "brand_name", "prod_mnf")
-    return (per_pack.join(brands, "product_id")
+    brands = pack_attributes(products, "brand_name", "prod_mnf")
+    return (lookup_required(per_pack, brands, "product_id", "brand_name")
             .groupBy("brand_name", "quarter", "prod_mnf").agg(*resum("trx_unit", "trx_vol", "trx_dollar"))
             .withColumn("trx_dollar", dollars_to_double("trx_dollar")))
 
@@ -126,13 +127,12 @@ def g_product_sales_by_specialty(sales: DataFrame, prescribers: DataFrame, produ
     Only prescribers with a specialty and packs with a name count. Sales are
     summed per (pack, specialty) before the product attributes are attached.
     """
-    specialty = prescribers.where(F.col("specialty").isNotNull()).select("prescriber_id", "specialty")
-    per_spec = (prescriber_pack_totals(sales).join(specialty, "prescriber_id")
+    specialty = prescribers.select("prescriber_id", "specialty")
+    per_spec = (lookup_required(prescriber_pack_totals(sales), specialty, "prescriber_id", "specialty")
                 .groupBy("product_id", "specialty")
                 .agg(*trx_sums("total_trx_unit", "total_trx_vol", "total_trx_dollar")))
-    named = pack_attributes(products.where(F.col("product_name").isNotNull()),
-                            "market_code", "market_name", "brand_name", "prod_mnf", "product_name")
-    return (per_spec.join(named, "product_id")
+    named = pack_attributes(products, "market_code", "market_name", "brand_name", "prod_mnf", "product_name")
+    return (lookup_required(per_spec, named, "product_id", "product_name")
             .select("market_code", "market_name", "brand_name", "prod_mnf", "product_id", "product_name",
                     "specialty", "total_trx_unit", "total_trx_vol",
                     dollars_to_double("total_trx_dollar").alias("total_trx_dollar")))
@@ -168,7 +168,7 @@ def district_attr_sales(sales: DataFrame, products: DataFrame, addresses: DataFr
     packs) and meet the prescriber-to-district routes once; a hot pack or
     prescriber is reduced to one row per pair before any join.
     """
-    per_pair = prescriber_pack_totals(sales).join(pack_attributes(products, attr), "product_id", "left")
+    per_pair = lookup_using(prescriber_pack_totals(sales), pack_attributes(products, attr), "product_id")
     return (per_pair.join(prescriber_districts(addresses, zip_terr, geo_resolved), "prescriber_id")
             .groupBy("district_code", "district_name", attr)
             .agg(F.sum("t_rx_unit").alias("total_trx_unit"), F.sum("t_rx_vol").alias("total_trx_vol"),
@@ -204,9 +204,9 @@ def g_top5_physicians_by_city(sales: DataFrame, prescribers: DataFrame, addresse
     """
     per = sales.groupBy("prescriber_id").agg(sum_dollars("t_rx_dollar").alias("dollars"),
                                              F.sum("t_rx_unit").alias("total_trx_unit"))
-    located = addresses.where(F.col("city").isNotNull()).select("prescriber_id", "city", "state")
+    located = lookup_required(per, addresses.select("prescriber_id", "city", "state"), "prescriber_id", "city")
     profile = prescribers.select("prescriber_id", "first_name", "last_name", "preferred_name", "specialty")
-    rows = per.join(located, "prescriber_id").join(profile, "prescriber_id", "left")
+    rows = lookup_using(located, profile, "prescriber_id")
     ranked = top_n_per_group(rows, ["city", "state"],
                              [F.col("dollars").desc_nulls_last(), F.col("prescriber_id").asc_nulls_last()],
                              n, "rank_in_city")
