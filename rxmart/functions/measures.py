@@ -5,28 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Money is carried as a two-decimal fixed-point value through every sum, so the
-# totals do not depend on partitioning; the final value is cast to double.
-MONEY_TYPE = "decimal(18,2)"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Money is carried as whole cents (a long) through every partial sum, so totals
+# are exact and do not depend on partitioning; a total becomes a double only in
+# the output, as cents / 100, the double nearest to the exact two-decimal sum.
+
+
 def exact_dollars(c: Column | str) -> Column:
-    """A two-decimal money value as an exact decimal."""
-    return _col(c).cast(MONEY_TYPE)
+    """A two-decimal money value as exact whole cents (rounded half-up)."""
+    return F.round(_col(c) * F.lit(100)).cast("long")
 
 
 def sum_dollars(c: Column | str) -> Column:
-    """Exact decimal sum of money values (NULL when every value is NULL)."""
+    """Exact sum of money values in cents (NULL when every value is NULL)."""
     return F.sum(exact_dollars(c))
 
 
-def dollars_to_double(c: Column | str) -> Column:
-    """Round an exact money total to double."""
-    return _col(c).cast("double")
+def dollars_to_double(cents: Column | str) -> Column:
+    """An exact cents total as dollars in double."""
+    return _col(cents) / F.lit(100.0)
 
 
 def month_to_quarter(c: Column | str) -> Column:

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxmart.functions.measures import exact_dollars
 from rxmart.plans import conform, reports
 from rxmart.plans.layers import Conformed
 from rxmart.session import checkpoint_root
@@ -158,7 +159,7 @@ def append_sales_batch(store: TableStore, batch: DataFrame) -> DataFrame:
 
     Only the new batch is conformed and appended. The market share report is
     updated from its own per-pack totals plus the batch's per-pack totals
-    (exact decimals), so the old sales are not read again; the merged totals
+    (exact cents), so the old sales are not read again; the merged totals
     are checkpointed before the report is replaced.
     """
     checkpoint_root(store.spark)
@@ -168,7 +169,7 @@ def append_sales_batch(store: TableStore, batch: DataFrame) -> DataFrame:
     store.write(new_long, "sl_sales", SILVER_COMMENTS["sl_sales"], mode="append")
     old = store.read("g_market_share").select(
         "product_id", "product_trx_unit", "product_trx_vol",
-        F.col("product_trx_dollar").cast("decimal(18,2)").alias("product_trx_dollar"))
+        exact_dollars("product_trx_dollar").alias("product_trx_dollar"))
     merged = (old.unionByName(reports.product_totals(new_long))
               .groupBy("product_id").agg(F.sum("product_trx_unit").alias("product_trx_unit"),
                                          F.sum("product_trx_vol").alias("product_trx_vol"),

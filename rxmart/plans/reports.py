@@ -3,7 +3,7 @@
 Sales are summed at the grain of the next join before joining (per pack, per
 prescriber, per prescriber and pack), so joins see one row per key rather than
 twelve monthly rows, and the hot packs and prescribers are combined map-side.
-Money stays an exact decimal through every partial sum and becomes a double
+Money stays exact whole cents through every partial sum and becomes a double
 only in the output.
 """
 
@@ -20,7 +20,8 @@ TRX = ("t_rx_unit", "t_rx_vol", "t_rx_dollar")
 
 
 def trx_sums(unit: str, vol: str | None, dollar: str) -> list:
-    """Sums of the TRX units, volume and exact dollars (dollars stay decimal)."""
+    """Sums of the TRX units, volume and dollars of long sales rows (dollars as
+    exact cents). Re-aggregate their results with plain sums (:func:`resum`)."""
     aggs = [F.sum("t_rx_unit").alias(unit)]
     if vol:
         aggs.append(F.sum("t_rx_vol").alias(vol))
@@ -130,7 +131,8 @@ def g_product_sales_by_specialty(sales: DataFrame, prescribers: DataFrame, produ
     specialty = prescribers.select("prescriber_id", "specialty")
     per_spec = (lookup_required(prescriber_pack_totals(sales), specialty, "prescriber_id", "specialty")
                 .groupBy("product_id", "specialty")
-                .agg(*trx_sums("total_trx_unit", "total_trx_vol", "total_trx_dollar")))
+                .agg(F.sum("t_rx_unit").alias("total_trx_unit"), F.sum("t_rx_vol").alias("total_trx_vol"),
+                     F.sum("t_rx_dollar").alias("total_trx_dollar")))
     named = pack_attributes(products, "market_code", "market_name", "brand_name", "prod_mnf", "product_name")
     return (lookup_required(per_spec, named, "product_id", "product_name")
             .select("market_code", "market_name", "brand_name", "prod_mnf", "product_id", "product_name",

@@ -44,7 +44,7 @@ def market_share_stream(spark: SparkSession, source_dir: str, products: DataFram
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the market share report current while sales files arrive.
 
-    Running per-pack totals (exact decimal dollars) are kept in the streaming
+    Running per-pack totals (dollars as exact cents) are kept in the streaming
     state store. After each micro-batch the current totals, one row per pack,
     are joined to the static product table and the report is rewritten whole,
     so replaying a batch after a restart gives the same report.
