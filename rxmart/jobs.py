@@ -335,15 +335,9 @@ def sales_month_coverage(spark, data_dir):
 
 
 def report_reconciliation(spark, data_dir):
+    """Each report's TRX totals against the conformed sales they are built from."""
     c = _c(spark, data_dir)
-    gold = refresh.gold_tables(c)
-    return quality.report_reconciliation(c.sales, {
-        "g_market_share": (gold["g_market_share"], "product_trx_unit", "product_trx_dollar"),
-        "g_brand_sales_trend_qtr": (gold["g_brand_sales_trend_qtr"], "trx_unit", "trx_dollar"),
-        "g_product_sales_by_specialty": (gold["g_product_sales_by_specialty"], "total_trx_unit", "total_trx_dollar"),
-        "g_top_10_districts_by_sales": (gold["g_top_10_districts_by_sales"], "total_trx_unit", "total_trx_dollar"),
-        "g_top5_physicians_by_city": (gold["g_top5_physicians_by_city"], "total_trx_unit", "total_trx_dollar"),
-    })
+    return refresh.reconcile_reports(c.sales, refresh.gold_tables(c))
 
 
 # ---------------------------------------------------------------- storage and refresh

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rxmart.functions.measures import exact_dollars
 from rxmart.plans import conform, reports
 from rxmart.plans.layers import Conformed
+from rxmart.plans.quality import report_reconciliation
 from rxmart.session import checkpoint_root
 from rxmart.sources.extracts import BRONZE_TABLES, load_bronze_input, normalize_headers
 from rxmart.sources.tables import TableStore
@@ -177,3 +178,22 @@ def append_sales_batch(store: TableStore, batch: DataFrame) -> DataFrame:
               .checkpoint())
     share = reports.market_share_from_totals(merged, store.read("sl_product_master"))
     return store.write(share, "g_market_share", GOLD_COMMENTS["g_market_share"])
+
+
+REPORT_TOTAL_COLUMNS = {
+    "g_market_share": ("product_trx_unit", "product_trx_dollar"),
+    "g_brand_sales_trend_qtr": ("trx_unit", "trx_dollar"),
+    "g_product_sales_by_specialty": ("total_trx_unit", "total_trx_dollar"),
+    "g_top_10_districts_by_sales": ("total_trx_unit", "total_trx_dollar"),
+    "g_top5_physicians_by_city": ("total_trx_unit", "total_trx_dollar"),
+}
+
+
+def reconcile_reports(sales: DataFrame, gold: dict[str, DataFrame]) -> DataFrame:
+    """Each report's TRX totals against the conformed sales (see quality.report_reconciliation)."""
+    return report_reconciliation(sales, {name: (gold[name], *cols) for name, cols in REPORT_TOTAL_COLUMNS.items()})
+
+
+def reconcile_stored(store: TableStore) -> DataFrame:
+    """Reconcile the stored reports with the stored conformed sales; each table is read once."""
+    return reconcile_reports(store.read("sl_sales"), {name: store.read(name) for name in REPORT_TOTAL_COLUMNS})

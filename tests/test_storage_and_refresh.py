@@ -46,6 +46,8 @@ def test_refresh_twice_and_after_a_partial_run(spark):
     for name in ("g_market_share", "g_top5_physicians_by_city", "sl_prescriber"):
         assert _rows(partial.read(name)) == _rows(clean.read(name))
     assert clean.comment("g_market_share") == refresh.GOLD_COMMENTS["g_market_share"]
+    gaps = {r.report_name: r.unit_gap for r in refresh.reconcile_stored(clean).collect()}
+    assert gaps["g_market_share"] == 0 and len(gaps) == 5
 
 
 def test_incremental_batch_equals_full_refresh(spark):
