@@ -1,7 +1,10 @@
-"""Walk parent pointers to the top of a hierarchy of any depth."""
+"""Parent-pointer hierarchies: flattening a fixed set of levels, and walking
+parent pointers to the top whatever the depth."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,3 +48,27 @@ def ancestor_paths(nodes: DataFrame) -> DataFrame:
         done = done.unionByName(part)
     return done.select(F.col("start").alias("code"), "path", (F.size("path") - 1).alias("depth"),
                        F.element_at("path", -1).alias("root_code"), (F.col("status") != "root").alias("broken"))
+
+
+def flatten_levels(nodes: DataFrame, levels: Sequence[tuple[str, str]], code: str = "geo_code",
+                   level: str = "geo_level", name: str = "geo_name", parent: str = "parent_geo_code") -> DataFrame:
+    """One row per node of the first level with the code and name of each ancestor.
+
+    ``levels`` lists (level value, column prefix) from the leaf up. Each level
+    contributes ``<prefix>_code`` and ``<prefix>_name``; an ancestor's code is
+    the parent pointer of the level below, so a pointer with no matching node
+    keeps its code with a NULL name (and NULLs above). A code present k times at
+    a level yields k rows. One filter per level and chained left joins; the
+    levels are reference data, so these joins stay small.
+    """
+    def level_rows(i: int) -> DataFrame:
+        value, prefix = levels[i]
+        cols = [F.col(code).alias(f"{prefix}_code"), F.col(name).alias(f"{prefix}_name")]
+        if i + 1 < len(levels):
+            cols.append(F.col(parent).alias(f"{levels[i + 1][1]}_code"))
+        return nodes.where(F.col(level) == value).select(*cols)
+
+    flat = level_rows(0)
+    for i in range(1, len(levels)):
+        flat = flat.join(level_rows(i), f"{levels[i][1]}_code", "left")
+    return flat

@@ -20,11 +20,14 @@ from rxmart.functions.text import (
     root_marker_to_null,
 )
 from rxmart.operators.dedup import first_row_per_key
+from rxmart.operators.hierarchy import flatten_levels
 from rxmart.operators.unpivot import unpivot_periods
 from rxmart.sources.extracts import KINDS, METRICS, MONTHS, measure_column
 
 # Geography levels accepted, tested on the raw value before normalisation.
 GEO_LEVELS = ("TERR", "DIST", "REGN", "NATION")
+# The sales-force hierarchy from the leaf up: level value and output column prefix.
+HIERARCHY_LEVELS = (("TERR", "territory"), ("DIST", "district"), ("REGN", "region"), ("NATION", "nation"))
 
 # Long sales measures: n/r/t (new, refill, total) x unit, vol, dollar.
 SALES_MEASURES = [f"{k[0].lower()}_rx_{metric.lower()}" for k in KINDS for metric, _ in METRICS]
@@ -53,28 +56,11 @@ def sl_geo_hierarchy_resolved(sl_geo: DataFrame) -> DataFrame:
 
     Each ancestor code comes from the child's parent pointer, so a code with no
     matching node keeps its code with a NULL name; a code present k times at the
-    next level yields k rows. Geography is reference data, so these self-joins
-    stay small whatever the sales volume.
+    next level yields k rows; orphans and rootless territories stay.
     """
-    def level(name: str) -> DataFrame:
-        return sl_geo.where(F.col("geo_level") == name)
-
-    terr = level("TERR").select(F.col("geo_code").alias("territory_code"),
-                                F.col("geo_name").alias("territory_name"),
-                                F.col("parent_geo_code").alias("district_code"))
-    dist = level("DIST").select(F.col("geo_code").alias("district_code"),
-                                F.col("geo_name").alias("district_name"),
-                                F.col("parent_geo_code").alias("region_code"))
-    regn = level("REGN").select(F.col("geo_code").alias("region_code"),
-                                F.col("geo_name").alias("region_name"),
-                                F.col("parent_geo_code").alias("nation_code"))
-    natn = level("NATION").select(F.col("geo_code").alias("nation_code"),
-                                  F.col("geo_name").alias("nation_name"))
-    return (terr.join(dist, "district_code", "left")
-            .join(regn, "region_code", "left")
-            .join(natn, "nation_code", "left")
-            .select("nation_code", "region_code", "district_code", "territory_code",
-                    "territory_name", "district_name", "region_name", "nation_name"))
+    flat = flatten_levels(sl_geo, HIERARCHY_LEVELS)
+    return flat.select("nation_code", "region_code", "district_code", "territory_code",
+                       "territory_name", "district_name", "region_name", "nation_name")
 
 
 # ---------------------------------------------------------------- markets and products

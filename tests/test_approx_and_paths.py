@@ -63,3 +63,17 @@ def test_geo_paths_pick_smallest_parent_and_level(spark):
                                 "geo_code string, geo_level string, geo_name string, parent_geo_code string")
     got = {r.geo_code: (list(r.path), r.geo_level, r.broken) for r in geo_ancestor_paths(geo).collect()}
     assert got == {"T1": (["T1", "D1"], "TERR", False), "D1": (["D1"], "DIST", False)}
+
+
+def test_flatten_levels_any_number_of_levels(spark):
+    from rxmart.operators.hierarchy import flatten_levels
+
+    nodes = spark.createDataFrame(
+        [("A", "L1", "a", "B"), ("B", "L2", "b", "C"), ("C", "L3", "c", "X"), ("A2", "L1", "a2", "Q"),
+         ("B", "L2", "b again", "C")],
+        "geo_code string, geo_level string, geo_name string, parent_geo_code string")
+    flat = flatten_levels(nodes, [("L1", "one"), ("L2", "two"), ("L3", "three"), ("L4", "four")])
+    got = sorted(tuple(r[c] for c in ("one_code", "two_code", "two_name", "three_code", "four_code", "four_name"))
+                 for r in flat.collect())
+    assert got == [("A", "B", "b", "C", "X", None), ("A", "B", "b again", "C", "X", None),
+                   ("A2", "Q", None, None, None, None)]
