@@ -36,14 +36,12 @@ def _prescriber_totals(sales: DataFrame) -> DataFrame:
 def territory_sales(sales: DataFrame, addresses: DataFrame, zip_terr: DataFrame) -> DataFrame:
     """TRX sums and prescribers credited per territory reached through prescriber ZIPs.
 
-    A ZIP with several territories credits each in full.
+    A ZIP with several territories credits each in full. A prescriber has one
+    address and the bridge holds distinct (ZIP, territory) pairs, so each
+    (territory, prescriber) pair occurs once and counting rows counts prescribers.
     """
     rows = _prescriber_totals(sales).join(prescriber_territories(addresses, zip_terr), "prescriber_id")
-    # A prescriber reaches a territory once per (ZIP, territory) pair, so the
-    # credited prescribers are the distinct ids per territory.
-    per = rows.groupBy("territory_code", "prescriber_id").agg(
-        F.sum("units").alias("units"), F.sum("vol").alias("vol"), F.sum("dollars").alias("dollars"))
-    return per.groupBy("territory_code").agg(
+    return rows.groupBy("territory_code").agg(
         F.count("*").alias("prescriber_count"), F.sum("units").alias("total_trx_unit"),
         F.sum("vol").alias("total_trx_vol"), dollars_to_double(F.sum("dollars")).alias("total_trx_dollar"))
 

@@ -140,11 +140,15 @@ def sales_orphan_prescribers(sales: DataFrame, prescribers: DataFrame, addresses
 
 
 def sales_month_coverage(sales: DataFrame) -> DataFrame:
-    """Number of (prescriber, pack) pairs with TRX units in 0, 1, ... 12 distinct months."""
-    months = sales.groupBy("prescriber_id", "product_id", "month_num").agg(
-        (F.count("t_rx_unit") > 0).cast("int").alias("filled"))
-    pairs = months.groupBy("prescriber_id", "product_id").agg(F.sum("filled").cast("int").alias("months_filled"))
-    return pairs.groupBy("months_filled").agg(F.count("*").alias("pair_count"))
+    """Number of (prescriber, pack) pairs with TRX units in 0, 1, ... 12 distinct months.
+
+    Each pair ORs one bit per month with TRX units (a combining aggregate, so
+    repeated rows and hot pairs reduce map-side); the months filled are the bits set.
+    """
+    bit = F.when(F.col("t_rx_unit").isNotNull(), F.expr("shiftleft(1, month_num)")).otherwise(F.lit(0))
+    pairs = sales.groupBy("prescriber_id", "product_id").agg(F.bit_or(bit).alias("months"))
+    return (pairs.groupBy(F.bit_count("months").cast("int").alias("months_filled"))
+            .agg(F.count("*").alias("pair_count")))
 
 
 def report_reconciliation(sales: DataFrame, reports: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:
