@@ -200,6 +200,11 @@ def market_share_by_quarter(spark, data_dir):
     return analytics.market_share_by_quarter(c.sales, c.products)
 
 
+def market_share_monthly(spark, data_dir):
+    c = _c(spark, data_dir)
+    return analytics.market_share_monthly(c.sales, c.products)
+
+
 def brand_monthly_trend(spark, data_dir):
     c = _c(spark, data_dir)
     return analytics.brand_monthly_trend(c.sales, c.products)
@@ -319,6 +324,16 @@ def zip_multi_territory(spark, data_dir):
     return geography.zip_multi_territory(_c(spark, data_dir).zip_terr)
 
 
+def unmapped_address_zips(spark, data_dir):
+    c = _c(spark, data_dir)
+    return geography.unmapped_address_zips(c.sales, c.addresses, c.zip_terr)
+
+
+def territories_without_sales(spark, data_dir):
+    c = _c(spark, data_dir)
+    return geography.territories_without_sales(c.sales, c.addresses, c.zip_terr, c.geo_resolved)
+
+
 def data_quality_summary(spark, data_dir):
     return quality.data_quality_summary(_raw(spark, data_dir))
 

@@ -84,6 +84,22 @@ def market_share_by_quarter(sales: DataFrame, products: DataFrame) -> DataFrame:
                       percent_of("product_trx_dollar", "market_trx_dollar").alias("share_dollar_pct"))
 
 
+def market_share_monthly(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each sold pack's TRX units and dollars per month, with the month's market totals
+    and shares, to show share shifts within the year."""
+    per = sales.groupBy("product_id", "month_num").agg(
+        F.sum("t_rx_unit").alias("product_trx_unit"), sum_dollars("t_rx_dollar").alias("dollars"))
+    rows = lookup_using(per, pack_attributes(products, "market_code", "market_name", "prod_mnf"), "product_id")
+    rows = with_market_totals(rows, {"market_trx_unit": "product_trx_unit", "market_dollars": "dollars"},
+                              ("month_num",))
+    out = rows.select(
+        "product_id", "month_num", "market_code", "market_name", "prod_mnf", "product_trx_unit",
+        dollars_to_double("dollars").alias("product_trx_dollar"), "market_trx_unit",
+        dollars_to_double("market_dollars").alias("market_trx_dollar"))
+    return out.select("*", percent_of("product_trx_unit", "market_trx_unit").alias("share_unit_pct"),
+                      percent_of("product_trx_dollar", "market_trx_dollar").alias("share_dollar_pct"))
+
+
 def brand_monthly_trend(sales: DataFrame, products: DataFrame) -> DataFrame:
     """TRX sums per brand, month and manufacturer (NULL manufacturer its own group)."""
     per = sales.groupBy("product_id", "month_num").agg(*trx_sums("trx_unit", "trx_vol", "trx_dollar"))

@@ -103,3 +103,25 @@ def geo_ancestor_paths(geo: DataFrame) -> DataFrame:
     return (paths.join(nodes.select(F.col("geo_code").alias("code"), "geo_level"), "code")
             .select(F.col("code").alias("geo_code"), "geo_level", "path", F.col("depth").cast("int").alias("depth"),
                     "root_code", "broken"))
+
+
+def unmapped_address_zips(sales: DataFrame, addresses: DataFrame, zip_terr: DataFrame) -> DataFrame:
+    """Address ZIPs that map to no territory, with the prescribers and yearly TRX
+    sales that therefore reach no territory or district report."""
+    lost = (addresses.select("prescriber_id", "zip_code")
+            .join(zip_terr.select("zip_code").distinct(), "zip_code", "left_anti"))
+    per = _prescriber_totals(sales)
+    return (lost.join(per, "prescriber_id", "left").groupBy("zip_code")
+            .agg(F.count("*").alias("prescriber_count"), F.sum("units").alias("total_trx_unit"),
+                 dollars_to_double(F.sum("dollars")).alias("total_trx_dollar")))
+
+
+def territories_without_sales(sales: DataFrame, addresses: DataFrame, zip_terr: DataFrame,
+                              geo_resolved: DataFrame) -> DataFrame:
+    """Distinct territories of the resolved geography that no routed sales reach,
+    with their district."""
+    reached = (sales.select("prescriber_id").distinct()
+               .join(prescriber_territories(addresses, zip_terr), "prescriber_id")
+               .select("territory_code").distinct())
+    return (geo_resolved.select("territory_code", "territory_name", "district_code").distinct()
+            .join(reached, "territory_code", "left_anti"))
