@@ -18,7 +18,6 @@ from rxmart.functions.measures import exact_dollars
 from rxmart.plans import conform, reports
 from rxmart.plans.layers import Conformed
 from rxmart.plans.quality import report_reconciliation
-from rxmart.session import checkpoint_root
 from rxmart.sources.extracts import BRONZE_TABLES, load_bronze_input, normalize_headers
 from rxmart.sources.tables import TableStore
 
@@ -81,6 +80,7 @@ def ingest_bronze_frames(store: TableStore, raw: dict[str, DataFrame]) -> DataFr
     """Store raw extract DataFrames (keyed by extract name) as bronze tables."""
     store_all(store, {name: (normalize_headers(raw[extract]), BRONZE_COMMENTS[name])
                       for extract, name in BRONZE_TABLES.items()})
+    reset_ledger(store)
     return row_counts(store, list(BRONZE_TABLES.values()), "bronze")
 
 
@@ -137,6 +137,7 @@ def gold_tables(c: Conformed) -> dict[str, DataFrame]:
 def build_reports(store: TableStore) -> DataFrame:
     """Build and store the five reports, with descriptions, from the stored conformed tables."""
     store_all(store, {name: (df, GOLD_COMMENTS[name]) for name, df in gold_tables(stored_conformed(store)).items()})
+    reset_pack_totals(store)
     return row_counts(store, list(GOLD_COMMENTS), "gold")
 
 
@@ -154,28 +155,78 @@ def refresh_all_frames(store: TableStore, raw: dict[str, DataFrame]) -> DataFram
     return bronze.unionByName(silver).unionByName(gold)
 
 
-def append_sales_batch(store: TableStore, batch: DataFrame) -> DataFrame:
+# Internal state of incremental sales loads, kept beside the tables of the namespace.
+LEDGER = "refresh_ledger"
+PACK_TOTALS = "sales_pack_totals"
+
+
+def _ledger_steps(store: TableStore, batch_id: str) -> set[str]:
+    """Steps already committed for a batch (a handful of rows)."""
+    if not store.exists(LEDGER):
+        return set()
+    return {r.step for r in store.read(LEDGER).where(F.col("batch_id") == batch_id).select("step").collect()}
+
+
+def _record_step(store: TableStore, batch_id: str, step: str) -> None:
+    row = store.spark.createDataFrame([(batch_id, step)], "batch_id string, step string")
+    store.write(row, LEDGER, "Committed steps of incremental sales loads", mode="append")
+
+
+def reset_ledger(store: TableStore) -> None:
+    """Forget recorded incremental steps (bronze sales were stored anew)."""
+    store.write(store.spark.createDataFrame([], "batch_id string, step string"), LEDGER,
+                "Committed steps of incremental sales loads")
+
+
+def _write_pack_totals(totals: DataFrame, path: str, batch_id: str, replace_all: bool = False) -> None:
+    """Per-pack totals of one batch; rewriting a batch replaces only its own partition."""
+    (totals.withColumn("batch_id", F.lit(batch_id)).write
+     .mode("overwrite").option("partitionOverwriteMode", "static" if replace_all else "dynamic")
+     .partitionBy("batch_id").parquet(path))
+
+
+def reset_pack_totals(store: TableStore) -> None:
+    """Seed the per-batch pack totals from the stored market share report."""
+    base = store.read("g_market_share").select(
+        "product_id", "product_trx_unit", "product_trx_vol",
+        exact_dollars("product_trx_dollar").alias("product_trx_dollar"))
+    _write_pack_totals(base, store.path(PACK_TOTALS), "base", replace_all=True)
+
+
+def _pack_totals_exist(store: TableStore) -> bool:
+    try:
+        store.spark.read.parquet(store.path(PACK_TOTALS)).schema
+        return True
+    except Exception:
+        return False
+
+
+def append_sales_batch(store: TableStore, batch: DataFrame, batch_id: str) -> DataFrame:
     """Add a new wide sales extract to refreshed tables and bring ``sl_sales`` and
     ``g_market_share`` up to date.
 
-    Only the new batch is conformed and appended. The market share report is
-    updated from its own per-pack totals plus the batch's per-pack totals
-    (exact cents), so the old sales are not read again; the merged totals
-    are checkpointed before the report is replaced.
+    Only the new batch is conformed and appended; the old sales are not read
+    again. Each append is recorded in a ledger once committed, so running the
+    same ``batch_id`` again skips it. The report is rebuilt from per-batch pack
+    totals (exact cents, one partition per batch, replaced when a batch is
+    replayed), so it never counts a batch twice.
     """
-    checkpoint_root(store.spark)
+    done = _ledger_steps(store, batch_id)
+    if not _pack_totals_exist(store):
+        reset_pack_totals(store)
     raw = normalize_headers(batch)
-    store.write(raw, "bs_sales", BRONZE_COMMENTS["bs_sales"], mode="append")
+    if "bronze" not in done:
+        store.write(raw, "bs_sales", BRONZE_COMMENTS["bs_sales"], mode="append")
+        _record_step(store, batch_id, "bronze")
     new_long = conform.sl_sales(raw)
-    store.write(new_long, "sl_sales", SILVER_COMMENTS["sl_sales"], mode="append")
-    old = store.read("g_market_share").select(
-        "product_id", "product_trx_unit", "product_trx_vol",
-        exact_dollars("product_trx_dollar").alias("product_trx_dollar"))
-    merged = (old.unionByName(reports.product_totals(new_long))
-              .groupBy("product_id").agg(F.sum("product_trx_unit").alias("product_trx_unit"),
-                                         F.sum("product_trx_vol").alias("product_trx_vol"),
-                                         F.sum("product_trx_dollar").alias("product_trx_dollar"))
-              .checkpoint())
+    if "silver" not in done:
+        store.write(new_long, "sl_sales", SILVER_COMMENTS["sl_sales"], mode="append")
+        _record_step(store, batch_id, "silver")
+    _write_pack_totals(reports.product_totals(new_long), store.path(PACK_TOTALS), batch_id)
+    merged = (store.spark.read.parquet(store.path(PACK_TOTALS)).groupBy("product_id")
+              .agg(F.sum("product_trx_unit").alias("product_trx_unit"),
+                   F.sum("product_trx_vol").alias("product_trx_vol"),
+                   F.sum("product_trx_dollar").alias("product_trx_dollar")))
     share = reports.market_share_from_totals(merged, store.read("sl_product_master"))
     return store.write(share, "g_market_share", GOLD_COMMENTS["g_market_share"])
 

@@ -57,9 +57,28 @@ def test_incremental_batch_equals_full_refresh(spark):
     refresh.refresh_all_frames(full, raw)
     incr = _store(spark)
     refresh.refresh_all_frames(incr, {**raw, "rx_sales": first})
-    updated = refresh.append_sales_batch(incr, second)
+    updated = refresh.append_sales_batch(incr, second, "b2")
     assert _rows(updated) == _rows(full.read("g_market_share"))
     assert _rows(incr.read("sl_sales")) == _rows(full.read("sl_sales"))
+    again = refresh.append_sales_batch(incr, second, "b2")
+    assert _rows(again) == _rows(full.read("g_market_share"))
+    assert incr.read("bs_sales").count() == full.read("bs_sales").count()
+
+
+def test_incremental_rerun_after_a_stop(spark):
+    raw = golden_raw(spark)
+    first, second = raw["rx_sales"].randomSplit([0.5, 0.5], seed=3)
+    full = _store(spark)
+    refresh.refresh_all_frames(full, raw)
+    incr = _store(spark)
+    refresh.refresh_all_frames(incr, {**raw, "rx_sales": first})
+    # A run that stopped after committing the bronze append.
+    incr.write(second, "bs_sales", mode="append")
+    refresh._record_step(incr, "b2", "bronze")
+    updated = refresh.append_sales_batch(incr, second, "b2")
+    assert _rows(updated) == _rows(full.read("g_market_share"))
+    assert _rows(incr.read("sl_sales")) == _rows(full.read("sl_sales"))
+    assert _rows(incr.read("bs_sales")) == _rows(full.read("bs_sales"))
 
 
 def test_streams_restart_without_loss_or_repeats(spark):
