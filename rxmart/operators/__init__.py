@@ -1,11 +1,12 @@
 """Reusable DataFrame operators."""
 
 from rxmart.operators.dedup import first_row_per_key
+from rxmart.operators.hierarchy import ancestor_paths, flatten_levels
 from rxmart.operators.joins import lookup_on, lookup_required, lookup_using
 from rxmart.operators.ranking import rank_in_group, top_k, top_n_per_group
 from rxmart.operators.unpivot import unpivot_periods
 
 __all__ = [
-    "first_row_per_key", "lookup_on", "lookup_required", "lookup_using",
+    "ancestor_paths", "first_row_per_key", "flatten_levels", "lookup_on", "lookup_required", "lookup_using",
     "rank_in_group", "top_k", "top_n_per_group", "unpivot_periods",
 ]
