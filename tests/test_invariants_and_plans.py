@@ -93,3 +93,17 @@ def test_brand_months_add_up_to_quarters(c):
     quarters = reports.g_brand_sales_trend_qtr(c.sales, c.products)
     j = summed.join(quarters, ["brand_name", "quarter"], "full")
     assert j.where(~F.col("u").eqNullSafe(F.col("trx_unit"))).count() == 0
+
+
+@pytest.mark.parametrize("name", ["g_market_share", "g_brand_sales_trend_qtr", "g_product_sales_by_specialty",
+                                  "g_top_10_districts_by_sales", "g_top5_physicians_by_city", "brand_market_share",
+                                  "manufacturer_market_share", "market_share_by_quarter", "market_share_monthly",
+                                  "district_sales_all", "geo_rollup_sales", "territory_sales",
+                                  "prescriber_annual_totals", "sales_month_coverage", "market_concentration"])
+def test_sales_are_scanned_once(spark, sf_small, name):
+    df = getattr(jobs, name)(spark, sf_small)
+    df.collect()
+    plan = plan_text(df)
+    final = plan[:plan.find("Initial Plan")] if "Initial Plan" in plan else plan
+    scans = [line for line in final.splitlines() if "FileScan parquet" in line and "MONTH_" in line]
+    assert len(scans) == 1, f"{name} scans the sales {len(scans)} times"
