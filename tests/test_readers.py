@@ -78,3 +78,14 @@ def test_json_multiline_round_trip(spark):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows, key=lambda t: t[0])
     single = spark.read.schema(EXTRACT_SCHEMAS["prescriber_address"]).json(path)
     assert sorted(tuple(r) for r in single.collect()) != sorted(rows, key=lambda t: t[0])
+
+
+def test_command_line_lists_and_shows_jobs(spark, sf_small, capsys):
+    from rxmart.__main__ import job_names, main
+
+    names = job_names()
+    assert "refresh_all" in names and "g_market_share" in names and len(names) >= 70
+    assert main(["list"]) == 0
+    assert main(["show", "inspect_markets", sf_small, "--rows", "3"]) == 0
+    out = capsys.readouterr().out
+    assert "market_code" in out
