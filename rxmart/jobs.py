@@ -74,81 +74,99 @@ def bs_zip_to_terr(spark, data_dir, namespace=DEFAULT_NAMESPACE):
 # ---------------------------------------------------------------- conformed
 
 def sl_geo_hierarchy(spark, data_dir):
+    """Cleaned geography nodes: valid codes and levels, normalised codes and names, root marker as NULL."""
     return _c(spark, data_dir).geo
 
 
 def sl_geo_hierarchy_resolved(spark, data_dir):
+    """One row per territory with its district, region and nation codes and names."""
     return _c(spark, data_dir).geo_resolved
 
 
 def sl_market_definition(spark, data_dir):
+    """Cleaned markets, one row per market code."""
     return _c(spark, data_dir).markets
 
 
 def sl_prescriber(spark, data_dir):
+    """Cleaned prescriber profiles, one per prescriber id."""
     return _c(spark, data_dir).prescribers
 
 
 def sl_prescriber_address(spark, data_dir):
+    """Cleaned practice addresses with five-character ZIPs, one per prescriber id."""
     return _c(spark, data_dir).addresses
 
 
 def sl_zip_to_terr(spark, data_dir):
+    """Distinct (five-character ZIP, territory) pairs."""
     return _c(spark, data_dir).zip_terr
 
 
 def sl_product_master(spark, data_dir):
+    """Cleaned product packs, one per pack id, with the market name where known."""
     return _c(spark, data_dir).products
 
 
 def sl_sales(spark, data_dir):
+    """Wide yearly sales as one row per prescriber, pack and month with nine typed measures."""
     return _c(spark, data_dir).sales
 
 
 # ---------------------------------------------------------------- reports
 
 def g_market_share(spark, data_dir):
+    """Each sold pack's yearly TRX sums, its market's totals and its percentage shares."""
     c = _c(spark, data_dir)
     return reports.g_market_share(c.sales, c.products)
 
 
 def g_brand_sales_trend_qtr(spark, data_dir):
+    """TRX sums per brand, calendar quarter and manufacturer."""
     c = _c(spark, data_dir)
     return reports.g_brand_sales_trend_qtr(c.sales, c.products)
 
 
 def g_product_sales_by_specialty(spark, data_dir):
+    """TRX sums per pack and prescriber specialty with the pack's market, brand and manufacturer."""
     c = _c(spark, data_dir)
     return reports.g_product_sales_by_specialty(c.sales, c.prescribers, c.products)
 
 
 def g_top_10_districts_by_sales(spark, data_dir):
+    """The ten district and manufacturer pairs with the most TRX units."""
     c = _c(spark, data_dir)
     return reports.g_top_10_districts_by_sales(c.sales, c.products, c.addresses, c.zip_terr, c.geo_resolved)
 
 
 def g_top5_physicians_by_city(spark, data_dir):
+    """In each city and state, the five prescribers with the most TRX dollars."""
     c = _c(spark, data_dir)
     return reports.g_top5_physicians_by_city(c.sales, c.prescribers, c.addresses)
 
 
 def report_market_share(spark, data_dir, manufacturer=DEFAULT_MANUFACTURER):
+    """One manufacturer's market share rows; shares stay measured against whole markets."""
     return reports.report_market_share(g_market_share(spark, data_dir), manufacturer)
 
 
 def report_brand_trend(spark, data_dir, manufacturer=DEFAULT_MANUFACTURER):
+    """One manufacturer's quarterly brand trend, by brand and quarter."""
     return reports.report_brand_trend(g_brand_sales_trend_qtr(spark, data_dir), manufacturer)
 
 
 def report_specialty_sales(spark, data_dir, manufacturer=DEFAULT_MANUFACTURER):
+    """One manufacturer's pack sales by specialty, largest units first."""
     return reports.report_specialty_sales(g_product_sales_by_specialty(spark, data_dir), manufacturer)
 
 
 def report_top_districts(spark, data_dir, manufacturer=DEFAULT_MANUFACTURER):
+    """Rows of the top-ten district list that belong to one manufacturer."""
     return reports.report_top_districts(g_top_10_districts_by_sales(spark, data_dir), manufacturer)
 
 
 def report_top_physicians(spark, data_dir):
+    """All top prescribers per city, by city, state and rank."""
     return reports.report_top_physicians(g_top5_physicians_by_city(spark, data_dir))
 
 
@@ -180,161 +198,194 @@ def inspect_territories(spark, data_dir, k=20):
 
 
 def inspect_markets(spark, data_dir):
+    """Every cleaned market definition."""
     return _c(spark, data_dir).markets
 
 
 # ---------------------------------------------------------------- analytics
 
 def brand_market_share(spark, data_dir):
+    """Each brand's yearly TRX sums and percentage share of its market."""
     c = _c(spark, data_dir)
     return analytics.brand_market_share(c.sales, c.products)
 
 
 def manufacturer_market_share(spark, data_dir):
+    """Each manufacturer's yearly TRX units and dollars and share within each market."""
     c = _c(spark, data_dir)
     return analytics.manufacturer_market_share(c.sales, c.products)
 
 
 def market_share_by_quarter(spark, data_dir):
+    """Each sold pack's quarterly TRX units and dollars with quarterly market totals and shares."""
     c = _c(spark, data_dir)
     return analytics.market_share_by_quarter(c.sales, c.products)
 
 
 def market_share_monthly(spark, data_dir):
+    """Each sold pack's monthly TRX units and dollars with monthly market totals and shares."""
     c = _c(spark, data_dir)
     return analytics.market_share_monthly(c.sales, c.products)
 
 
 def brand_monthly_trend(spark, data_dir):
+    """TRX sums per brand, month and manufacturer."""
     c = _c(spark, data_dir)
     return analytics.brand_monthly_trend(c.sales, c.products)
 
 
 def brand_qoq_growth(spark, data_dir):
+    """Quarter-over-quarter change of each brand's TRX units and dollars."""
     return analytics.brand_qoq_growth(g_brand_sales_trend_qtr(spark, data_dir))
 
 
 def district_sales_all(spark, data_dir):
+    """TRX sums for every district and manufacturer pair reached through prescriber ZIPs."""
     c = _c(spark, data_dir)
     return reports.district_sales_all(c.sales, c.products, c.addresses, c.zip_terr, c.geo_resolved)
 
 
 def manufacturer_top_districts(spark, data_dir):
+    """For every manufacturer, its own ten districts with the most TRX units."""
     return geography.manufacturer_top_districts(district_sales_all(spark, data_dir))
 
 
 def district_brand_sales(spark, data_dir):
+    """TRX sums for every district and brand."""
     c = _c(spark, data_dir)
     return geography.district_brand_sales(c.sales, c.products, c.addresses, c.zip_terr, c.geo_resolved)
 
 
 def territory_sales(spark, data_dir):
+    """TRX sums and prescribers credited per territory reached through prescriber ZIPs."""
     c = _c(spark, data_dir)
     return geography.territory_sales(c.sales, c.addresses, c.zip_terr)
 
 
 def geo_rollup_sales(spark, data_dir):
+    """TRX totals rolled up per territory, district, region and nation."""
     c = _c(spark, data_dir)
     return geography.geo_rollup_sales(c.sales, c.addresses, c.zip_terr, c.geo_resolved)
 
 
 def city_sales_summary(spark, data_dir):
+    """Yearly TRX units, dollars and prescribers with sales per city and state."""
     c = _c(spark, data_dir)
     return analytics.city_sales_summary(c.sales, c.addresses)
 
 
 def top_physicians_by_city_manufacturer(spark, data_dir, manufacturer=DEFAULT_MANUFACTURER):
+    """Per city and state, the five prescribers with the most TRX dollars on one manufacturer's packs."""
     c = _c(spark, data_dir)
     return analytics.top_physicians_by_city_manufacturer(c.sales, c.prescribers, c.addresses, c.products,
                                                          manufacturer)
 
 
 def top_physicians_by_specialty(spark, data_dir):
+    """The five prescribers with the most yearly TRX dollars in each specialty."""
     c = _c(spark, data_dir)
     return analytics.top_physicians_by_specialty(c.sales, c.prescribers)
 
 
 def specialty_share_of_product(spark, data_dir):
+    """Each specialty's percentage of a pack's TRX units."""
     return analytics.specialty_share_of_product(g_product_sales_by_specialty(spark, data_dir))
 
 
 def new_vs_refill_mix(spark, data_dir):
+    """New versus refill prescriptions per brand and manufacturer, with the new share."""
     c = _c(spark, data_dir)
     return analytics.new_vs_refill_mix(c.sales, c.products)
 
 
 def prescriber_annual_totals(spark, data_dir):
+    """One row per prescriber with sales: profile, location, pack count and yearly totals."""
     c = _c(spark, data_dir)
     return analytics.prescriber_annual_totals(c.sales, c.prescribers, c.addresses)
 
 
 def product_monthly_sales(spark, data_dir):
+    """All nine measures summed per pack and month."""
     return analytics.product_monthly_sales(_c(spark, data_dir).sales)
 
 
 def prescriber_product_reach(spark, data_dir):
+    """Exact number of prescribers with positive yearly TRX units per pack."""
     c = _c(spark, data_dir)
     return analytics.prescriber_product_reach(c.sales, c.products)
 
 
 def market_concentration(spark, data_dir):
+    """Pack count, sum of squared unit shares and leading pack per market."""
     return analytics.market_concentration(g_market_share(spark, data_dir))
 
 
 def approx_prescriber_reach(spark, data_dir):
+    """Estimated distinct prescribers per brand and manufacturer (HyperLogLog)."""
     c = _c(spark, data_dir)
     return analytics.approx_prescriber_reach(c.sales, c.products)
 
 
 def approx_prescriber_dollar_quantiles(spark, data_dir):
+    """Approximate median and 90th percentile of prescribers' yearly TRX dollars per specialty."""
     c = _c(spark, data_dir)
     return analytics.approx_prescriber_dollar_quantiles(c.sales, c.prescribers)
 
 
 def geo_ancestor_paths(spark, data_dir):
+    """Every geography node's path up the parent codes, whatever the depth."""
     return geography.geo_ancestor_paths(_c(spark, data_dir).geo)
 
 
 # ---------------------------------------------------------------- data quality
 
 def trx_consistency_check(spark, data_dir):
+    """Sales months whose TRX units differ from NRX plus RRX units."""
     return quality.trx_consistency_check(_c(spark, data_dir).sales)
 
 
 def sales_orphan_products(spark, data_dir):
+    """Packs in sales that match no pack of the product master, with their volume."""
     c = _c(spark, data_dir)
     return quality.sales_orphan_products(c.sales, c.products)
 
 
 def sales_orphan_prescribers(spark, data_dir):
+    """Prescribers with sales but no profile or no address, with their yearly TRX dollars."""
     c = _c(spark, data_dir)
     return quality.sales_orphan_prescribers(c.sales, c.prescribers, c.addresses)
 
 
 def duplicate_key_audit(spark, data_dir):
+    """Keys that arrive more than once in the dimension extracts, with their distinct versions."""
     return quality.duplicate_key_audit(_raw(spark, data_dir))
 
 
 def geo_hierarchy_orphans(spark, data_dir):
+    """Territories whose chain to a nation breaks, with the level of the break."""
     c = _c(spark, data_dir)
     return geography.geo_hierarchy_orphans(c.geo_resolved, c.geo)
 
 
 def zip_multi_territory(spark, data_dir):
+    """ZIPs mapped to two or more territories."""
     return geography.zip_multi_territory(_c(spark, data_dir).zip_terr)
 
 
 def unmapped_address_zips(spark, data_dir):
+    """Address ZIPs with no territory and the sales that therefore reach no territory."""
     c = _c(spark, data_dir)
     return geography.unmapped_address_zips(c.sales, c.addresses, c.zip_terr)
 
 
 def territories_without_sales(spark, data_dir):
+    """Territories that no routed sales reach."""
     c = _c(spark, data_dir)
     return geography.territories_without_sales(c.sales, c.addresses, c.zip_terr, c.geo_resolved)
 
 
 def data_quality_summary(spark, data_dir):
+    """Rows read, rejected, removed as duplicates and kept per conformed table."""
     return quality.data_quality_summary(_raw(spark, data_dir))
 
 
@@ -346,6 +397,7 @@ def quarantine_rejected_rows(spark, data_dir, namespace=DEFAULT_NAMESPACE):
 
 
 def sales_month_coverage(spark, data_dir):
+    """Prescriber and pack pairs by the number of months with TRX units."""
     return quality.sales_month_coverage(_c(spark, data_dir).sales)
 
 
@@ -366,6 +418,7 @@ def write_table(spark, data_dir, namespace=DEFAULT_NAMESPACE):
 
 
 def ingest_bronze(spark, data_dir, namespace=DEFAULT_NAMESPACE):
+    """Store the seven raw extracts as bronze tables; one row per table with its row count."""
     return refresh.ingest_bronze(TableStore(spark, namespace), data_dir)
 
 
