@@ -95,3 +95,18 @@ def test_streams_restart_without_loss_or_repeats(spark):
                             os.path.join(base, "ck2"), max_files_per_trigger=1).awaitTermination()
     assert _rows(spark.read.parquet(os.path.join(base, "long"))) == _rows(c.sales)
     assert _rows(spark.read.parquet(os.path.join(base, "share"))) == _rows(reports.g_market_share(c.sales, c.products))
+
+
+def test_scan_table_by_bare_and_qualified_name(spark):
+    from rxmart.sources.tables import scan_table
+
+    store = _store(spark)
+    assert not store.exists("sl_market_definition")
+    store.write(Conformed(golden_raw(spark)).markets, "sl_market_definition")
+    assert store.exists("sl_market_definition")
+    assert scan_table(spark, "sl_market_definition", store.namespace).count() == 2
+    spark.sql(f"USE `{store.namespace}`")
+    try:
+        assert scan_table(spark, "sl_market_definition").count() == 2
+    finally:
+        spark.sql("USE default")
