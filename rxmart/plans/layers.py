@@ -25,6 +25,17 @@ class Conformed:
         """Raw extracts read lazily from ``data_dir``; only those used are scanned."""
         return _LazyConformed(spark, data_dir)
 
+    @classmethod
+    def from_tables(cls, tables: dict[str, DataFrame]) -> Conformed:
+        """Conformed tables given directly (for example as stored), keyed by attribute
+        name: geo, geo_resolved, markets, products, prescribers, addresses, zip_terr, sales."""
+        c = cls({})
+        for attr, df in tables.items():
+            if not isinstance(getattr(cls, attr, None), cached_property):
+                raise KeyError(f"not a conformed table: {attr}")
+            c.__dict__[attr] = df
+        return c
+
     @cached_property
     def geo(self) -> DataFrame:
         return conform.sl_geo_hierarchy(self.raw["geo_hierarchy"])

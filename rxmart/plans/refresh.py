@@ -113,13 +113,12 @@ def build_conformed(store: TableStore) -> DataFrame:
 
 def stored_conformed(store: TableStore) -> Conformed:
     """Conformed tables as stored, for building reports."""
-    c = Conformed({})
-    for attr, name in (("geo", "sl_geo_hierarchy"), ("geo_resolved", "sl_geo_hierarchy_resolved"),
-                       ("markets", "sl_market_definition"), ("products", "sl_product_master"),
-                       ("prescribers", "sl_prescriber"), ("addresses", "sl_prescriber_address"),
-                       ("zip_terr", "sl_zip_to_terr"), ("sales", "sl_sales")):
-        c.__dict__[attr] = store.read(name)
-    return c
+    return Conformed.from_tables({
+        "geo": store.read("sl_geo_hierarchy"), "geo_resolved": store.read("sl_geo_hierarchy_resolved"),
+        "markets": store.read("sl_market_definition"), "products": store.read("sl_product_master"),
+        "prescribers": store.read("sl_prescriber"), "addresses": store.read("sl_prescriber_address"),
+        "zip_terr": store.read("sl_zip_to_terr"), "sales": store.read("sl_sales"),
+    })
 
 
 def gold_tables(c: Conformed) -> dict[str, DataFrame]:
