@@ -177,11 +177,9 @@ def inspect_product_count(spark, data_dir):
     return load_bronze_input(spark, data_dir, "product_master").agg(F.count("*").alias("row_count"))
 
 
-def inspect_product_schema(spark, data_dir, namespace=DEFAULT_NAMESPACE):
-    """Column names and SQL types of the stored raw product master, in table order."""
-    stored = bs_product_master(spark, data_dir, namespace)
-    return spark.sql(f"DESCRIBE TABLE `{namespace}`.`bs_product_master`").where(
-        F.col("col_name").isin(*stored.columns))
+def inspect_product_schema(spark, data_dir):
+    """Column names and SQL types of the raw product master, in table order."""
+    return spark.sql("DESCRIBE QUERY SELECT * FROM {raw}", raw=load_bronze_input(spark, data_dir, "product_master"))
 
 
 def inspect_geo_nodes(spark, data_dir, k=10):
@@ -410,36 +408,43 @@ def report_reconciliation(spark, data_dir):
 # ---------------------------------------------------------------- storage and refresh
 
 def write_table(spark, data_dir, namespace=DEFAULT_NAMESPACE):
-    """Store the conformed markets as table ``sl_market_definition`` with a
-    description, replacing earlier contents, and read it back by qualified name."""
-    store = TableStore(spark, namespace)
-    store.write(_c(spark, data_dir).markets, "sl_market_definition", "Conformed market definitions")
+    """Store the conformed markets as table ``sl_market_definition`` with a description,
+    store them again over it, and read the table back by its qualified name."""
+    store, markets = TableStore(spark, namespace), _c(spark, data_dir).markets
+    for _ in range(2):
+        store.write(markets, "sl_market_definition", "Conformed market definitions")
     return store.read("sl_market_definition")
 
 
 def ingest_bronze(spark, data_dir, namespace=DEFAULT_NAMESPACE):
     """Store the seven raw extracts as bronze tables; one row per table with its row count."""
-    return refresh.ingest_bronze(TableStore(spark, namespace), data_dir)
+    return refresh.row_counts(refresh.store_bronze(TableStore(spark, namespace), _raw(spark, data_dir)), "bronze")
 
 
 def build_conformed(spark, data_dir, namespace=DEFAULT_NAMESPACE):
-    """Build the conformed tables from stored bronze tables (ingested first if absent)."""
+    """Store the extracts as bronze tables and build the conformed tables from them; one row per conformed table."""
     store = TableStore(spark, namespace)
-    if not all(store.exists(n) for n in BRONZE_TABLES.values()):
-        refresh.ingest_bronze(store, data_dir)
-    return refresh.build_conformed(store)
+    return refresh.row_counts(refresh.store_conformed(store, refresh.store_bronze(store, _raw(spark, data_dir))), "silver")
 
 
 def build_reports(spark, data_dir, namespace=DEFAULT_NAMESPACE):
-    """Build the reports from stored conformed tables (refreshing the layers below if absent)."""
-    store = TableStore(spark, namespace)
-    if not all(store.exists(n) for n in refresh.SILVER_COMMENTS):
-        if not all(store.exists(n) for n in BRONZE_TABLES.values()):
-            refresh.ingest_bronze(store, data_dir)
-        refresh.build_conformed(store)
-    return refresh.build_reports(store)
+    """Store the extracts and conformed tables and build the reports from them; one row per report."""
+    return refresh.row_counts(refresh.refresh_tables(TableStore(spark, namespace), _raw(spark, data_dir))["gold"], "gold")
 
 
 def refresh_all(spark, data_dir, namespace=DEFAULT_NAMESPACE):
     """Full refresh of the twenty tables; one row per table with its stored row count."""
-    return refresh.refresh_all(TableStore(spark, namespace), data_dir)
+    return refresh.refresh_all(TableStore(spark, namespace), _raw(spark, data_dir))
+
+
+def sales_yearly_pairs(spark, data_dir, namespace=DEFAULT_NAMESPACE):
+    """Store one row per prescriber and pack with all yearly totals, a small base for further reports."""
+    return TableStore(spark, namespace).write(analytics.sales_yearly_pairs(_c(spark, data_dir).sales), "sales_yearly_pairs",
+                                              "Yearly sales per prescriber and pack")
+
+
+def stored_report_views(spark, data_dir, manufacturer=DEFAULT_MANUFACTURER, namespace="rxmart_views"):
+    """Refresh all tables, then serve the nine analysis views from the stored reports alone."""
+    store = TableStore(spark, namespace)
+    refresh.refresh_tables(store, _raw(spark, data_dir))
+    return refresh.stored_report_views(store, manufacturer)

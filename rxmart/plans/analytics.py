@@ -211,8 +211,8 @@ def top_physicians_by_city_manufacturer(sales: DataFrame, prescribers: DataFrame
     """In each (city, state), the ``n`` prescribers with the most TRX dollars on one
     manufacturer's packs."""
     packs = products.where(F.col("prod_mnf") == F.lit(manufacturer)).select(F.col("prd_pack_id").alias("product_id"))
-    per = (prescriber_pack_totals(sales).join(packs, "product_id")
-           .groupBy("prescriber_id").agg(F.sum("t_rx_dollar").alias("dollars"),
+    per = (sales.join(packs, "product_id")
+           .groupBy("prescriber_id").agg(sum_dollars("t_rx_dollar").alias("dollars"),
                                          F.sum("t_rx_unit").alias("total_trx_unit"),
                                          F.sum("t_rx_vol").alias("total_trx_vol")))
     located = lookup_required(per, addresses.select("prescriber_id", "city", "state"), "prescriber_id", "city")
@@ -235,17 +235,27 @@ def city_sales_summary(sales: DataFrame, addresses: DataFrame) -> DataFrame:
                  dollars_to_double(F.sum("dollars")).alias("total_trx_dollar")))
 
 
-def approx_prescriber_reach(sales: DataFrame, products: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_prescriber_reach(sales: DataFrame, products: DataFrame, log_size: int = 14) -> DataFrame:
     """Estimated distinct prescribers per (brand, manufacturer) with positive TRX units.
 
-    HyperLogLog++ sketches merge map-side, so the estimate needs no per-brand
-    shuffle of prescriber ids; ``rsd`` is the relative standard deviation.
+    Each pack gets one mergeable sketch, combined map-side; only the sketches are
+    joined to the brands, so a pack with many sales is one row there. With
+    ``2^log_size`` registers the relative standard error is about ``0.83 / 2^(log_size / 2)``.
     """
     brands = pack_attributes(products, "brand_name", "prod_mnf")
-    rows = lookup_required(sales.where(F.col("t_rx_unit") > 0).select("product_id", "prescriber_id"), brands,
-                           "product_id", "brand_name")
+    per_pack = sales.where(F.col("t_rx_unit") > 0).groupBy("product_id").agg(
+        F.hll_sketch_agg("prescriber_id", log_size).alias("reach"))
+    rows = lookup_required(per_pack, brands, "product_id", "brand_name")
     return rows.groupBy("brand_name", "prod_mnf").agg(
-        F.approx_count_distinct("prescriber_id", rsd).cast("double").alias("reach_estimate"))
+        F.hll_sketch_estimate(F.hll_union_agg("reach")).cast("double").alias("reach_estimate"))
+
+
+def sales_yearly_pairs(sales: DataFrame) -> DataFrame:
+    """Yearly NRX, RRX and TRX totals per prescriber and pack."""
+    measures = [f"{kind}_rx_{metric}" for kind in "nrt" for metric in ("unit", "vol", "dollar")]
+    totals = prescriber_pack_totals(sales, tuple(measures))
+    return totals.select("prescriber_id", "product_id", *(
+        dollars_to_double(m).alias(m) if m.endswith("_dollar") else m for m in measures))
 
 
 def approx_prescriber_dollar_quantiles(sales: DataFrame, prescribers: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -264,8 +274,8 @@ def approx_prescriber_dollar_quantiles(sales: DataFrame, prescribers: DataFrame,
 
 __all__ = [
     "approx_prescriber_dollar_quantiles", "approx_prescriber_reach", "brand_market_share", "brand_monthly_trend",
-    "brand_qoq_growth", "city_sales_summary", "g_product_sales_by_specialty", "manufacturer_market_share",
+    "brand_qoq_growth", "city_sales_summary", "manufacturer_market_share",
     "market_concentration", "market_share_by_quarter", "new_vs_refill_mix", "prescriber_annual_totals",
-    "prescriber_product_reach", "product_monthly_sales", "specialty_share_of_product",
+    "prescriber_product_reach", "product_monthly_sales", "sales_yearly_pairs", "specialty_share_of_product",
     "top_physicians_by_city_manufacturer", "top_physicians_by_specialty",
 ]

@@ -79,10 +79,11 @@ def quarantine_rejected_rows(raw: dict[str, DataFrame]) -> DataFrame:
     rule and the raw row as JSON (NULL fields written as null)."""
     parts = []
     for table, (extract, rules, _) in _rules().items():
-        df = raw[extract]
+        # The plain conditions reach the scan, so only rejected rows are read in full.
+        df = raw[extract].where(reduce(Column.__or__, [condition for _, condition in rules]))
         record = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
         parts.append(df.select(F.lit(table).alias("table_name"), _reason(rules).alias("reason"),
-                               record.alias("raw_record")).where(F.col("reason").isNotNull()))
+                               record.alias("raw_record")))
     return _union(parts)
 
 

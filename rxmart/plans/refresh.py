@@ -1,9 +1,9 @@
 """Layered refresh: raw extracts -> bronze -> silver (conformed) -> gold (reports).
 
-Each layer is stored as named tables and the next layer is built only from the
-stored tables below it, which also cuts the lineage between layers. Every
-store replaces the table's contents, so running a refresh again, also after a
-run that stopped midway, leaves each table with the rows of one clean run.
+Each layer is stored as named tables and the next layer is built from the
+versions just written, which also cuts the lineage between layers. A finished
+store replaces a table at once, so a refresh that runs again, beside another or
+after a stop leaves each table with the rows of one clean run.
 """
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxmart.functions.measures import exact_dollars
+from rxmart.functions.measures import dollars_to_double, sum_dollars
 from rxmart.plans import conform, reports
 from rxmart.plans.layers import Conformed
 from rxmart.plans.quality import report_reconciliation
@@ -52,72 +52,82 @@ GOLD_COMMENTS = {
 # Tables of one layer that do not depend on each other are stored by concurrent
 # Spark jobs, so small dimension tables do not leave the cluster idle.
 PARALLEL_STORES = 4
+# The part of the sales tables that a full refresh stores; later batches are other parts.
+FIRST_PART = "refresh"
 
 
-def store_all(store: TableStore, tables: dict[str, tuple[DataFrame, str | None]],
-              parallel: int = PARALLEL_STORES) -> None:
-    """Store independent tables, running up to ``parallel`` write jobs at once."""
+def store_all(store: TableStore, tables: dict[str, DataFrame], comments: dict[str, str],
+              parts: tuple[str, ...] = (), parallel: int = PARALLEL_STORES) -> dict[str, DataFrame]:
+    """Store independent tables, up to ``parallel`` at once, and return the versions written.
+
+    Tables named in ``parts`` are stored as a first part that batches can join.
+    """
+    def write(name: str) -> DataFrame:
+        return store.write(tables[name], name, comments[name], FIRST_PART if name in parts else None)
+
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = [pool.submit(store.write, df, name, comment) for name, (df, comment) in tables.items()]
-        for f in futures:
-            f.result()
+        return dict(zip(tables, pool.map(write, tables)))
 
 
-def row_counts(store: TableStore, names: list[str], layer: str) -> DataFrame:
-    """(table_name, layer, row_count) for stored tables, computed by Spark."""
-    parts = [store.read(n).agg(F.count("*").alias("row_count"))
-             .select(F.lit(n).alias("table_name"), F.lit(layer).alias("layer"), "row_count") for n in names]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+def row_counts(tables: dict[str, DataFrame], layer: str) -> DataFrame:
+    """(table_name, layer, row_count) of stored tables, computed by Spark."""
+    parts = [df.agg(F.count("*").alias("row_count")).select(
+        F.lit(name).alias("table_name"), F.lit(layer).alias("layer"), "row_count") for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
-def ingest_bronze(store: TableStore, data_dir: str) -> DataFrame:
-    """Store the seven raw extracts in ``data_dir`` as bronze tables; every raw row is kept."""
-    return ingest_bronze_frames(store, {extract: load_bronze_input(store.spark, data_dir, extract)
-                                        for extract in BRONZE_TABLES})
+def raw_extracts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The seven raw extracts of a folder, by extract name."""
+    return {extract: load_bronze_input(spark, data_dir, extract) for extract in BRONZE_TABLES}
 
 
-def ingest_bronze_frames(store: TableStore, raw: dict[str, DataFrame]) -> DataFrame:
-    """Store raw extract DataFrames (keyed by extract name) as bronze tables."""
-    store_all(store, {name: (normalize_headers(raw[extract]), BRONZE_COMMENTS[name])
-                      for extract, name in BRONZE_TABLES.items()})
-    reset_ledger(store)
-    return row_counts(store, list(BRONZE_TABLES.values()), "bronze")
+def store_bronze(store: TableStore, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Store raw extracts (by extract name) as bronze tables; every raw row is kept."""
+    return store_all(store, {name: normalize_headers(raw[extract]) for extract, name in BRONZE_TABLES.items()},
+                     BRONZE_COMMENTS, ("bs_sales",))
 
 
-def bronze_inputs(store: TableStore) -> dict[str, DataFrame]:
-    """Stored bronze tables keyed by extract name."""
-    return {extract: store.read(name) for extract, name in BRONZE_TABLES.items()}
+def store_conformed(store: TableStore, bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Build and store the eight conformed tables from bronze tables, in dependency order: the
+    resolved geography and the product master are built from the stored geography and markets."""
+    first = store_all(store, {
+        "sl_geo_hierarchy": conform.sl_geo_hierarchy(bronze["bs_geo_hierarchy"]),
+        "sl_market_definition": conform.sl_market_definition(bronze["bs_market_definition"]),
+        "sl_sales": conform.sl_sales(bronze["bs_sales"]),
+        "sl_prescriber": conform.sl_prescriber(bronze["bs_prescriber"]),
+        "sl_prescriber_address": conform.sl_prescriber_address(bronze["bs_prescriber_address"]),
+        "sl_zip_to_terr": conform.sl_zip_to_terr(bronze["bs_zip_to_terr"]),
+    }, SILVER_COMMENTS, ("sl_sales",))
+    return first | store_all(store, {
+        "sl_geo_hierarchy_resolved": conform.sl_geo_hierarchy_resolved(first["sl_geo_hierarchy"]),
+        "sl_product_master": conform.sl_product_master(bronze["bs_product_master"], first["sl_market_definition"]),
+    }, SILVER_COMMENTS)
 
 
-def build_conformed(store: TableStore) -> DataFrame:
-    """Build and store the eight conformed tables from the stored bronze tables, in
-    dependency order: the resolved geography and the product master are built from
-    the stored geography and market tables."""
-    raw = bronze_inputs(store)
-    first = {
-        "sl_geo_hierarchy": conform.sl_geo_hierarchy(raw["geo_hierarchy"]),
-        "sl_market_definition": conform.sl_market_definition(raw["market_definition"]),
-        "sl_sales": conform.sl_sales(raw["rx_sales"]),
-        "sl_prescriber": conform.sl_prescriber(raw["prescriber"]),
-        "sl_prescriber_address": conform.sl_prescriber_address(raw["prescriber_address"]),
-        "sl_zip_to_terr": conform.sl_zip_to_terr(raw["zip_to_terr"]),
-    }
-    store_all(store, {name: (df, SILVER_COMMENTS[name]) for name, df in first.items()})
-    second = {
-        "sl_geo_hierarchy_resolved": conform.sl_geo_hierarchy_resolved(store.read("sl_geo_hierarchy")),
-        "sl_product_master": conform.sl_product_master(raw["product_master"], store.read("sl_market_definition")),
-    }
-    store_all(store, {name: (df, SILVER_COMMENTS[name]) for name, df in second.items()})
-    return row_counts(store, list(SILVER_COMMENTS), "silver")
+def store_reports(store: TableStore, silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Build and store the five reports, with descriptions, from conformed tables."""
+    return store_all(store, gold_tables(conformed_from(silver)), GOLD_COMMENTS)
 
 
-def stored_conformed(store: TableStore) -> Conformed:
-    """Conformed tables as stored, for building reports."""
+def refresh_tables(store: TableStore, raw: dict[str, DataFrame]) -> dict[str, dict[str, DataFrame]]:
+    """Full refresh from raw extracts: the twenty tables just written, by layer and name."""
+    bronze = store_bronze(store, raw)
+    silver = store_conformed(store, bronze)
+    return {"bronze": bronze, "silver": silver, "gold": store_reports(store, silver)}
+
+
+def refresh_all(store: TableStore, raw: dict[str, DataFrame]) -> DataFrame:
+    """Full refresh; one row per stored table with its row count."""
+    return reduce(DataFrame.unionByName, [row_counts(tables, layer) for layer, tables in refresh_tables(store, raw).items()])
+
+
+def conformed_from(silver: dict[str, DataFrame]) -> Conformed:
+    """Conformed tables by table name, for building reports."""
     return Conformed.from_tables({
-        "geo": store.read("sl_geo_hierarchy"), "geo_resolved": store.read("sl_geo_hierarchy_resolved"),
-        "markets": store.read("sl_market_definition"), "products": store.read("sl_product_master"),
-        "prescribers": store.read("sl_prescriber"), "addresses": store.read("sl_prescriber_address"),
-        "zip_terr": store.read("sl_zip_to_terr"), "sales": store.read("sl_sales"),
+        "geo": silver["sl_geo_hierarchy"], "geo_resolved": silver["sl_geo_hierarchy_resolved"],
+        "markets": silver["sl_market_definition"], "products": silver["sl_product_master"],
+        "prescribers": silver["sl_prescriber"], "addresses": silver["sl_prescriber_address"],
+        "zip_terr": silver["sl_zip_to_terr"], "sales": silver["sl_sales"],
     })
 
 
@@ -133,101 +143,16 @@ def gold_tables(c: Conformed) -> dict[str, DataFrame]:
     }
 
 
-def build_reports(store: TableStore) -> DataFrame:
-    """Build and store the five reports, with descriptions, from the stored conformed tables."""
-    store_all(store, {name: (df, GOLD_COMMENTS[name]) for name, df in gold_tables(stored_conformed(store)).items()})
-    reset_pack_totals(store)
-    return row_counts(store, list(GOLD_COMMENTS), "gold")
-
-
-def refresh_all(store: TableStore, data_dir: str) -> DataFrame:
-    """Full refresh of all twenty tables; one row per stored table with its row count."""
-    return refresh_all_frames(store, {extract: load_bronze_input(store.spark, data_dir, extract)
-                                      for extract in BRONZE_TABLES})
-
-
-def refresh_all_frames(store: TableStore, raw: dict[str, DataFrame]) -> DataFrame:
-    """Full refresh from raw extract DataFrames keyed by extract name."""
-    bronze = ingest_bronze_frames(store, raw)
-    silver = build_conformed(store)
-    gold = build_reports(store)
-    return bronze.unionByName(silver).unionByName(gold)
-
-
-# Internal state of incremental sales loads, kept beside the tables of the namespace.
-LEDGER = "refresh_ledger"
-PACK_TOTALS = "sales_pack_totals"
-
-
-def _ledger_steps(store: TableStore, batch_id: str) -> set[str]:
-    """Steps already committed for a batch (a handful of rows)."""
-    if not store.exists(LEDGER):
-        return set()
-    return {r.step for r in store.read(LEDGER).where(F.col("batch_id") == batch_id).select("step").collect()}
-
-
-def _record_step(store: TableStore, batch_id: str, step: str) -> None:
-    row = store.spark.createDataFrame([(batch_id, step)], "batch_id string, step string")
-    store.write(row, LEDGER, "Committed steps of incremental sales loads", mode="append")
-
+def append_sales_batch(store: TableStore, batch: DataFrame, batch_id: str) -> dict[str, DataFrame]:
+    """Add a wide sales extract to refreshed tables, update all five reports and return them.
 
-def reset_ledger(store: TableStore) -> None:
-    """Forget recorded incremental steps (bronze sales were stored anew)."""
-    store.write(store.spark.createDataFrame([], "batch_id string, step string"), LEDGER,
-                "Committed steps of incremental sales loads")
-
-
-def _write_pack_totals(totals: DataFrame, path: str, batch_id: str, replace_all: bool = False) -> None:
-    """Per-pack totals of one batch; rewriting a batch replaces only its own partition."""
-    (totals.withColumn("batch_id", F.lit(batch_id)).write
-     .mode("overwrite").option("partitionOverwriteMode", "static" if replace_all else "dynamic")
-     .partitionBy("batch_id").parquet(path))
-
-
-def reset_pack_totals(store: TableStore) -> None:
-    """Seed the per-batch pack totals from the stored market share report."""
-    base = store.read("g_market_share").select(
-        "product_id", "product_trx_unit", "product_trx_vol",
-        exact_dollars("product_trx_dollar").alias("product_trx_dollar"))
-    _write_pack_totals(base, store.path(PACK_TOTALS), "base", replace_all=True)
-
-
-def _pack_totals_exist(store: TableStore) -> bool:
-    try:
-        store.spark.read.parquet(store.path(PACK_TOTALS)).schema
-        return True
-    except Exception:
-        return False
-
-
-def append_sales_batch(store: TableStore, batch: DataFrame, batch_id: str) -> DataFrame:
-    """Add a new wide sales extract to refreshed tables and bring ``sl_sales`` and
-    ``g_market_share`` up to date.
-
-    Only the new batch is conformed and appended; the old sales are not read
-    again. Each append is recorded in a ledger once committed, so running the
-    same ``batch_id`` again skips it. The report is rebuilt from per-batch pack
-    totals (exact cents, one partition per batch, replaced when a batch is
-    replayed), so it never counts a batch twice.
+    The batch is a part of its own in ``bs_sales`` and ``sl_sales``. Only the batch
+    is conformed, and sending it again, also after a stop at any point, replaces
+    its part, so it never counts twice. Reports are built from all conformed sales.
     """
-    done = _ledger_steps(store, batch_id)
-    if not _pack_totals_exist(store):
-        reset_pack_totals(store)
-    raw = normalize_headers(batch)
-    if "bronze" not in done:
-        store.write(raw, "bs_sales", BRONZE_COMMENTS["bs_sales"], mode="append")
-        _record_step(store, batch_id, "bronze")
-    new_long = conform.sl_sales(raw)
-    if "silver" not in done:
-        store.write(new_long, "sl_sales", SILVER_COMMENTS["sl_sales"], mode="append")
-        _record_step(store, batch_id, "silver")
-    _write_pack_totals(reports.product_totals(new_long), store.path(PACK_TOTALS), batch_id)
-    merged = (store.spark.read.parquet(store.path(PACK_TOTALS)).groupBy("product_id")
-              .agg(F.sum("product_trx_unit").alias("product_trx_unit"),
-                   F.sum("product_trx_vol").alias("product_trx_vol"),
-                   F.sum("product_trx_dollar").alias("product_trx_dollar")))
-    share = reports.market_share_from_totals(merged, store.read("sl_product_master"))
-    return store.write(share, "g_market_share", GOLD_COMMENTS["g_market_share"])
+    bronze = store.write_part(normalize_headers(batch), "bs_sales", batch_id)
+    store.write_part(conform.sl_sales(bronze), "sl_sales", batch_id)
+    return store_reports(store, {name: store.read(name) for name in SILVER_COMMENTS})
 
 
 REPORT_TOTAL_COLUMNS = {
@@ -247,3 +172,42 @@ def reconcile_reports(sales: DataFrame, gold: dict[str, DataFrame]) -> DataFrame
 def reconcile_stored(store: TableStore) -> DataFrame:
     """Reconcile the stored reports with the stored conformed sales; each table is read once."""
     return reconcile_reports(store.read("sl_sales"), {name: store.read(name) for name in REPORT_TOTAL_COLUMNS})
+
+
+def dollar_totals(tables: dict[str, dict[str, DataFrame]]) -> DataFrame:
+    """Refreshed tables with their row counts and TRX dollars (NULL where a table has none)."""
+    columns = {"sl_sales": "t_rx_dollar"} | {name: dollars for name, (_, dollars) in REPORT_TOTAL_COLUMNS.items()}
+    rows = [df.agg(F.count("*").alias("row_count"), (
+        dollars_to_double(sum_dollars(columns[name])) if name in columns else F.lit(None).cast("double")).alias("trx_dollar"))
+        .select(F.lit(name).alias("table_name"), F.lit(layer).alias("layer"), "row_count", "trx_dollar")
+        for layer, named in tables.items() for name, df in named.items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
+# The analysis views that stored reports serve, each for all or one manufacturer and in its own order.
+REPORT_VIEWS = {
+    "g_market_share": reports.report_market_share, "g_brand_sales_trend_qtr": reports.report_brand_trend,
+    "g_product_sales_by_specialty": reports.report_specialty_sales,
+    "g_top_10_districts_by_sales": reports.report_top_districts, "g_top5_physicians_by_city": reports.report_top_physicians,
+}
+
+
+def stored_view(store: TableStore, name: str, manufacturer: str | None = None) -> DataFrame:
+    """One analysis view from its stored report; no sales are read."""
+    return REPORT_VIEWS[name](store.read(name), *([] if manufacturer is None else [manufacturer]))
+
+
+def combined_reports(named: dict[str, DataFrame]) -> DataFrame:
+    """All reports in one table: ``report_name`` and every column of any of them, NULL where a report lacks it."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                  [df.select(F.lit(name).alias("report_name"), "*") for name, df in named.items()])
+
+
+def stored_report_views(store: TableStore, manufacturer: str) -> DataFrame:
+    """The nine analysis views in one table: every stored report whole, and four of them for one manufacturer."""
+    whole = combined_reports({name: stored_view(store, name) for name in REPORT_VIEWS})
+    own = combined_reports({name: stored_view(store, name, manufacturer) for name in REPORT_VIEWS
+                            if name != "g_top5_physicians_by_city"})
+    views = whole.withColumn("manufacturer", F.lit(None).cast("string")).unionByName(
+        own.withColumn("manufacturer", F.lit(manufacturer)), allowMissingColumns=True)
+    return views.select("report_name", "manufacturer", *[c for c in whole.columns if c != "report_name"])

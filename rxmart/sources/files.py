@@ -2,51 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxmart.sources.extracts import normalize_header, normalize_headers
+from rxmart.sources.extracts import EXTRACT_SCHEMAS, normalize_header, normalize_headers
 
 
-def scan_delimited(spark: SparkSession, path: str, sep: str = "|", infer: bool = True) -> DataFrame:
+def _delimited(spark: SparkSession, sep: str, line_breaks: bool) -> DataFrameReader:
+    return (spark.read.option("header", "true").option("sep", sep).option("multiLine", str(line_breaks).lower())
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
+            # Only unquoted empty fields are NULL: no real value is a lone NUL character.
+            .option("nullValue", "\u0000"))
+
+
+def scan_delimited(spark: SparkSession, path: str, sep: str = "|", infer: bool = True,
+                   line_breaks: bool = True) -> DataFrame:
     """Read headed delimited text, inferring types, with normalised column names.
 
     Inference costs an extra pass over the files; prefer
     :func:`scan_delimited_text` plus casts by name for known extracts.
     """
-    df = (spark.read.option("header", "true").option("sep", sep)
-          .option("inferSchema", "true" if infer else "false").csv(path))
-    return normalize_headers(df)
+    return normalize_headers(_delimited(spark, sep, line_breaks).option("inferSchema", str(infer).lower()).csv(path))
 
 
-def scan_delimited_text(spark: SparkSession, path: str, sep: str = "|",
-                        schema: StructType | str | None = None) -> DataFrame:
+def scan_delimited_text(spark: SparkSession, path: str, sep: str = "|", schema: StructType | str | None = None,
+                        line_breaks: bool = True) -> DataFrame:
     """Read headed delimited text with every column a string.
 
     An empty field reads as NULL and a quoted empty field (``""``) as the empty
     string. Fields may be quoted and hold the separator, quotes (doubled) or
     line breaks. Outer spaces are kept. When ``schema`` is given it must list
-    the columns in file order.
+    the columns in file order. Without ``line_breaks`` in fields, a large file is
+    split over many tasks; with them, each file is one task.
     """
-    reader = (spark.read.option("header", "true").option("sep", sep)
-              .option("multiLine", "true").option("inferSchema", "false")
-              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-              .option("quote", '"').option("escape", '"')
-              # Only unquoted empty fields are NULL: no real value is a lone NUL character.
-              .option("nullValue", "\u0000"))
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    reader = _delimited(spark, sep, line_breaks)
+    return (reader.schema(schema) if schema is not None else reader).csv(path)
+
+
+# File names of the delimited feed.
+TEXT_FILES = {
+    "geo_hierarchy": "GeoHiery.txt", "market_definition": "MarketDefinition.txt",
+    "prescriber_address": "PrescriberAddress.txt", "prescriber": "Prescriber.txt", "product_master": "ProductMaster.txt",
+    "rx_sales": "Sales.txt", "zip_to_terr": "Zip_To_Terr.txt",
+}
+
+
+def load_text_extracts(spark: SparkSession, folder: str, line_breaks: bool = True) -> dict[str, DataFrame]:
+    """The seven raw extracts from pipe-separated text, with normalised names and their declared types."""
+    found = {}
+    for extract, file in TEXT_FILES.items():
+        text = normalize_headers(scan_delimited_text(spark, f"{folder}/{file}", line_breaks=line_breaks))
+        found[extract] = text.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(EXTRACT_SCHEMAS[extract])))
+    return found
 
 
 def scan_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read one JSON object per line into the given columns."""
-    return spark.read.schema(schema).json(path)
+    """Read one JSON object per line into the given columns; a malformed line fails the read."""
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
 def scan_json_multiline(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read JSON documents that span lines (each file one object or an array of objects)."""
-    return spark.read.schema(schema).option("multiLine", "true").json(path)
+    """Read JSON documents that span lines (each file one object or an array of objects); malformed ones fail the read."""
+    return spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(path)
 
 
 def header_names(spark: SparkSession, path: str, sep: str = "|") -> list[str]:

@@ -1,17 +1,24 @@
 """Named table storage in a namespace (a Spark database).
 
-Tables are Parquet folders under a root folder, one per table, registered in
-the session catalog as external tables, so a new session can store over them
-again. Storing a table replaces its contents; Spark's file commit protocol
-publishes task output only when the write job commits, and a rerun after a
-stop rewrites the table whole, so no rows are ever doubled.
+Every store writes a new folder, and only a finished one becomes the table: the
+catalog entry is then pointed at it. So readers always see one whole version,
+a store that stops midway leaves the table as it was, and several stores of the
+same table can run at once (the last to finish counts). Earlier versions stay
+on disk until a retention job of the cluster removes them.
 """
 
 from __future__ import annotations
 
-import os
+import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# Stores of one session publish one after another; writing itself runs in parallel.
+_PUBLISHING = threading.Lock()
+PART = "load_part"
 
 
 class TableStore:
@@ -24,29 +31,67 @@ class TableStore:
     def __init__(self, spark: SparkSession, namespace: str, root: str | None = None):
         self.spark = spark
         self.namespace = namespace
-        base = root or spark.conf.get("spark.sql.warehouse.dir")
-        self.location = os.path.join(base.rstrip("/"), f"{namespace}.db")
+        self.location = f"{(root or spark.conf.get('spark.sql.warehouse.dir')).rstrip('/')}/{namespace}.db"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
 
     def qualified(self, name: str) -> str:
         return f"`{self.namespace}`.`{name}`"
 
-    def path(self, name: str) -> str:
-        return os.path.join(self.location, name)
-
-    def write(self, df: DataFrame, name: str, comment: str | None = None, mode: str = "overwrite") -> DataFrame:
-        """Store ``df`` as table ``name`` (replacing, or appending with mode='append')
-        with an optional description, and return the stored table."""
-        path = self.path(name)
-        df.write.mode(mode).format("parquet").save(path)
-        self._register(name, path, comment)
-        return self.read(name)
-
-    def _register(self, name: str, path: str, comment: str | None) -> None:
-        qualified = self.qualified(name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.catalog.createTable(f"{self.namespace}.{name}", path=path, source="parquet",
-                                       description=comment)
+    def write(self, df: DataFrame, name: str, comment: str | None = None, part: str | None = None) -> DataFrame:
+        """Replace table ``name`` by ``df`` with an optional description, and return the version just written.
+
+        With ``part``, the rows form a named part of the table, beside which
+        :meth:`write_part` can put others.
+        """
+        path = f"{self.location}/{name}/{uuid.uuid4().hex}"
+        if part is None:
+            df.write.parquet(path)
+        else:
+            self._write_part(df, path, part)
+        with _PUBLISHING:
+            self._publish(name, path, df.schema, comment)
+        return self._files(path, df.schema)
+
+    def write_part(self, df: DataFrame, name: str, part: str) -> DataFrame:
+        """Add ``df`` to a table stored in parts, or replace the part of that name, and return the part's rows.
+
+        The part appears when its write job commits; other parts are not touched.
+        """
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
+        path = described.where("col_name = 'Location'").first().data_type
+        self._write_part(df, path, part)
+        self.spark.catalog.refreshTable(self.qualified(name))
+        return self._part(path, df.schema, part)
+
+    def _part(self, path: str, schema: StructType, part: str) -> DataFrame:
+        parts = self.spark.read.schema(StructType(list(schema.fields)).add(PART, "string")).parquet(path)
+        return parts.where(F.col(PART) == part).drop(PART)
+
+    @staticmethod
+    def _write_part(df: DataFrame, path: str, part: str) -> None:
+        (df.withColumn(PART, F.lit(part)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PART).parquet(path))
+
+    def _files(self, path: str, schema: StructType) -> DataFrame:
+        """All rows below a folder, whatever parts it has."""
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+    def _publish(self, name: str, path: str, schema: StructType, comment: str | None) -> None:
+        """Point the table at a finished folder; only a change of columns needs a new entry."""
+        if self.exists(name) and self._columns(self.read(name).schema) == self._columns(schema):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(self.qualified(name))
+            if comment != self.comment(name):
+                text = "NULL" if comment is None else "'" + comment.replace("\\", "\\\\").replace("'", "\\'") + "'"
+                self.spark.sql(f"COMMENT ON TABLE {self.qualified(name)} IS {text}")
+            return
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.spark.catalog.createTable(f"{self.namespace}.{name}", path=path, source="parquet", schema=schema,
+                                       description=comment, recursiveFileLookup="true")
+
+    @staticmethod
+    def _columns(schema: StructType) -> list[tuple[str, str]]:
+        return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
     def read(self, name: str) -> DataFrame:
         """Read a stored table by name."""

@@ -3,9 +3,16 @@
 import os
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+from pyspark.sql import functions as F
+
+from rxmart import jobs
 from rxmart.plans import refresh, reports
 from rxmart.plans.layers import Conformed
+from rxmart.sources.extracts import load_extract
+from rxmart.sources.files import TEXT_FILES, load_text_extracts
 from rxmart.sources.tables import TableStore
 from rxmart.streaming.sales import market_share_stream, sales_ingest_stream
 from tests.fixtures import golden_raw
@@ -29,20 +36,22 @@ def test_store_replaces_and_keeps_description(spark):
     assert spark.table(store.qualified("sl_market_definition")).count() == 2
 
 
+def _counts(df):
+    return {r.table_name: (r.layer, r.row_count) for r in df.collect()}
+
+
 def test_refresh_twice_and_after_a_partial_run(spark):
     raw = golden_raw(spark)
     clean = _store(spark)
-    first = {r.table_name: (r.layer, r.row_count) for r in refresh.refresh_all_frames(clean, raw).collect()}
+    first = _counts(refresh.refresh_all(clean, raw))
     assert len(first) == 20
     assert first["sl_sales"] == ("silver", 72) and first["bs_sales"] == ("bronze", 7)
     assert first["g_top_10_districts_by_sales"] == ("gold", 5)
-    second = {r.table_name: (r.layer, r.row_count) for r in refresh.refresh_all_frames(clean, raw).collect()}
-    assert first == second
+    assert _counts(refresh.refresh_all(clean, raw)) == first
     partial = _store(spark)
-    refresh.ingest_bronze_frames(partial, raw)
+    refresh.store_bronze(partial, raw)
     partial.write(clean.read("sl_sales").limit(5), "sl_sales")
-    third = {r.table_name: (r.layer, r.row_count) for r in refresh.refresh_all_frames(partial, raw).collect()}
-    assert third == first
+    assert _counts(refresh.refresh_all(partial, raw)) == first
     for name in ("g_market_share", "g_top5_physicians_by_city", "sl_prescriber"):
         assert _rows(partial.read(name)) == _rows(clean.read(name))
     assert clean.comment("g_market_share") == refresh.GOLD_COMMENTS["g_market_share"]
@@ -50,35 +59,110 @@ def test_refresh_twice_and_after_a_partial_run(spark):
     assert gaps["g_market_share"] == 0 and len(gaps) == 5
 
 
-def test_incremental_batch_equals_full_refresh(spark):
-    raw = golden_raw(spark)
-    first, second = raw["rx_sales"].randomSplit([0.5, 0.5], seed=3)
-    full = _store(spark)
-    refresh.refresh_all_frames(full, raw)
-    incr = _store(spark)
-    refresh.refresh_all_frames(incr, {**raw, "rx_sales": first})
-    updated = refresh.append_sales_batch(incr, second, "b2")
-    assert _rows(updated) == _rows(full.read("g_market_share"))
-    assert _rows(incr.read("sl_sales")) == _rows(full.read("sl_sales"))
-    again = refresh.append_sales_batch(incr, second, "b2")
-    assert _rows(again) == _rows(full.read("g_market_share"))
-    assert incr.read("bs_sales").count() == full.read("bs_sales").count()
-
-
-def test_incremental_rerun_after_a_stop(spark):
+def test_refreshes_at_the_same_time_all_succeed(spark):
+    raw, store = golden_raw(spark), _store(spark)
+    with ThreadPoolExecutor(3) as pool:
+        results = [f.result() for f in [pool.submit(refresh.refresh_all, store, raw) for _ in range(3)]]
+    first, *others = [_counts(r) for r in results]
+    assert first["sl_sales"] == ("silver", 72) and others == [first, first]
+    assert store.read("sl_sales").count() == 72
+
+
+def test_failed_store_leaves_the_old_rows(spark):
+    store = _store(spark)
+    store.write(spark.range(5), "numbers", "Numbers")
+    with pytest.raises(Exception, match="stop here"):
+        store.write(spark.range(9).withColumn("id", F.when(F.col("id") < 8, F.col("id")).otherwise(
+            F.raise_error(F.lit("stop here")).cast("long"))), "numbers", "Numbers")
+    assert store.read("numbers").count() == 5
+
+
+def test_store_accepts_other_columns_and_descriptions(spark):
+    store = _store(spark)
+    store.write(spark.range(5), "numbers", "Numbers")
+    store.write(spark.range(3).selectExpr("id", "'a' letter"), "numbers", "Owner's numbers")
+    store.write(spark.range(4).selectExpr("id", "'b' letter"), "numbers", "It's new")
+    assert store.read("numbers").columns == ["id", "letter"] and store.read("numbers").count() == 4
+    assert store.comment("numbers") == "It's new"
+
+
+def test_jobs_build_from_the_folder_they_are_given(spark, data_root):
+    namespace = _store(spark).namespace
+    for scale in ("sf0.001", "sf0.01"):
+        folder = os.path.join(data_root, scale)
+        expected = 12 * load_extract(spark, folder, "rx_sales").where(
+            "psbr_id is not null and prod_id is not null").count()
+        assert _counts(jobs.build_conformed(spark, folder, namespace))["sl_sales"] == ("silver", expected)
+
+
+class _Stopped(Exception):
+    pass
+
+
+class _StoppingStore(TableStore):
+    """Stops before its n-th write."""
+
+    def __init__(self, spark, namespace, writes):
+        super().__init__(spark, namespace)
+        self.left = writes
+
+    def _count(self):
+        self.left -= 1
+        if self.left < 0:
+            raise _Stopped
+
+    def write(self, *args, **options):
+        self._count()
+        return super().write(*args, **options)
+
+    def write_part(self, *args):
+        self._count()
+        return super().write_part(*args)
+
+
+def test_batch_equals_full_refresh_after_a_stop_at_any_write(spark):
     raw = golden_raw(spark)
     first, second = raw["rx_sales"].randomSplit([0.5, 0.5], seed=3)
     full = _store(spark)
-    refresh.refresh_all_frames(full, raw)
-    incr = _store(spark)
-    refresh.refresh_all_frames(incr, {**raw, "rx_sales": first})
-    # A run that stopped after committing the bronze append.
-    incr.write(second, "bs_sales", mode="append")
-    refresh._record_step(incr, "b2", "bronze")
-    updated = refresh.append_sales_batch(incr, second, "b2")
-    assert _rows(updated) == _rows(full.read("g_market_share"))
-    assert _rows(incr.read("sl_sales")) == _rows(full.read("sl_sales"))
-    assert _rows(incr.read("bs_sales")) == _rows(full.read("bs_sales"))
+    refresh.refresh_all(full, raw)
+    incremental = _store(spark)
+    refresh.refresh_all(incremental, {**raw, "rx_sales": first})
+    for writes in range(7):
+        with pytest.raises(_Stopped):
+            refresh.append_sales_batch(_StoppingStore(spark, incremental.namespace, writes), second, "late")
+    for _ in range(2):
+        gold = refresh.append_sales_batch(incremental, second, "late")
+        refresh.store_reports(incremental, {name: incremental.read(name) for name in refresh.SILVER_COMMENTS})
+        for name in ("bs_sales", "sl_sales", *refresh.GOLD_COMMENTS):
+            assert _rows(incremental.read(name)) == _rows(full.read(name)), name
+        assert _rows(gold["g_market_share"]) == _rows(full.read("g_market_share"))
+
+
+def test_refresh_from_delimited_text(spark):
+    raw, folder = golden_raw(spark), tempfile.mkdtemp(prefix="rxmart-feed-")
+    for extract, file in TEXT_FILES.items():
+        named = raw[extract].toDF(*(c.replace("_", " ") for c in raw[extract].columns))
+        (named.write.option("header", "true").option("sep", "|").option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+         .csv(os.path.join(folder, file)))
+    expected, loaded = _store(spark), _store(spark)
+    tables = refresh.refresh_tables(expected, raw)
+    refresh.refresh_tables(loaded, load_text_extracts(spark, folder))
+    for named in tables.values():
+        for name in named:
+            assert _rows(loaded.read(name)) == _rows(expected.read(name)), name
+
+
+def test_stored_views_read_no_sales(spark):
+    store = _store(spark)
+    refresh.refresh_all(store, golden_raw(spark))
+    views = refresh.stored_report_views(store, "ORVANEX_PHARMA")
+    files = {f.split(f"{store.namespace}.db/")[1].split("/")[0] for f in views.inputFiles()}
+    assert files == set(refresh.GOLD_COMMENTS)
+    whole = views.where("manufacturer is null and report_name = 'g_market_share'")
+    assert whole.count() == store.read("g_market_share").count()
+    own = views.where("manufacturer = 'ORVANEX_PHARMA'")
+    assert own.where("prod_mnf <> 'ORVANEX_PHARMA' or report_name = 'g_top5_physicians_by_city'").isEmpty()
 
 
 def test_streams_restart_without_loss_or_repeats(spark):
