@@ -58,10 +58,10 @@ def base_failed(m: str = "measures") -> Column:
 
 def binomial_tail(rejected: str, trials: str, rate: float) -> Column:
     """Exact probability of at most ``rejected`` successes in ``trials`` draws at ``rate``, summed as logarithms."""
-    step = f"a.term + ln(({trials} - i + 1) / i) + ln({rate} / (1 - {rate}))"
+    step = f"a.term + ln(({trials} - i + 1) / i) + ln({rate}D / (1 - {rate}D))"
     return F.expr(f"""exp(aggregate(
         if({rejected} = 0, cast(array() as array<bigint>), sequence(1L, {rejected})),
-        named_struct('term', {trials} * ln(1 - {rate}), 'total', {trials} * ln(1 - {rate})),
+        named_struct('term', {trials} * ln(1 - {rate}D), 'total', {trials} * ln(1 - {rate}D)),
         (a, i) -> named_struct('term', {step}, 'total',
             greatest(a.total, {step}) + log1p(exp(-abs(a.total - ({step}))))),
         a -> a.total))""")
