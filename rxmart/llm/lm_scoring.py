@@ -14,7 +14,7 @@ from rxmart.llm.words import text_slices, word_hashes
 
 RARE_SHARE = 1e-5
 BACKOFF = 0.4
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 class Vocabulary:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 
 from rxmart.llm.words import range_hashes, slice_bytes
 
-KNOWN_PARTS = 2_000_000
+KNOWN_PARTS = 1_000_000
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 28, 29, 30, 31, 32])
 _LETTER = np.zeros(256, bool)
@@ -90,14 +90,16 @@ class PartTokenizer:
         distinct, codes = coded.dictionary, coded.indices.to_numpy()
         if len(self.hashes) > KNOWN_PARTS:
             self._forget()
-        new = np.flatnonzero(pc.is_null(pc.index_in(distinct, pa.array(self.hashes))).to_numpy(zero_copy_only=False))
+        place = pc.fill_null(pc.index_in(distinct, pa.array(self.hashes)), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(place < 0)
         if len(new):
+            place[new] = len(self.hashes) + np.arange(len(new))
             example = np.empty(len(distinct), np.int64)
             example[codes] = np.arange(len(codes))
             raw, example = data.tobytes(), example[new]
             self._learn(distinct.to_numpy()[new], [raw[a:b + 1].decode() for a, b in
                                                    zip(first[example].tolist(), last[example].tolist())])
-        place = pc.index_in(distinct, pa.array(self.hashes)).to_numpy().astype(np.int64)[codes]
+        place = place[codes]
         sizes = self.bounds[place + 1] - self.bounds[place]
         ends = np.append(0, np.cumsum(sizes))
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.bounds[place] - ends[:-1], sizes)]
