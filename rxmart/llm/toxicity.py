@@ -54,7 +54,7 @@ class ToxicityModel:
         self.features, self.weights, self.bias = features, weights, bias
 
     @classmethod
-    def fit(cls, words: list[np.ndarray], toxic: np.ndarray, ridge: float = 2.0, swap: float = 1.0,
+    def fit(cls, words: list[np.ndarray], toxic: np.ndarray, ridge: float = 0.5, swap: float = 1.0,
             rounds: int = 400) -> ToxicityModel:
         """``words``: the distinct word hashes of each labelled text."""
         groups = [_hashed(line.split()) for line in IDENTITY_TERMS]
