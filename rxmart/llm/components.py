@@ -15,17 +15,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     the smallest node it is linked to, until all links point at the smallest
     node of their component. Rounds grow with the logarithm of the longest
     chain. Every round is written to the shared folder and only its number of
-    links and a checksum reach the driver. Links with a null end and loops are
-    ignored; repeated links count once.
+    links and a checksum reach the driver. The smallest neighbours are stored
+    before they are joined: such a join can be split where one node has very many
+    links. Links with a null end and loops are ignored; repeated links count once.
     """
     edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .where("a is not null and b is not null and a > b").distinct(), "links")
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        lowest = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), "links")
+        large = stored(both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                       .distinct(), "links")
+        lowest = stored(large.groupBy("a").agg(F.min("b").alias("low")), "links")
         small = large.join(lowest, "a")
         edges = stored(small.select(F.col("b").alias("a"), F.col("low").alias("b")).union(lowest.select("a", "low"))
                        .where("a > b").distinct(), "links")

@@ -131,11 +131,13 @@ def ngram_jaccard_join(docs: DataFrame, n: int = 5, similarity: float = 0.8, rec
 
     keys = known.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").select(
         F.col("doc_id").alias("node"), F.posexplode("bands").alias("band", "key"))
-    buckets = keys.groupBy("band", "key").agg(F.min("node").alias("b"), F.count("*").alias("size")).where("size > 1")
+    # Buckets and sizes are stored first, so that joins with very large ones can be split.
+    buckets = stored(keys.groupBy("band", "key").agg(F.min("node").alias("b"), F.count("*").alias("size"))
+                     .where("size > 1"), "ngram-buckets")
     ties = keys.join(buckets, ["band", "key"]).select(F.col("node").alias("a"), "b")
     groups = connected_components(ties)
 
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    sizes = stored(groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "ngram-groups")
     members = groups.join(sizes, "component").join(nodes, "node").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     work = members.select(
         "node", "copies", "component", "block", "blocks",
