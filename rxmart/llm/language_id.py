@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.llm.tables import plain_texts
@@ -99,6 +99,17 @@ def count_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(runs[~start[3:len(data)]], return_counts=True)
 
 
+def _counted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of four bytes by language, with how often each stands in a batch."""
+    for batch in batches:
+        langs, texts = batch.column(0), plain_texts(batch.column(1))
+        for lang in langs.unique():
+            for _, part in text_slices(texts.filter(pc.equal(langs, lang))):
+                runs, counts = count_runs(part)
+                yield pa.RecordBatch.from_arrays([
+                    pa.repeat(lang, len(runs)), pa.array(runs.astype(np.int64)), pa.array(counts)], ["lang", "run", "n"])
+
+
 @lru_cache(maxsize=1)
 def _trees(model: tuple[tuple[bytes, bytes], ...]) -> ContextTrees:
     return ContextTrees([(np.frombuffer(k, np.uint32), np.frombuffer(n, np.int64)) for k, n in model])
@@ -107,9 +118,9 @@ def _trees(model: tuple[tuple[bytes, bytes], ...]) -> ContextTrees:
 def identify_languages(docs: DataFrame, examples: DataFrame) -> DataFrame:
     """Predict the language of every whole text from the bytes alone.
 
-    ``examples`` has ``doc_id``, ``text`` and ``lang``. The trees are fitted on at
-    most ``SAMPLE_DOCS`` examples per language of up to ``SAMPLE_CHARS`` characters,
-    chosen by a hash of their id. Returns ``doc_id``, ``lang_pred`` (the language
+    ``examples`` has ``doc_id``, ``text`` and ``lang``. The trees are fitted on about
+    ``SAMPLE_DOCS`` examples per language of up to ``SAMPLE_CHARS`` characters: those
+    whose hash lies in the share that this number is of all. Returns ``doc_id``, ``lang_pred`` (the language
     whose tree codes the text shortest) and ``score`` (its probability, all
     languages being equally likely beforehand).
 
@@ -117,20 +128,17 @@ def identify_languages(docs: DataFrame, examples: DataFrame) -> DataFrame:
     is ``und`` with score 0. Ties go to the first language in alphabetical order.
     An empty table gives no rows; other columns are ignored.
     """
-    chosen = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (examples.where(f"lang is not null and length(text) between 1 and {SAMPLE_CHARS}")
-              .select("lang", "text", "doc_id").withColumn("rank", F.row_number().over(chosen))
-              .where(F.col("rank") <= SAMPLE_DOCS).select("lang", "text"))
-
-    def count(table: pa.Table) -> pa.Table:
-        texts = plain_texts(pa.concat_arrays([c.cast(pa.string()) for c in table.column("text").chunks]))
-        runs, counts = count_runs(texts)
-        return pa.table({"lang": table.column("lang").slice(0, 1), "runs": pa.array([runs.tobytes()], pa.binary()),
-                         "counts": pa.array([counts.tobytes()], pa.binary())})
-
-    fitted = sorted(sample.groupBy("lang").applyInArrow(count, "lang string, runs binary, counts binary").collect())
-    languages = [row.lang for row in fitted]
-    sent = docs.sparkSession.sparkContext.broadcast(tuple((bytes(r.runs), bytes(r.counts)) for r in fitted))
+    usable = examples.where(f"lang is not null and length(text) between 1 and {SAMPLE_CHARS}")
+    sizes = {row.lang: row.n for row in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    languages = sorted(sizes)
+    chosen = F.lit(False)
+    for lang, n in sizes.items():
+        chosen |= (F.col("lang") == lang) & (F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)) < SAMPLE_DOCS)
+    runs = usable.where(chosen).select("lang", "text").mapInArrow(_counted_runs, "lang string, run long, n long").groupBy(
+        "lang", "run").agg(F.sum("n").alias("n")).toArrow()
+    fitted = [runs.filter(pc.equal(runs.column("lang"), lang)) for lang in languages]
+    sent = docs.sparkSession.sparkContext.broadcast(tuple(
+        (f.column("run").to_numpy().astype(np.uint32).tobytes(), f.column("n").to_numpy().tobytes()) for f in fitted))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = _trees(sent.value) if languages else None
