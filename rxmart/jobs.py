@@ -33,7 +33,8 @@ def _raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def _store_bronze(spark: SparkSession, data_dir: str, extract: str, namespace: str) -> DataFrame:
     name = BRONZE_TABLES[extract]
     return TableStore(spark, namespace).write(load_bronze_input(spark, data_dir, extract), name,
-                                              refresh.BRONZE_COMMENTS[name])
+                                              refresh.BRONZE_COMMENTS[name],
+                                              refresh.FIRST_PART if name == "bs_sales" else None)
 
 
 def bs_geo_hierarchy(spark, data_dir, namespace=DEFAULT_NAMESPACE):
@@ -318,6 +319,18 @@ def market_concentration(spark, data_dir):
     return analytics.market_concentration(g_market_share(spark, data_dir))
 
 
+def brand_coprescribing(spark, data_dir):
+    """For every two brands of a market, the prescribers who write both and each."""
+    c = _c(spark, data_dir)
+    return analytics.brand_coprescribing(c.sales, c.products)
+
+
+def prescriber_deciles(spark, data_dir):
+    """Every market's prescribers by yearly TRX units, with rank and volume decile."""
+    c = _c(spark, data_dir)
+    return analytics.prescriber_deciles(c.sales, c.products, c.prescribers)
+
+
 def approx_prescriber_reach(spark, data_dir):
     """Estimated distinct prescribers per brand and manufacturer (HyperLogLog)."""
     c = _c(spark, data_dir)

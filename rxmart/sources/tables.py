@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import threading
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Stores of one session publish one after another; writing itself runs in parallel.
@@ -21,6 +21,11 @@ _PUBLISHING = threading.Lock()
 PART = "load_part"
 
 
+def _quoted(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class TableStore:
     """Store and read tables by name within one namespace.
 
@@ -40,62 +45,77 @@ class TableStore:
     def write(self, df: DataFrame, name: str, comment: str | None = None, part: str | None = None) -> DataFrame:
         """Replace table ``name`` by ``df`` with an optional description, and return the version just written.
 
-        With ``part``, the rows form a named part of the table, beside which
-        :meth:`write_part` can put others.
+        With ``part``, the table is partitioned by ``load_part`` and ``df`` is its only
+        partition, beside which :meth:`write_part` can put others.
         """
-        path = f"{self.location}/{name}/{uuid.uuid4().hex}"
-        if part is None:
-            df.write.parquet(path)
-        else:
-            self._write_part(df, path, part)
+        path = self._stored(df, name)
         with _PUBLISHING:
-            self._publish(name, path, df.schema, comment)
-        return self._files(path, df.schema)
+            if part is None:
+                self._publish(name, path, df.schema, comment)
+            else:
+                self._publish_part(name, path, df.schema, comment, part)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def write_part(self, df: DataFrame, name: str, part: str) -> DataFrame:
         """Add ``df`` to a table stored in parts, or replace the part of that name, and return the part's rows.
 
-        The part appears when its write job commits; other parts are not touched.
+        The part appears once it is written; other parts are not touched.
         """
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
-        path = described.where("col_name = 'Location'").first().data_type
-        self._write_part(df, path, part)
-        self.spark.catalog.refreshTable(self.qualified(name))
-        return self._part(path, df.schema, part)
-
-    def _part(self, path: str, schema: StructType, part: str) -> DataFrame:
-        parts = self.spark.read.schema(StructType(list(schema.fields)).add(PART, "string")).parquet(path)
-        return parts.where(F.col(PART) == part).drop(PART)
-
-    @staticmethod
-    def _write_part(df: DataFrame, path: str, part: str) -> None:
-        (df.withColumn(PART, F.lit(part)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PART).parquet(path))
+        path = self._stored(df, name)
+        with _PUBLISHING:
+            self._place_part(name, path, part)
+        return self.spark.read.schema(df.schema).parquet(path)
 
-    def _files(self, path: str, schema: StructType) -> DataFrame:
-        """All rows below a folder, whatever parts it has."""
-        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    def _stored(self, df: DataFrame, name: str) -> str:
+        """Write to a new folder of the table."""
+        path = f"{self.location}/{name}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return path
+
+    def _place_part(self, name: str, path: str, part: str) -> None:
+        """Point a partition at a finished folder."""
+        table, partition = self.qualified(name), f"PARTITION ({PART} = {_quoted(part)})"
+        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION '{path}'")
+        self.spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(table)
+
+    def _publish_part(self, name: str, path: str, schema: StructType, comment: str | None, part: str) -> None:
+        """Make a finished folder the only partition; only a change of columns needs a new entry."""
+        table = self.qualified(name)
+        columns = [*self._columns(schema), (PART, "string")]
+        if not self.exists(name) or self._columns(self.spark.table(table).schema) != columns:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(f"CREATE TABLE {table} ({', '.join(f'`{c}` {kind}' for c, kind in columns)}) USING parquet "
+                           f"PARTITIONED BY ({PART}) LOCATION '{self.location}/{name}'")
+        self._place_part(name, path, part)
+        for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect():
+            other = unquote(row.partition.split("=", 1)[1])
+            if other != part:
+                self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PART} = {_quoted(other)})")
+        self._describe(name, comment)
+
+    def _describe(self, name: str, comment: str | None) -> None:
+        if comment != self.comment(name):
+            self.spark.sql(f"COMMENT ON TABLE {self.qualified(name)} IS {'NULL' if comment is None else _quoted(comment)}")
 
     def _publish(self, name: str, path: str, schema: StructType, comment: str | None) -> None:
         """Point the table at a finished folder; only a change of columns needs a new entry."""
-        if self.exists(name) and self._columns(self.read(name).schema) == self._columns(schema):
+        if self.exists(name) and self._columns(self.spark.table(self.qualified(name)).schema) == self._columns(schema):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
             self.spark.catalog.refreshTable(self.qualified(name))
-            if comment != self.comment(name):
-                text = "NULL" if comment is None else "'" + comment.replace("\\", "\\\\").replace("'", "\\'") + "'"
-                self.spark.sql(f"COMMENT ON TABLE {self.qualified(name)} IS {text}")
+            self._describe(name, comment)
             return
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         self.spark.catalog.createTable(f"{self.namespace}.{name}", path=path, source="parquet", schema=schema,
-                                       description=comment, recursiveFileLookup="true")
+                                       description=comment)
 
     @staticmethod
     def _columns(schema: StructType) -> list[tuple[str, str]]:
         return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
     def read(self, name: str) -> DataFrame:
-        """Read a stored table by name."""
-        return self.spark.table(self.qualified(name))
+        """Read a stored table by name, without the names of its parts."""
+        return self.spark.table(self.qualified(name)).drop(PART)
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.namespace}.{name}")

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from rxmart.plans import conform, reports
 from rxmart.sources.extracts import EXTRACT_SCHEMAS, normalize_headers
+from rxmart.sources.tables import TableStore
 
 
 def sales_file_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,21 +40,21 @@ def sales_ingest_stream(spark: SparkSession, source_dir: str, sink_dir: str, che
     return writer.start()
 
 
-def market_share_stream(spark: SparkSession, source_dir: str, products: DataFrame, output_dir: str,
-                        checkpoint_dir: str, available_now: bool = True,
+def market_share_stream(spark: SparkSession, source_dir: str, products: DataFrame, store: TableStore,
+                        table: str, checkpoint_dir: str, available_now: bool = True,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the market share report current while sales files arrive.
 
     Running per-pack totals (dollars as exact cents) are kept in the streaming
     state store. After each micro-batch the current totals, one row per pack,
-    are joined to the static product table and the report is rewritten whole,
-    so replaying a batch after a restart gives the same report.
+    are joined to the static product table and stored as a new version of ``table``.
+    Readers always see a whole report, and replaying a batch after a restart gives the same one.
     """
     sales = conform.sl_sales(sales_file_stream(spark, source_dir, max_files_per_trigger))
     totals = reports.product_totals(sales)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        reports.market_share_from_totals(batch, products).write.mode("overwrite").parquet(output_dir)
+        store.write(reports.market_share_from_totals(batch, products), table, "Market share of the sales so far")
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))

@@ -170,15 +170,15 @@ def test_streams_restart_without_loss_or_repeats(spark):
     base = tempfile.mkdtemp(prefix="rxmart-stream-")
     incoming = os.path.join(base, "in")
     first, second = raw["rx_sales"].randomSplit([0.5, 0.5], seed=5)
-    c = Conformed(raw)
+    c, store = Conformed(raw), _store(spark)
     for i, wave in enumerate((first, second)):
         wave.coalesce(2).write.parquet(os.path.join(incoming, f"w{i}"))
         sales_ingest_stream(spark, os.path.join(incoming, "*"), os.path.join(base, "long"),
                             os.path.join(base, "ck1"), max_files_per_trigger=1).awaitTermination()
-        market_share_stream(spark, os.path.join(incoming, "*"), c.products, os.path.join(base, "share"),
+        market_share_stream(spark, os.path.join(incoming, "*"), c.products, store, "share",
                             os.path.join(base, "ck2"), max_files_per_trigger=1).awaitTermination()
     assert _rows(spark.read.parquet(os.path.join(base, "long"))) == _rows(c.sales)
-    assert _rows(spark.read.parquet(os.path.join(base, "share"))) == _rows(reports.g_market_share(c.sales, c.products))
+    assert _rows(store.read("share")) == _rows(reports.g_market_share(c.sales, c.products))
 
 
 def test_scan_table_by_bare_and_qualified_name(spark):
