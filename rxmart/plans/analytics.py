@@ -11,13 +11,13 @@ from rxmart.functions.measures import dollars_to_double, month_to_quarter, perce
 from rxmart.operators.joins import lookup_required, lookup_using
 from rxmart.operators.ranking import top_n_per_group
 from rxmart.plans.reports import (
-    g_product_sales_by_specialty,
     pack_attributes,
     prescriber_pack_totals,
     product_totals,
     trx_sums,
     with_market_totals,
 )
+from rxmart.session import checkpoint_root
 
 
 def _known_market() -> F.Column:
@@ -250,6 +250,56 @@ def approx_prescriber_reach(sales: DataFrame, products: DataFrame, log_size: int
         F.hll_sketch_estimate(F.hll_union_agg("reach")).cast("double").alias("reach_estimate"))
 
 
+def _market_units(sales: DataFrame, products: DataFrame, *attrs: str) -> DataFrame:
+    """Positive yearly TRX units per market, prescriber and the given pack attributes (none of them NULL)."""
+    keys = ["market_code", "market_name", *attrs]
+    packs = pack_attributes(products.dropna(subset=keys), *keys)
+    return (prescriber_pack_totals(sales, ("t_rx_unit",)).join(packs, "product_id")
+            .groupBy(*keys, "prescriber_id").agg(F.sum("t_rx_unit").alias("trx_unit")).where("trx_unit > 0"))
+
+
+def brand_coprescribing(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """For every two brands of a market, how many prescribers write both, and each of them.
+
+    Prescribers with the same set of brands are counted together before the set
+    is paired, so the pairs grow with the brands, not with the prescribers.
+    """
+    market = ["market_code", "market_name"]
+    sets = (_market_units(sales, products, "brand_name").groupBy(*market, "prescriber_id")
+            .agg(F.array_sort(F.collect_set("brand_name")).alias("brands"))
+            .groupBy(*market, "brands").agg(F.count("*").alias("n")))
+    # Each brand is paired with itself too: that is the number of its prescribers.
+    pairs = F.expr("""flatten(transform(brands, (a, i) ->
+        transform(slice(brands, i + 1, size(brands)), b -> struct(a as brand_a, b as brand_b))))""")
+    counts = (sets.select(*market, "n", F.explode(pairs).alias("pair")).select(*market, "n", "pair.*")
+              .groupBy(*market, "brand_a", "brand_b").agg(F.sum("n").alias("both_count")))
+    own = F.max(F.when(F.col("brand_a") == F.col("brand_b"), F.col("both_count")))
+    return counts.select("*", own.over(Window.partitionBy(*market, "brand_a")).alias("a_count"),
+                         own.over(Window.partitionBy(*market, "brand_b")).alias("b_count")).where("brand_a <> brand_b")
+
+
+def prescriber_deciles(sales: DataFrame, products: DataFrame, prescribers: DataFrame) -> DataFrame:
+    """Rank every market's prescribers by yearly TRX units and give them volume deciles (10: the heaviest).
+
+    Running totals are built over the distinct volumes of a market, and only
+    prescribers of equal volume are ranked one by one, so no task orders a whole market.
+    """
+    market = ["market_code", "market_name"]
+    checkpoint_root(sales.sparkSession)
+    units = _market_units(sales, products).checkpoint()
+    volumes = units.groupBy(*market, "trx_unit").agg(F.count("*").alias("n"))
+    heavier = Window.partitionBy(*market).orderBy(F.desc("trx_unit")).rowsBetween(Window.unboundedPreceding, -1)
+    volumes = volumes.select(
+        *market, "trx_unit", F.coalesce(F.sum("n").over(heavier), F.lit(0)).alias("before"),
+        F.coalesce(F.sum(F.col("n") * F.col("trx_unit")).over(heavier), F.lit(0)).alias("ahead"),
+        F.sum(F.col("n") * F.col("trx_unit")).over(Window.partitionBy(*market)).alias("total"))
+    equal = F.row_number().over(Window.partitionBy(*market, "trx_unit").orderBy("prescriber_id"))
+    ranked = units.withColumn("equal", equal).join(volumes, [*market, "trx_unit"])
+    return lookup_using(ranked, prescribers.select("prescriber_id", "specialty"), "prescriber_id").select(
+        *market, "prescriber_id", "specialty", "trx_unit", (F.col("before") + F.col("equal")).cast("int").alias("rank_in_market"),
+        F.expr("cast(10 - (10 * (ahead + (equal - 1) * trx_unit)) div total as int)").alias("decile"))
+
+
 def sales_yearly_pairs(sales: DataFrame) -> DataFrame:
     """Yearly NRX, RRX and TRX totals per prescriber and pack."""
     measures = [f"{kind}_rx_{metric}" for kind in "nrt" for metric in ("unit", "vol", "dollar")]
@@ -273,9 +323,9 @@ def approx_prescriber_dollar_quantiles(sales: DataFrame, prescribers: DataFrame,
 
 
 __all__ = [
-    "approx_prescriber_dollar_quantiles", "approx_prescriber_reach", "brand_market_share", "brand_monthly_trend",
+    "approx_prescriber_dollar_quantiles", "approx_prescriber_reach", "brand_coprescribing", "brand_market_share", "brand_monthly_trend",
     "brand_qoq_growth", "city_sales_summary", "manufacturer_market_share",
     "market_concentration", "market_share_by_quarter", "new_vs_refill_mix", "prescriber_annual_totals",
-    "prescriber_product_reach", "product_monthly_sales", "sales_yearly_pairs", "specialty_share_of_product",
+    "prescriber_deciles", "prescriber_product_reach", "product_monthly_sales", "sales_yearly_pairs", "specialty_share_of_product",
     "top_physicians_by_city_manufacturer", "top_physicians_by_specialty",
 ]

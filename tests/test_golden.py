@@ -2,7 +2,7 @@
 
 import pytest
 
-from rxmart.plans import reports
+from rxmart.plans import analytics, reports
 from rxmart.plans.layers import Conformed
 from tests.fixtures import golden_raw
 
@@ -114,3 +114,23 @@ def test_manufacturer_slices(c):
     trend = reports.report_brand_trend(reports.g_brand_sales_trend_qtr(c.sales, c.products), "ACME")
     assert [(r.brand_name, r.quarter) for r in trend.collect()] == [
         ("ALPHA", q) for q in ("Q1", "Q2", "Q3", "Q4")] + [("GAMMA", q) for q in ("Q1", "Q2", "Q3", "Q4")]
+
+
+def test_deciles_follow_volume(c):
+    g = rows(analytics.prescriber_deciles(c.sales, c.products, c.prescribers), "market_code", "market_name",
+             "prescriber_id", "specialty", "trx_unit", "rank_in_market", "decile")
+    assert g == [("M1", "CARDIO", "P1", "CARD", 30, 2, 4), ("M1", "CARDIO", "P2", "NEUR", 70, 1, 10),
+                 ("M1", "CARDIO", "P4", None, 15, 3, 2), ("M2", "NEURO", "P3", None, 5, 1, 10)]
+
+
+def test_equal_volumes_are_ranked_by_id(spark, c):
+    sales = spark.createDataFrame([(f"P{i}", "101", 1) for i in range(5)], "prescriber_id string, product_id string, t_rx_unit int")
+    g = rows(analytics.prescriber_deciles(sales, c.products, c.prescribers), "prescriber_id", "rank_in_market", "decile")
+    assert g == [("P0", 1, 10), ("P1", 2, 8), ("P2", 3, 6), ("P3", 4, 4), ("P4", 5, 2)]
+
+
+def test_brands_written_together(spark, c):
+    sold = [("P1", "101", 5), ("P1", "102", 3), ("P2", "101", 4), ("P3", "102", 2), ("P4", "101", 1), ("P4", "102", -1), ("P1", "201", 9)]
+    sales = spark.createDataFrame(sold, "prescriber_id string, product_id string, t_rx_unit int")
+    assert [tuple(r) for r in analytics.brand_coprescribing(sales, c.products).collect()] == [
+        ("M1", "CARDIO", "ALPHA", "BETA", 1, 3, 2)]
