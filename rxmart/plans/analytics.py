@@ -100,6 +100,30 @@ def market_share_monthly(sales: DataFrame, products: DataFrame) -> DataFrame:
                       percent_of("product_trx_dollar", "market_trx_dollar").alias("share_dollar_pct"))
 
 
+
+def _two_shares(old: DataFrame, new: DataFrame, names: tuple[str, str], *attrs: str) -> DataFrame:
+    """Packs of either of two market share reports: units, dollars and share of each under its own prefix."""
+    sides = [report.select("product_id", *(F.col(a).alias(f"{name}_{a}") for a in attrs),
+                           F.col("product_trx_unit").alias(f"{name}_trx_unit"), F.col("product_trx_dollar").alias(f"{name}_trx_dollar"),
+                           F.col("market_share_pct").alias(f"{name}_share_pct")) for name, report in zip(names, (old, new))]
+    return sides[0].join(sides[1], "product_id", "full")
+
+
+def market_share_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each pack's TRX units, dollars and market share before and after a correction."""
+    return _two_shares(old, new, ("old", "new")).select(
+        "product_id", "old_trx_unit", "new_trx_unit", "old_trx_dollar", "new_trx_dollar", "old_share_pct", "new_share_pct")
+
+
+def year_over_year_market_share(last: DataFrame, this: DataFrame) -> DataFrame:
+    """Each pack's TRX units and market share in two yearly reports; a launched or withdrawn pack has one year only."""
+    attrs = ("market_code", "market_name", "prod_mnf")
+    return _two_shares(last, this, ("last", "this"), *attrs).select(
+        "product_id", *(F.coalesce(f"this_{a}", f"last_{a}").alias(a) for a in attrs), "last_trx_unit", "this_trx_unit",
+        percent_of(F.col("this_trx_unit") - F.col("last_trx_unit"), "last_trx_unit").alias("unit_growth_pct"),
+        "last_share_pct", "this_share_pct", F.round(F.col("this_share_pct") - F.col("last_share_pct"), 2).alias("share_change_pts"))
+
+
 def brand_monthly_trend(sales: DataFrame, products: DataFrame) -> DataFrame:
     """TRX sums per brand, month and manufacturer (NULL manufacturer its own group)."""
     per = sales.groupBy("product_id", "month_num").agg(*trx_sums("trx_unit", "trx_vol", "trx_dollar"))
@@ -325,7 +349,7 @@ def approx_prescriber_dollar_quantiles(sales: DataFrame, prescribers: DataFrame,
 __all__ = [
     "approx_prescriber_dollar_quantiles", "approx_prescriber_reach", "brand_coprescribing", "brand_market_share", "brand_monthly_trend",
     "brand_qoq_growth", "city_sales_summary", "manufacturer_market_share",
-    "market_concentration", "market_share_by_quarter", "new_vs_refill_mix", "prescriber_annual_totals",
+    "market_concentration", "market_share_by_quarter", "market_share_changes", "new_vs_refill_mix", "prescriber_annual_totals",
     "prescriber_deciles", "prescriber_product_reach", "product_monthly_sales", "sales_yearly_pairs", "specialty_share_of_product",
-    "top_physicians_by_city_manufacturer", "top_physicians_by_specialty",
+    "top_physicians_by_city_manufacturer", "top_physicians_by_specialty", "year_over_year_market_share",
 ]

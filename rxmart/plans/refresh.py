@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxmart.functions.measures import dollars_to_double, sum_dollars
+from rxmart.functions.text import clean_code, clean_id
 from rxmart.plans import conform, reports
 from rxmart.plans.layers import Conformed
 from rxmart.plans.quality import report_reconciliation
@@ -155,6 +156,20 @@ def append_sales_batch(store: TableStore, batch: DataFrame, batch_id: str) -> di
     return store_reports(store, {name: store.read(name) for name in SILVER_COMMENTS})
 
 
+
+def correct_sales(store: TableStore, correction: DataFrame, batch_id: str) -> dict[str, DataFrame]:
+    """Apply a wide sales extract that corrects refreshed tables, update all five reports and return them.
+
+    For every prescriber and pack that it names, its rows take the place of all
+    earlier ones in ``bs_sales`` and ``sl_sales``; other pairs keep theirs. Applying
+    it again changes nothing. A batch that is sent again later brings its own
+    rows back, so send the correction again after it.
+    """
+    bronze = store.replace_keys(normalize_headers(correction), "bs_sales", batch_id, [clean_code("psbr_id"), clean_id("prod_id")])
+    store.replace_keys(conform.sl_sales(bronze), "sl_sales", batch_id, [F.col("prescriber_id"), F.col("product_id")])
+    return store_reports(store, {name: store.read(name) for name in SILVER_COMMENTS})
+
+
 REPORT_TOTAL_COLUMNS = {
     "g_market_share": ("product_trx_unit", "product_trx_dollar"),
     "g_brand_sales_trend_qtr": ("trx_unit", "trx_dollar"),

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import threading
 import uuid
+from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Stores of one session publish one after another; writing itself runs in parallel.
@@ -66,6 +68,27 @@ class TableStore:
             self._place_part(name, path, part)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def replace_keys(self, df: DataFrame, name: str, part: str, keys: list[Column]) -> DataFrame:
+        """Add ``df`` as a part whose rows take the place of all rows with the same ``keys``, and return its rows.
+
+        Only parts that hold such rows are written anew, and all are published once
+        written. Calling it again, also after a stop, gives the same table. Rows with
+        a NULL key replace nothing.
+        """
+        paths = {part: self._stored(df, name)}
+        new = self.spark.read.schema(df.schema).parquet(paths[part])
+        named = [key.alias(f"key_{i}") for i, key in enumerate(keys)]
+        replaced = new.select(*named).dropna().distinct()
+        same = reduce(Column.__and__, [key == F.col(f"key_{i}") for i, key in enumerate(keys)])
+        others = self.spark.table(self.qualified(name)).where(F.col(PART) != part)
+        for row in others.join(replaced, same, "left_semi").select(PART).distinct().collect():
+            old = others.where(F.col(PART) == row[0]).join(replaced, same, "left_anti")
+            paths[row[0]] = self._stored(old.drop(PART), name)
+        with _PUBLISHING:
+            for changed, path in paths.items():
+                self._place_part(name, path, changed)
+        return new
+
     def _stored(self, df: DataFrame, name: str) -> str:
         """Write to a new folder of the table."""
         path = f"{self.location}/{name}/{uuid.uuid4().hex}"

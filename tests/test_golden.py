@@ -2,7 +2,8 @@
 
 import pytest
 
-from rxmart.plans import analytics, reports
+from rxmart.operators.joins import lookup_using
+from rxmart.plans import analytics, geography, quality, reports
 from rxmart.plans.layers import Conformed
 from tests.fixtures import golden_raw
 
@@ -134,3 +135,67 @@ def test_brands_written_together(spark, c):
     sales = spark.createDataFrame(sold, "prescriber_id string, product_id string, t_rx_unit int")
     assert [tuple(r) for r in analytics.brand_coprescribing(sales, c.products).collect()] == [
         ("M1", "CARDIO", "ALPHA", "BETA", 1, 3, 2)]
+
+
+def test_shares_of_brands_and_manufacturers(c):
+    assert rows(analytics.brand_market_share(c.sales, c.products), "market_code", "brand_name", "brand_trx_unit",
+                "market_trx_unit", "share_unit_pct", "share_dollar_pct") == [
+        ("M1", "ALPHA", 45, 115, 39.13, 58.82), ("M1", "BETA", 70, 115, 60.87, 41.18), ("M2", "GAMMA", 5, 5, 100.0, 100.0)]
+    assert rows(analytics.manufacturer_market_share(c.sales, c.products), "market_code", "prod_mnf", "mnf_trx_unit",
+                "mnf_trx_dollar", "share_unit_pct") == [
+        ("M1", "ACME", 45, 300.0, 39.13), ("M1", "ZENITH", 70, 210.0, 60.87), ("M2", "ACME", 5, 25.0, 100.0)]
+
+
+def test_concentration_and_growth(c):
+    found = {r.market_code: r for r in analytics.market_concentration(reports.g_market_share(c.sales, c.products)).collect()}
+    assert (found["M1"].product_count, found["M1"].top_product_id, found["M1"].top_share_pct) == (2, "102", 60.87)
+    assert found["M1"].hhi == pytest.approx((45**2 + 70**2) / 115**2 * 10_000) and found["M2"].hhi == 10_000 and len(found) == 2
+    growth = {(r.brand_name, r.quarter): (r.unit_growth_pct, r.dollar_growth_pct) for r in analytics.brand_qoq_growth(
+        reports.g_brand_sales_trend_qtr(c.sales, c.products)).collect()}
+    assert growth["ALPHA", "Q2"] == (-20.0, -50.0)
+    assert {v for k, v in growth.items() if k != ("ALPHA", "Q2")} == {(None, None)}
+
+
+def test_new_and_refilled_prescriptions(spark, c):
+    sales = spark.createDataFrame([("101", 3, 1, 4), ("101", 2, None, 2), ("102", 0, 0, 0), ("999", 5, 5, 10)],
+                                  "product_id string, n_rx_unit int, r_rx_unit int, t_rx_unit int")
+    assert rows(analytics.new_vs_refill_mix(sales, c.products), "brand_name", "prod_mnf", "nrx_unit", "rrx_unit", "trx_unit",
+                "new_share_pct") == [("ALPHA", "ACME", 5, 1, 6, 83.33), ("BETA", "ZENITH", 0, 0, 0, None)]
+
+
+def test_sales_by_territory_and_level(c):
+    assert rows(geography.territory_sales(c.sales, c.addresses, c.zip_terr), "territory_code", "prescriber_count",
+                "total_trx_unit", "total_trx_vol", "total_trx_dollar") == [
+        ("T1", 2, 47, 452, 300.0), ("T2", 1, 70, 350, 210.0), ("T3", 1, 70, 350, 210.0), ("T4", 1, 5, 5, 25.0)]
+    levels = {(r.geo_level, r.geo_code): (r.geo_name, r.total_trx_unit, r.total_trx_dollar) for r in geography.geo_rollup_sales(
+        c.sales, c.addresses, c.zip_terr, c.geo_resolved).collect()}
+    assert levels["DIST", "D1"] == ("Harbor", 117, 510.0) and levels["DIST", "D9"] == (None, 5, 25.0)
+    assert levels["REGN", "R1"] == ("East", 117, 510.0) and levels["REGN", "R9"] == (None, 70, 210.0)
+    assert levels["NATION", "US"] == ("Country", 117, 510.0)
+    assert [tuple(r) for r in geography.zip_multi_territory(c.zip_terr).collect()] == [("01102", 2, ["T2", "T3"])]
+
+
+def test_territories_are_reached_by_filled_months_only(spark, c):
+    sales = spark.createDataFrame([("P1", 5), ("P2", None)], "prescriber_id string, t_rx_unit int")
+    assert rows(geography.territories_without_sales(sales, c.addresses, c.zip_terr, c.geo_resolved), "territory_code") == [
+        ("T2",), ("T3",), ("T4",), ("T5",)]
+
+
+def test_orphans_and_repeated_keys(spark, c):
+    assert [tuple(r) for r in quality.sales_orphan_products(c.sales, c.products).collect()] == [("999", 1, 1, 2, 0.0)]
+    assert rows(quality.sales_orphan_prescribers(c.sales, c.prescribers, c.addresses), "prescriber_id", "missing_profile",
+                "missing_address", "total_trx_dollar") == [("P4", True, False, 150.0), ("P5", False, True, 4.0)]
+    assert rows(quality.duplicate_key_audit(golden_raw(spark)), "table_name", "key_value", "candidate_rows", "distinct_versions") == [
+        ("sl_market_definition", "M1", 2, 1), ("sl_prescriber", "P1", 2, 1), ("sl_product_master", "101", 2, 1)]
+
+
+def test_specialty_report_starts_with_the_most_units(c):
+    report = reports.report_specialty_sales(reports.g_product_sales_by_specialty(c.sales, c.prescribers, c.products))
+    assert [r.total_trx_unit for r in report.collect()] == [70, 30, 8]
+
+
+def test_lookup_on_two_keys(spark):
+    left = spark.createDataFrame([("a", 1), ("a", 2), ("b", None)], "code string, year int")
+    right = spark.createDataFrame([("a", 1, "x"), ("b", None, "y"), ("a", 3, "z")], "code string, year int, name string")
+    assert rows(lookup_using(left, right, ["code", "year"]), "code", "year", "name") == [
+        ("a", 1, "x"), ("a", 2, None), ("b", None, None)]

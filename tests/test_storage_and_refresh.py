@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxmart import jobs
-from rxmart.plans import refresh, reports
+from rxmart.plans import analytics, history, refresh, reports
 from rxmart.plans.layers import Conformed
 from rxmart.sources.extracts import load_extract
 from rxmart.sources.files import TEXT_FILES, load_text_extracts
 from rxmart.sources.tables import TableStore
 from rxmart.streaming.sales import market_share_stream, sales_ingest_stream
-from tests.fixtures import golden_raw
+from tests.fixtures import SALES, golden_raw, schema, wide_row
 
 
 def _rows(df):
@@ -138,6 +138,35 @@ def test_batch_equals_full_refresh_after_a_stop_at_any_write(spark):
         assert _rows(gold["g_market_share"]) == _rows(full.read("g_market_share"))
 
 
+def test_correction_equals_refresh_on_corrected_sales(spark):
+    raw, store, full = golden_raw(spark), _store(spark), _store(spark)
+    refresh.refresh_all(store, {**raw, "rx_sales": raw["rx_sales"].where("prod_id <> '102'")})
+    before = refresh.append_sales_batch(store, raw["rx_sales"].where("prod_id = '102'"), "late")["g_market_share"]
+    new = [("p1 ", "101", {1: (1, 10, 5.0)}), ("P2", " 102", {2: (3, 3, 9.0)}), ("P2", "102", {5: (1, 1, 1.0)})]
+    kept = [s for s in SALES if s[:2] not in (("P1", "101"), ("p2", "102"))]
+    expected = [spark.createDataFrame([wide_row(*s) for s in rows], schema("rx_sales")) for rows in (new, kept + new)]
+    refresh.refresh_all(full, {**raw, "rx_sales": expected[1]})
+    for _ in range(2):
+        after = refresh.correct_sales(store, expected[0], "correction")["g_market_share"]
+        for name in ("bs_sales", "sl_sales", *refresh.GOLD_COMMENTS):
+            assert _rows(store.read(name)) == _rows(full.read(name)), name
+    changes = {r.product_id: tuple(r)[1:] for r in analytics.market_share_changes(before, after).collect()}
+    assert changes["101"] == (45, 16, 300.0, 155.0, 39.13, 80.0) and changes["201"] == (5, 5, 25.0, 25.0, 100.0, 100.0)
+
+
+def test_profile_history_over_loads(spark):
+    store = _store(spark)
+    columns = "prescriber_id string, specialty string"
+    loads = [[("P1", "CARD"), ("P2", None), ("P3", "NEUR")], [("P1", "FM"), ("P2", None)], [("P1", "CARD"), ("P2", None), ("P3", "NEUR")]]
+    expected = [("P1", "CARD", 1, 1), ("P1", "CARD", 3, None), ("P1", "FM", 2, 2), ("P2", None, 1, None),
+                ("P3", "NEUR", 1, 1), ("P3", "NEUR", 3, None)]
+    wrong = spark.createDataFrame([("P9", "FM")], columns)
+    for number, load in enumerate(loads, 1):
+        for profiles in (wrong, spark.createDataFrame(load, columns), spark.createDataFrame(load, columns)):
+            history.load_profiles(store, profiles, number)
+    assert _rows(store.read("prescriber_history")) == expected
+
+
 def test_refresh_from_delimited_text(spark):
     raw, folder = golden_raw(spark), tempfile.mkdtemp(prefix="rxmart-feed-")
     for extract, file in TEXT_FILES.items():
