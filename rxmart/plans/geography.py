@@ -119,8 +119,8 @@ def unmapped_address_zips(sales: DataFrame, addresses: DataFrame, zip_terr: Data
 def territories_without_sales(sales: DataFrame, addresses: DataFrame, zip_terr: DataFrame,
                               geo_resolved: DataFrame) -> DataFrame:
     """Distinct territories of the resolved geography that no routed sales reach,
-    with their district."""
-    reached = (sales.select("prescriber_id").distinct()
+    with their district. Months without TRX units are no sales."""
+    reached = (sales.where("t_rx_unit is not null").select("prescriber_id").distinct()
                .join(prescriber_territories(addresses, zip_terr), "prescriber_id")
                .select("territory_code").distinct())
     return (geo_resolved.select("territory_code", "territory_name", "district_code").distinct()
