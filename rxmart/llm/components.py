@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.llm.tables import stored
+from rxmart.llm.tables import join_summary, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = join_summary(both.where("b > a"), lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a")
         edges = stored(small.select(F.col("b").alias("a"), F.col("low").alias("b")).union(lowest.select("a", "low"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rxmart.llm.components import connected_components
 from rxmart.llm.minhash import bands_for, multipliers
-from rxmart.llm.tables import plain_texts, stored
+from rxmart.llm.tables import join_summary, plain_texts, stored
 from rxmart.llm.words import mix, shingle_hashes, text_slices, word_hashes
 
 BLOCK = 512
@@ -130,13 +130,14 @@ def ngram_jaccard_join(docs: DataFrame, n: int = 5, similarity: float = 0.8, rec
     nodes = stored(nodes, "ngram-nodes")
 
     keys = known.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("node"), F.posexplode("bands").alias("band", "key"))
-    buckets = keys.groupBy("band", "key").agg(F.min("node").alias("b"), F.count("*").alias("size")).where("size > 1")
-    ties = keys.join(buckets, ["band", "key"]).select(F.col("node").alias("a"), "b")
+        F.col("doc_id").alias("node"), F.posexplode("bands").alias("band", "key")).select(
+        "node", F.xxhash64("band", "key").alias("bucket"))
+    buckets = keys.groupBy("bucket").agg(F.min("node").alias("b"), F.count("*").alias("size")).where("size > 1")
+    ties = join_summary(keys, buckets, "bucket").select(F.col("node").alias("a"), "b")
     groups = connected_components(ties)
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = groups.join(sizes, "component").join(nodes, "node").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    members = join_summary(groups, sizes, "component").join(nodes, "node").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     work = members.select(
         "node", "copies", "component", "block", "blocks",
         F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other")).select(
