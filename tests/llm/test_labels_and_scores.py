@@ -94,18 +94,32 @@ def test_toxicity_learns_insults_but_not_groups(spark, documents, words):
 
 
 def test_scores_equal_counts_without_the_document(documents):
-    texts = ["a b a b c", "a b", "B, c a", None, "", "d", "a b"]
+    texts = ["a b a b c", "a b", "B, c a", None, "", "d", "a b", "b a b c a b"]
     split = [(t or "").lower().replace(",", "").split() for t in texts]
-    pairs = [Counter(zip(["<s>", *w], w)) for w in split]
-    total, words = sum(pairs, Counter()), Counter(x for w in split for x in w)
-    starts, size = sum(map(bool, split)), sum(map(len, split))
+
+    def runs(words):
+        marked = ["<s>", *words] if words else []
+        return Counter(tuple(marked[i:i + n]) for n in (1, 2, 3) for i in range(len(marked) - n + 1)) + Counter({(): len(words)})
+
+    counts = [runs(w) for w in split]
+    total = sum(counts, Counter())
     for row in score_fluency(documents(texts)).collect():
-        logs = 0
-        for (before, word), n in pairs[row.doc_id].items():
-            others, after = total[before, word] - n, (starts if before == "<s>" else words[before]) - n
-            logs += n * math.log(others / max(after, 1) if others else BACKOFF * words[word] / size)
-        count = len(split[row.doc_id])
-        assert row.n_words == count
-        assert row.score == (pytest.approx(logs / count) if count else None)
+        words, others, logs = split[row.doc_id], total - counts[row.doc_id], 0
+        for i, word in enumerate(words):
+            before = tuple(["<s>", *words][max(i - 1, 0):i + 1])
+            weight = 1
+            while before and not others[*before, word]:
+                before, weight = before[1:], weight * BACKOFF
+            seen = others[*before, word]
+            logs += math.log(weight * seen / others[before] if seen else BACKOFF ** 3 / total[()])
+        assert row.n_words == len(words)
+        assert row.score == (pytest.approx(logs / len(words)) if words else None)
     assert score_fluency(documents([])).isEmpty()
     assert score_fluency(documents([None, ""])).where(F.col("score").isNull()).count() == 2
+
+
+def test_unknown_words_score_lowest_in_a_large_corpus(documents, words):
+    # Made-up words that stand in one text only, between texts that repeat each other's.
+    texts = [" ".join(f"x{s}y{i}" for i in range(200)) for s in range(300)] + [words(200, s % 300) for s in range(600)]
+    scores = {r.doc_id: r.score for r in score_fluency(documents(texts)).collect()}
+    assert max(scores[i] for i in range(300)) < min(scores[i] for i in range(300, 900)) - 5
