@@ -17,20 +17,52 @@ from rxmart.llm.tables import plain_texts, stored
 
 # Titles that tell the gender of the person named after them.
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "господин")
-FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа")
+FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Doctora", "Dra", "госпожа")
+NEUTRAL_TITLES = ("Mx", "Dr", "Prof", "Doctor", "Professor", "Doktor", "Docteur", "Professeur", "Profesor", "доктор", "профессор")
+# Words that a name, given name first, follows.
+CUES = ("[Mm]y name is", "[Mm]ein Name ist", "[Ii]ch heiße", "[Jj]e m['’]appelle", "[Mm]on nom est", "[Mm]e llamo",
+        "[Mm]i nombre es", "[Мм]еня зовут", "Dear", "Lieber?", "Ch(?:er|ère)", "Querid[oa]", "Дорог(?:ой|ая)",
+        "[Rr]egards,", "[Ss]incerely,", "Grüßen,?", "[Cc]ordialement,", "[Ss]aludos,")
+NOT_NAMES = ("Sir", "Sirs", "Madam", "All", "Team", "Customer", "Customers", "Colleague", "Colleagues", "Friend", "Friends",
+             "Editor", "Reader", "Readers", "The", "Your", "Kollegen", "Kolleginnen", "Kunden", "Freunde", "Leser", "Gäste",
+             "Client", "Clients", "Amis", "Cliente", "Clientes", "Amigos")
+# Given names that tell a person, and the gender, when a capitalised word follows.
+GIVEN_NAMES = {
+    "male": "Alexander Andreas Andrew Antoine Antonio Carlos Charles Christopher David Diego Dmitri Edward François Fernando "
+            "Friedrich George Hans Heinrich Henry Jacques James Javier Jean John Johann José Joseph Juan Jürgen Klaus Louis Luis "
+            "Manuel Matthew Michael Michel Miguel Pablo Paul Pedro Peter Philippe Pierre Richard Robert Stefan Thomas William "
+            "Wolfgang Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей",
+    "female": "Alice Ana Anna Anne Barbara Brigitte Carmen Caroline Catherine Charlotte Christine Claudia Elena Elisabeth "
+              "Elizabeth Emily Emma Françoise Hannah Helen Ingrid Isabel Jennifer Jessica Julia Karen Katharina Laura Lucía "
+              "Margaret Maria María Marie Mary Monika Nathalie Patricia Petra Pilar Rachel Sabine Sarah Sophie Susan Teresa "
+              "Ursula Анна Екатерина Елена Мария Наталья Ольга Татьяна",
+}
 # Surrogate names by role and script.
 NAMES = {
     ("male", "latin"): "Adrian Bruno Conrad Daniel Emil Felix Gabriel Hugo Ivan Jonas Leon Martin Oscar Simon Victor",
     ("female", "latin"): "Alice Bianca Clara Diana Elena Flora Greta Helena Irene Julia Laura Marta Nora Sofia Vera",
     ("family", "latin"): "Adler Becker Castell Dorn Ekman Ferrer Garnier Holm Ibarra Jansen Keller Lindt Moreau Norden Ortiz "
                          "Palmer Quist Rivas Sander Tessier Ullman Vidal Werner Ziegler",
+    ("given", "latin"): "Alexis Andrea Ariel Camille Dominique Eli Jona Kim Luca Mika Noa Robin Sascha Toni",
     ("male", "cyrillic"): "Андрей Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим Никита Олег Павел Роман",
     ("female", "cyrillic"): "Алина Вера Галина Дарья Елена Зоя Ирина Клара Лидия Мария Нина Ольга Полина Раиса",
+    ("given", "cyrillic"): "Валя Женя Паша Саша Слава Шура",
     ("family", "cyrillic"): "Белик Волков Громыко Дорош Жук Зорич Коваль Левченко Мороз Новик Орлик Панченко Савич Ткач",
 }
 _CAPITAL = "A-ZÀ-ÖØ-ÞЀ-Я"
-_NAME = rf"[{_CAPITAL}][^\W\d_]+(?:[-'’][^\W\d_]+)*"
-_TITLED = rf"\b(?P<title>{'|'.join(sorted(MALE_TITLES + FEMALE_TITLES, key=len, reverse=True))})\b\.? (?P<name>{_NAME}(?: {_NAME})?)"
+_WORD = rf"(?:[{_CAPITAL}]['’])?[{_CAPITAL}][^\W\d_]+(?:['’](?!s\b)[^\W\d_]+)*"
+_INITIALS = rf"(?:[{_CAPITAL}]\. ?)*"
+_PARTICLES = r"(?:(?:von|van|der|den|zu|de|la|las|los|del|di|da|du|le) )*"
+_NAME = rf"{_WORD}(?:-{_WORD})*"
+_TITLES = rf"(?:{'|'.join(sorted(MALE_TITLES + FEMALE_TITLES + NEUTRAL_TITLES, key=len, reverse=True))})\b\.?"
+_FULL = rf"(?!{_TITLES}|(?:{'|'.join(NOT_NAMES)})\b){_INITIALS}{_PARTICLES}{_NAME}(?: {_INITIALS}{_PARTICLES}{_NAME}){{0,2}}"
+_GENDERS = {name: gender for gender, names in GIVEN_NAMES.items() for name in names.split()}
+_GIVEN = rf"(?:{'|'.join(_GENDERS)})"
+_PERSONS = (
+    rf"\b(?P<title>{_TITLES}(?: {_TITLES})*) (?P<name>{_FULL})",
+    rf"\b(?:{'|'.join(CUES)})\s+(?P<introduced>{_FULL})",
+    rf"\b(?=[{_CAPITAL}])(?P<person>{_GIVEN}(?:[ -]{_GIVEN})* {_INITIALS}{_PARTICLES}{_NAME})",
+)
 _FOUND = re.compile("|".join((
     r"(?P<email>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})",
     r"\b(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)\b[\"']?[ \t]*[=:][ \t]*[\"']?(?P<secret>[A-Za-z0-9/+_.-]{8,})",
@@ -40,10 +72,10 @@ _FOUND = re.compile("|".join((
     r"(?<![\w-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])",
     r"(?<![\w+-])(?P<card>[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{3,4}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5})(?![\w-])",
     r"(?<![\w+])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}|\+\d{9,14})(?![\w-])",
-    _TITLED,
+    *_PERSONS,
 )))
 # Every text with a find has one of these.
-_TRIGGER = r"@|\d{3}|\d\.\d|[=:]|AKIA|ASIA|" + "|".join(MALE_TITLES + FEMALE_TITLES)
+_TRIGGER = r"@|\d{3}|\d\.\d|[=:]|AKIA|ASIA|" + "|".join((*MALE_TITLES, *FEMALE_TITLES, *NEUTRAL_TITLES, *CUES, *_GENDERS))
 ENTITIES = "array<struct<kind:string,value:string>>"
 
 
@@ -57,24 +89,41 @@ def _iban_remainder(value: str) -> int:
     return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
 
 
-def _name_parts(title: str, name: str) -> list[tuple[str, str]]:
-    """Kind and value of each word of a titled name; the last word is the family name."""
-    *given, family = name.split(" ")
-    gender = "male" if title in MALE_TITLES else "female"
-    return [(gender, g) for g in given] + [("family", family)]
+def _name_parts(title: str | None, name: str) -> Iterator[tuple[str, str]]:
+    """Each word of a name with its kind; what follows the last space, or a single word after a title, is the family name."""
+    titles = set(re.findall(r"\w+", title or ""))
+    gender = "male" if titles & set(MALE_TITLES) else "female" if titles & set(FEMALE_TITLES) else "given"
+    family = name.rfind(" ") + 1 if title or " " in name else len(name)
+    for word in re.finditer(_WORD, name):
+        yield word[0], "family" if word.start() >= family else _GENDERS.get(word[0], gender)
 
 
 def find_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """Start, end, kind and value of all personal data in a text."""
+    """Start, end, kind and value of all personal data in a text.
+
+    Once a text names a person, every mention of a part of that name in it counts, with the same kind.
+    """
+    found, kinds, spellings = [], {}, {}
     for match in _FOUND.finditer(text):
         kind = match.lastgroup
-        if kind == "name":
-            at = match.start("name")
-            for role, word in _name_parts(match["title"], match["name"]):
-                yield at, at + len(word), role, word
-                at += len(word) + 1
+        if kind in ("name", "introduced", "person"):
+            for word, role in _name_parts(match["title"], match[kind]):
+                spellings |= dict.fromkeys((word, word.upper(), word.capitalize()), word.lower())
+                if kinds.get(word.lower(), "given") == "given":
+                    kinds[word.lower()] = role
         elif kind != "iban" or _iban_remainder(match["iban"]) == 1:
-            yield *match.span(kind), kind, match[kind]
+            found.append((*match.span(kind), kind, match[kind]))
+    if not kinds:
+        yield from found
+        return
+    mention = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(spellings, key=len, reverse=True)))})(?!\w)")
+    at = 0
+    for entity in (*found, None):
+        for match in mention.finditer(text, at, entity[0] if entity else len(text)):
+            yield *match.span(), kinds[spellings[match[0]]], match[0]
+        if entity:
+            yield entity
+            at = entity[1]
 
 
 def identity(kind: str, value: str) -> str:
@@ -94,7 +143,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     """
     seed = hmac.new(key, f"{kind}\0{identity(kind, value)}\0{attempt}".encode(), hashlib.sha256).digest()
     stream = np.random.Generator(np.random.PCG64(int.from_bytes(seed))).integers(0, 1 << 30, len(value) + 8).tolist()
-    if kind in ("male", "female", "family"):
+    if kind in ("male", "female", "given", "family"):
         names = NAMES[kind, "cyrillic" if re.match("[Ѐ-ӿ]", value) else "latin"].split()
         parts = [names[s % len(names)] for s in stream[:1 + (attempt + 1) // 2]]
         return "-".join(parts).upper() if value.isupper() and len(value) > 1 else "-".join(parts)
@@ -173,7 +222,11 @@ def _settle(entities: DataFrame, key: bytes) -> DataFrame:
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Replace e-mail addresses, phone, card, account and social-security numbers, IP addresses, secrets and names
-    after titles by keyed surrogates.
+    of persons by keyed surrogates.
+
+    Persons are found by a title, a greeting or another phrase before the name, or a
+    common given name with a capitalised word after it; then every mention of
+    a part of the name in that text is replaced.
 
     Returns ``document`` (a struct of all columns, with the new ``text``) and
     ``replaced`` (the number of replacements). The rest of a text stays as it is.

@@ -38,3 +38,21 @@ def test_entities_stay_distinct_and_consistent(spark, documents):
     assert not any(value in rows[124].text for _, _, _, value in find_entities(TEXT) if len(value) > 3)
     assert rows[0].document == "x"
     assert replace_personal_data(documents([]), "key").isEmpty()
+
+
+def test_names_whose_upper_case_has_more_letters():
+    assert [v for *_, v in find_entities("Herr Voß kam. VOSS ging.")] == ["Voß", "VOSS"]
+
+
+def test_every_mention_of_a_person_is_replaced(documents):
+    texts = ["Berg's office: Mrs. Anna Berg called. Berg said that Anna and BERG agree.",
+             "Prof. Dr. Berg met Dr. Zorla O'Brien-Keller. Keller and O'Brien left with Zorla.",
+             "Dear Zorla, my name is Peter von Holmen. Holmen, yes.\nKind regards,\nPeter",
+             "Yesterday Maria Lopez Street was closed, said Lopez.", "Dear Sir, the Doctor is in. Dear Customers, hello."]
+    rows = replace_personal_data(documents(texts), "key").select("document.*", "replaced").orderBy("doc_id").collect()
+    assert [r.replaced for r in rows] == [6, 7, 5, 3, 0] and rows[4].text == texts[4]
+    assert not any(re.search("anna|berg|zorla|brien|keller|peter|holmen|maria|lopez", r.text, re.I) for r in rows)
+    family, given, again, said, first, upper = re.fullmatch(
+        r"(.+)'s office: Mrs\. (.+) (.+) called\. (.+) said that (.+) and (.+) agree\.", rows[0].text).groups()
+    assert family == again == said == upper.title() and given == first and upper.isupper()
+    assert rows[1].text.startswith(f"Prof. Dr. {family} met Dr. ")
