@@ -63,19 +63,24 @@ _PERSONS = (
     rf"\b(?:{'|'.join(CUES)})\s+(?P<introduced>{_FULL})",
     rf"\b(?=[{_CAPITAL}])(?P<person>{_GIVEN}(?:[ -]{_GIVEN})* {_INITIALS}{_PARTICLES}{_NAME})",
 )
+# Further digits of a phone number; an IP address after a space is not part of it.
+_GROUPS = r"(?:(?: ?\(\d{1,5}\) ?|[./-]| (?!(?:\d{1,3}\.){3}\d))\d{1,8})*(?!\w)"
+_DATE = re.compile(r"\d\d([./-])\d\d\1(?:\d\d){1,2}(?![./-]?\d)")
 _FOUND = re.compile("|".join((
-    r"(?P<email>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})",
+    r"(?<![A-Za-z0-9._%+-])(?P<email>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})",
     r"\b(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)\b[\"']?[ \t]*[=:][ \t]*[\"']?(?P<secret>[A-Za-z0-9/+_.-]{8,})",
     r"(?<![A-Za-z0-9])(?P<accesskey>(?:AKIA|ASIA)[A-Z0-9]{16})(?![A-Za-z0-9])",
     r"(?<![A-Za-z0-9])(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?)(?![A-Za-z0-9])",
-    r"(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.?\w)",
+    r"(?=[\d+(])(?:(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.?\w)",
     r"(?<![\w-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])",
     r"(?<![\w+-])(?P<card>[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{3,4}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5})(?![\w-])",
-    r"(?<![\w+])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}|\+\d{9,14})(?![\w-])",
+    rf"(?<![\w+])(?<!\d[.,/-])(?P<dialled>(?:\+|00)[1-9]\d*{_GROUPS}|(?:\(0\d{{1,5}}\) ?\d{{1,8}}|0\d+){_GROUPS})",
+    r"(?<![\w+])(?<!\d[.,/-])(?P<local>[6-9]\d\d(?:[ -]\d\d){3}|[89]\d[ -]\d{3}(?:[ -]\d\d){2}|8[ -]?\(?\d{3}\)?[ -]?\d{3}(?:[ -]\d\d){2})(?![\w-])",
+    r"(?<![\w+])(?<!\d[.,/-])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}|\+\d{9,14})(?![\w-]))",
     *_PERSONS,
 )))
 # Every text with a find has one of these.
-_TRIGGER = r"@|\d{3}|\d\.\d|[=:]|AKIA|ASIA|" + "|".join((*MALE_TITLES, *FEMALE_TITLES, *NEUTRAL_TITLES, *CUES, *_GENDERS))
+_TRIGGER = r"@|\d{3}|\d\d[ /-]\d\d|\d\.\d|[=:]|AKIA|ASIA|" + "|".join((*MALE_TITLES, *FEMALE_TITLES, *NEUTRAL_TITLES, *CUES, *_GENDERS))
 ENTITIES = "array<struct<kind:string,value:string>>"
 
 
@@ -98,14 +103,46 @@ def _name_parts(title: str | None, name: str) -> Iterator[tuple[str, str]]:
         yield word[0], "family" if word.start() >= family else _GENDERS.get(word[0], gender)
 
 
+def phone_length(value: str) -> int:
+    """How much of a run of digit groups after a country code or leading 0 is a phone number; 0 if none of it is.
+
+    Numbers have 8 to 15 digits with their country code, and 9 to 12 with a leading 0.
+    Where a country's numbers have one length, groups after it are other numbers.
+    """
+    digits, groups = re.sub(r"\D", "", value), list(re.finditer(r"\d+", value))
+    if value.startswith(("+", "00")):
+        prefix = 0 if value[0] == "+" else 2
+        code = re.match("1|7|3[34]|49|", digits[prefix:]).group()
+        least, most = 8 + prefix, {"1": 11, "7": 11, "33": 11, "34": 11, "49": 13}.get(code, 15) + prefix + ("(0" in value)
+    elif _DATE.match(value):
+        return 0
+    else:
+        least, most = 9, 10 if re.match(r"0\d(?:[ ./-]\d\d){4}(?!\d)", value) else 12
+    total = end = 0
+    for group in groups:
+        total += len(group[0])
+        if total > most:
+            break
+        end = group.end() if total >= least else 0
+    return end
+
+
 def find_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
     """Start, end, kind and value of all personal data in a text.
 
     Once a text names a person, every mention of a part of that name in it counts, with the same kind.
     """
     found, kinds, spellings = [], {}, {}
-    for match in _FOUND.finditer(text):
-        kind = match.lastgroup
+    at = 0
+    while match := _FOUND.search(text, at):
+        kind, at = match.lastgroup, match.end()
+        if kind in ("dialled", "local"):
+            start = match.start()
+            length = phone_length(match[0]) if kind == "dialled" else len(match[0])
+            at = start + (length or re.match(r"\D*\d+", match[0]).end())
+            if length:
+                found.append((start, at, "phone", text[start:at]))
+            continue
         if kind in ("name", "introduced", "person"):
             for word, role in _name_parts(match["title"], match[kind]):
                 spellings |= dict.fromkeys((word, word.upper(), word.capitalize()), word.lower())
@@ -129,7 +166,7 @@ def find_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
 def identity(kind: str, value: str) -> str:
     """What makes two mentions the same entity: neither case (but in secrets) nor how numbers are grouped."""
     if kind in ("card", "phone", "iban"):
-        return re.sub(r"[ .()-]", "", value)
+        return re.sub(r"[ ./()-]", "", value)
     return value if kind in ("secret", "accesskey") else value.lower()
 
 
@@ -150,8 +187,8 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     if kind == "ip":
         return ".".join(str(1 + s % 254) for s in stream[:4])
     fixed = {"card": 1, "iban": 4, "accesskey": 4}.get(kind, 0)
-    if kind == "phone" and value.startswith("+"):
-        fixed = len(re.match(r"\+(?:1|7|[2-689]\d)", value + "00").group())
+    if kind == "phone":
+        fixed = len(re.match(r"(?:\+|00)(?:1|7|[2-689]\d)|\(?0|", value + "00").group())
     end = value.rfind(".") if kind == "email" else len(value)
     letters = 6 if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value) else 26
     out, used = list(value), 0

@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from rxmart.llm.personal_data import _iban_remainder, _luhn, find_entities, replace_personal_data, surrogate
 
 TEXT = ("Mail ann.lee@mail.example.org or call +1 (555) 555-0123. Card 4111 1111 1111 1111, from 10.1.2.3, "
@@ -56,3 +58,21 @@ def test_every_mention_of_a_person_is_replaced(documents):
         r"(.+)'s office: Mrs\. (.+) (.+) called\. (.+) said that (.+) and (.+) agree\.", rows[0].text).groups()
     assert family == again == said == upper.title() and given == first and upper.isupper()
     assert rows[1].text.startswith(f"Prof. Dr. {family} met Dr. ")
+
+
+@pytest.mark.parametrize("number", [
+    "+33 1 23 45 67 89", "01 23 45 67 89", "01.23.45.67.89", "0612345678", "+33 (0)1 23 45 67 89", "0033 1 23 45 67 89",
+    "+49 30 1234567", "030 1234567", "(030) 1234567", "0171/1234567", "+49 (0)171 123 45 67", "+4930123456",
+    "+34 612 34 56 78", "612 34 56 78", "91 123 45 67", "+34 912 345 678", "+7 495 123-45-67", "8 (495) 123-45-67",
+    "+1 (555) 555-0123", "555-555-0123", "+44 20 7946 0018", "020 7946 0018"])
+def test_phone_numbers_of_many_countries(number):
+    assert [e[2:] for e in find_entities(f"Tel. {number}, or 12 others.")] == [("phone", number)]
+    assert [e[2] for e in find_entities(f"{number} 190.137.223.204")] == ["phone", "ip"]
+    new = surrogate(b"k", "phone", number, 0)
+    assert new != number and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", number)
+
+
+def test_dates_and_amounts_are_no_phone_numbers():
+    text = "On 01.02.2024 10:30, 05/06/2024, 03-04-24 12 or 2024-05-06: 0.123456789, 1,05 300 400, 08.30-17.00, 00 12."
+    assert not list(find_entities(text))
+    assert [e[3] for e in find_entities("01.02.2024 0171 1234567")] == ["0171 1234567"]
