@@ -6,12 +6,14 @@ and, within a word, between letters and other characters. So a text is cut there
 its parts are told apart by 64-bit hashes, and the tokenizers library only sees
 parts that the worker has not met yet. Words where a cut inside is in doubt (with
 an apostrophe, letters of other scripts, or several white-space characters in a
-row) stay whole.
+row) stay whole. The tokenizer's added tokens, such as ``<|endoftext|>``, are parts
+of their own wherever they stand, and the text on either side begins or ends there.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -56,7 +58,7 @@ def part_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
 
 
 class PartTokenizer:
-    """Encodes batches of texts with one tokenizer file, without special tokens.
+    """Encodes batches of texts with one tokenizer file, without adding special tokens.
 
     The ids of at most about ``KNOWN_PARTS`` parts are kept; then it starts afresh.
     """
@@ -66,7 +68,8 @@ class PartTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.any_added = re.compile(b"|".join(map(re.escape, sorted(self.added, key=len, reverse=True))))
         self._forget()
 
     def _forget(self) -> None:
@@ -79,12 +82,30 @@ class PartTokenizer:
         self.ids = np.append(self.ids, np.fromiter((i for code in codes for i in code), np.uint32, sizes.sum()))
         self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(sizes))
 
+    def _added_spans(self, raw: bytes, offsets: np.ndarray) -> np.ndarray:
+        """Start and end of every added token in the joined texts."""
+        spans, at = [], 0
+        if any(token in raw for token in self.added):
+            while match := self.any_added.search(raw, at):
+                start, end = match.span()
+                whole = np.searchsorted(offsets, start, "right") == np.searchsorted(offsets, end, "left")
+                at = end if whole else start + 1
+                if whole:
+                    spans.append((start, end))
+        return np.array(spans, np.int64).reshape(-1, 2)
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts joined, each followed by ``end_id``, and the bounds of each text."""
         data, offsets = slice_bytes(texts)
         if not len(data):
             return np.full(len(texts), end_id, np.uint32), np.arange(len(texts) + 1)
-        first = np.flatnonzero(part_starts(data, offsets[:-1][offsets[:-1] < len(data)]))
+        raw = data.tobytes()
+        added = self._added_spans(raw, offsets)
+        begins = np.concatenate([offsets[:-1], added.ravel()])
+        starts = part_starts(data, begins[begins < len(data)])
+        for start, end in added.tolist():
+            starts[start + 1:end] = False
+        first = np.flatnonzero(starts)
         last = np.append(first[1:], len(data)) - 1
         coded = pa.array(range_hashes(data, first, last)).dictionary_encode()
         distinct, codes = coded.dictionary, coded.indices.to_numpy()
@@ -96,7 +117,7 @@ class PartTokenizer:
             place[new] = len(self.hashes) + np.arange(len(new))
             example = np.empty(len(distinct), np.int64)
             example[codes] = np.arange(len(codes))
-            raw, example = data.tobytes(), example[new]
+            example = example[new]
             self._learn(distinct.to_numpy()[new], [raw[a:b + 1].decode() for a, b in
                                                    zip(first[example].tolist(), last[example].tolist())])
         place = place[codes]

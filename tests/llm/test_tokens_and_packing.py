@@ -12,13 +12,13 @@ from rxmart.llm.token_codes import Segment, encode_segment, read_token_codes, wr
 from rxmart.llm.tokens import PartTokenizer
 
 PIECES = ["a", "B", "é", " ", " ", "\n", "\t", "'", "'t", "'ll", "3", "½", "!", "##", "×", "ß", "Ж", "中", "́", "İ", "😀",
-          "\x1c", "Σ", "\r\n", "the", " ", "<|endoftext|>"]
-TEXTS = ["", None, "x", "a  b", " a\n\n b", "The end.", "The end.", "don't stop " * 900, "Überraschung, 3 mal! " * 40]
+          "\x1c", "Σ", "\r\n", "the", " ", "<|endoftext|>", "<|startoftext|>", "<|endof", "text|>"]
+TEXTS = ["", None, "x", "a  b", " a\n\n b", "The end.", "The end.", "don't stop " * 900, "Überraschung, 3 mal! " * 40,
+         "One.<|endoftext|> Two <|endoftext|>", "<|endoftext|><|endoftext|>"]
 
 
 def _expected(path, texts, end):
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     return [[*code.ids, end] for code in library.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
