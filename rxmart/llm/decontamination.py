@@ -2,72 +2,51 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxmart.llm.minhash import multipliers
 from rxmart.llm.tables import plain_texts
-from rxmart.llm.words import mix, shingle_hashes, text_slices, word_hashes
+from rxmart.llm.words import shingle_hashes, text_slices, word_hashes
 
 FILTER_BITS = 26
 
 
-def _keys(lowest: np.ndarray, which: int, size_class: int) -> np.ndarray:
-    return mix(lowest ^ np.uint64((which << 8) + size_class + 1))
-
-
-def item_signatures(items: DataFrame, n: int, hashes: int) -> DataFrame:
-    """``item_id``, ``size_class`` (power of two of its shingles), ``shingles`` and MinHash ``keys`` of every item."""
-    factors = multipliers(hashes)
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def item_shingles(items: DataFrame, n: int) -> DataFrame:
+    """``item_id`` and the distinct ``shingles`` of every item that has words."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams, bounds = shingle_hashes(*word_hashes(plain_texts(batch.column(1))), n)
-            sets = [np.unique(grams[a:b]) for a, b in zip(bounds, bounds[1:])]
-            classes = [max(len(s).bit_length() - 1, 0) for s in sets]
-            keys = [np.concatenate([_keys((s * f).min(keepdims=True), j, c) for j, f in enumerate(factors)]).view(np.int64)
-                    if len(s) else [] for s, c in zip(sets, classes)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(classes, pa.int32()), pa.array([s.view(np.int64) for s in sets],
-                 pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))],
-                ["item_id", "size_class", "shingles", "keys"])
+            sets = [np.unique(grams[a:b]).view(np.int64) for a, b in zip(bounds, bounds[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["item_id", "shingles"])
 
     return items.selectExpr("cast(item_id as long) item_id", "text").where("item_id is not null").mapInArrow(
-        sign, "item_id long, size_class int, shingles array<long>, keys array<long>")
+        cut, "item_id long, shingles array<long>").where("size(shingles) > 0").distinct()
 
 
-def find_contained_items(docs: DataFrame, items: DataFrame, n: int = 5, containment: float = 0.8,
-                         recall: float = 0.999) -> DataFrame:
+def find_contained_items(docs: DataFrame, items: DataFrame, n: int = 5, containment: float = 0.8) -> DataFrame:
     """Find the items of which at least ``containment`` of the shingles (runs of ``n`` words) stand in a document.
 
     Returns one row per document and item found: ``doc_id``, ``item_id`` and
-    ``containment`` (the largest share found in one stretch of the document).
+    ``containment`` (the share of the item's shingles found anywhere in the document).
 
-    Items are partitioned by size into powers of two. For every size class, a
-    document is read in overlapping stretches of two to four times the items'
-    size, so a short item makes up a known share of some stretch however long
-    the document is, and the number of hashes follows from that share and
-    ``recall``. Workers keep a stretch only if a fixed-size bit filter of the
-    items' keys knows one of its keys; a join on the keys then names the items,
-    and exact shingle sets decide.
+    Workers keep the shingles of a document that a fixed-size bit filter of all
+    items' shingles knows. A document that holds enough of an item can miss only
+    some of its shingles, so it has at least one of any larger selection: a join on
+    each item's rarest shingles names all pairs in question, and exact shingle sets decide.
 
     Null and empty texts hold no item. Items of fewer than ``n`` words count as
     one shingle, which only a document of the same words has. Rows with a null
     id are ignored; repeated rows give one result. Other columns are ignored.
     """
-    hashes = math.ceil(math.log(1 - recall) / math.log1p(-containment / (4 + containment)))
-    factors = multipliers(hashes)
-    signed = item_signatures(items, n, hashes)
+    cut = item_shingles(items, n)
+    grams = cut.select("item_id", F.xxhash64("shingles").alias("text"), F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     # At most 2^FILTER_BITS / 64 words, whatever the number of items.
-    words = signed.select(F.explode("keys").alias("key")).select(
-        F.shiftrightunsigned("key", 64 - FILTER_BITS).alias("bit")).groupBy(
+    words = grams.select(F.shiftrightunsigned("shingle", 64 - FILTER_BITS).alias("bit")).groupBy(
         F.shiftright("bit", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits"))
-    classes = [row[0] for row in signed.where("size(keys) > 0").select("size_class").distinct().collect()]
     known = np.zeros((1 << FILTER_BITS) // 64, np.int64)
     for row in words.toLocalIterator():
         known[row.word] = row.bits
@@ -79,51 +58,27 @@ def find_contained_items(docs: DataFrame, items: DataFrame, n: int = 5, containm
         bits[sent.value[0]] = sent.value[1]
         bits = bits.view(np.uint8)
         for batch in batches:
-            doc_ids = batch.column(0).to_numpy()
             for first, texts in text_slices(plain_texts(batch.column(1))):
-                grams, bounds = shingle_hashes(*word_hashes(texts), n)
-                if len(grams):
-                    yield from _stretches(grams, bounds, doc_ids[first:first + len(texts)], classes, factors, bits)
-
-    stretches = docs.selectExpr("cast(doc_id as long) doc_id", "text").where("doc_id is not null").mapInArrow(
-        search, "doc_id long, stretch array<long>, keys array<long>")
-    named = signed.select("item_id", F.explode("keys").alias("key"))
-    candidates = stretches.select("doc_id", "stretch", F.explode("keys").alias("key")).join(named, "key")
-    shared = F.size(F.array_intersect("shingles", "stretch")) / F.size("shingles")
-    return (candidates.select("doc_id", "item_id", "stretch").join(signed.select("item_id", "shingles"), "item_id")
-            .select("doc_id", "item_id", shared.alias("containment")).where(F.col("containment") >= containment)
+                shingles, bounds = shingle_hashes(*word_hashes(texts), n)
+                bit = shingles >> np.uint64(64 - FILTER_BITS)
+                hit = np.flatnonzero(bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+                cuts = np.searchsorted(hit, bounds)
+                rows = np.flatnonzero(np.diff(cuts))
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(first + rows)),
+                    pa.array([np.unique(shingles[hit[cuts[r]:cuts[r + 1]]]).view(np.int64) for r in rows],
+                             pa.list_(pa.int64()))], ["doc_id", "found"])
+
+    found = docs.selectExpr("cast(doc_id as long) doc_id", "text").where("doc_id is not null").mapInArrow(
+        search, "doc_id long, found array<long>")
+    rarest = Window.partitionBy("item_id", "text").orderBy("items", "shingle")
+    missing = F.floor(F.col("size") * (1 - containment) + 1e-6)
+    telling = (grams.join(grams.groupBy("shingle").agg(F.count("*").alias("items")), "shingle")
+               .withColumn("place", F.row_number().over(rarest)).where(F.col("place") <= missing + 1)
+               .select("item_id", "shingle"))
+    candidates = found.select("doc_id", "found", F.explode("found").alias("shingle")).join(telling, "shingle").select(
+        "doc_id", "item_id", "found").distinct()
+    shared = F.size(F.array_intersect("shingles", "found")) / F.size("shingles")
+    return (candidates.join(cut, "item_id").select("doc_id", "item_id", shared.alias("containment"))
+            .where(F.col("containment") >= containment)
             .groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment")))
-
-
-def _stretches(grams, bounds, doc_ids, classes, factors, bits) -> Iterator[pa.RecordBatch]:
-    """Stretches of the documents that share a key with some item, with those keys."""
-    cuts = {}
-    for size_class in classes:
-        step = 2 << size_class
-        counts = np.diff(bounds)
-        blocks = -(-counts // step)
-        doc = np.repeat(np.arange(len(counts)), blocks)
-        inside = np.arange(len(doc)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-        cuts[size_class] = doc, bounds[doc] + inside * step, np.append(doc[1:] == doc[:-1], False), [], []
-    for j, factor in enumerate(factors):
-        ordered = grams * factor
-        for size_class, (doc, starts, joined, where, found) in cuts.items():
-            lowest = np.minimum.reduceat(ordered, starts)
-            following = np.append(lowest[1:], lowest[-1:])
-            keys = _keys(np.where(joined, np.minimum(lowest, following), lowest), j, size_class)
-            bit = keys >> np.uint64(64 - FILTER_BITS)
-            hit = np.flatnonzero(bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
-            where.append(hit)
-            found.append(keys[hit])
-    for size_class, (doc, starts, joined, where, found) in cuts.items():
-        where, found = np.concatenate(where), np.concatenate(found).view(np.int64)
-        if not len(where):
-            continue
-        order = np.argsort(where, kind="stable")
-        stretch, at = np.unique(where[order], return_index=True)
-        ends = np.minimum(starts[stretch] + (4 << size_class), bounds[doc[stretch] + 1])
-        yield pa.RecordBatch.from_arrays([
-            pa.array(doc_ids[doc[stretch]]),
-            pa.array([np.unique(grams[a:b]).view(np.int64) for a, b in zip(starts[stretch], ends)], pa.list_(pa.int64())),
-            pa.array(np.split(found[order], at[1:]), pa.list_(pa.int64())),
-        ], ["doc_id", "stretch", "keys"])

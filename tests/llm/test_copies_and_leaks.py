@@ -64,3 +64,13 @@ def test_items_are_found_in_texts_of_any_length(spark, documents, words):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == sorted(expected)
     assert find_contained_items(documents(texts), benchmark.limit(0)).isEmpty()
     assert find_contained_items(documents([]), benchmark).isEmpty()
+
+
+def test_interrupted_items_are_found_wherever_they_stand(spark, documents, words):
+    item = words(34, 70)
+    halves = " ".join(item.split()[:17]), " ".join(item.split()[17:])
+    texts = [f"{words(start, 1)} {halves[0]} {words(gap, 2)} {halves[1]} {words(300, 3)}"
+             for gap in (25, 60, 2_000) for start in range(1, 130, 16)]
+    benchmark = spark.createDataFrame([(0, item), (0, item), (1, words(34, 71))], "item_id long, text string")
+    found = {r.doc_id: (r.item_id, r.containment) for r in find_contained_items(documents(texts), benchmark).collect()}
+    assert found == {i: (0, 26 / 30) for i in range(len(texts))}
