@@ -11,6 +11,7 @@ from rxmart.llm.decontamination import find_contained_items
 from rxmart.llm.language_id import identify_languages
 from rxmart.llm.licenses import scan_licenses
 from rxmart.llm.lm_scoring import score_fluency
+from rxmart.llm.near_copies import group_near_copies
 from rxmart.llm.ngram_join import ngram_jaccard_join
 from rxmart.llm.packing import pack_documents
 from rxmart.llm.personal_data import replace_personal_data
@@ -93,3 +94,8 @@ def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with personal data replaced; the key is fixed here so that results can be repeated."""
     replaced = replace_personal_data(read_table(spark, folder, "documents"), key="repeatable")
     return replaced.select("document.doc_id", "document.text", "replaced")
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one to keep."""
+    return group_near_copies(read_table(spark, folder, "documents"))

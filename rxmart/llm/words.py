@@ -7,7 +7,8 @@ batch, so no Python object is made per word. Null texts have no words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -71,23 +72,56 @@ def range_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.nd
     return mix((sums[last] - before) * _inverse_powers[first] + (last - first).astype(np.uint64))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and per text the index of its first word (one more entry at the end)."""
-    data, offsets = slice_bytes(texts)
-    size = len(data)
-    if not size:
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    data = _FOLD[data]
-    inside = data != 0
+def _spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last byte of every run of bytes marked ``inside``, and per text the index of its first run."""
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     ends = inside.copy()
     ends[:-1] &= ~inside[1:]
-    cuts = offsets[(offsets > 0) & (offsets < size)]
+    cuts = offsets[(offsets > 0) & (offsets < len(inside))]
     starts[cuts] = inside[cuts]
     ends[cuts - 1] = inside[cuts - 1]
     first, last = np.flatnonzero(starts), np.flatnonzero(ends)
-    return range_hashes(data, first, last), np.searchsorted(first, offsets)
+    return first, last, np.searchsorted(first, offsets)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and per text the index of its first word (one more entry at the end)."""
+    data, offsets = slice_bytes(texts)
+    if not len(data):
+        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+    data = _FOLD[data]
+    first, last, bounds = _spans(data != 0, offsets)
+    return range_hashes(data, first, last), bounds
+
+
+@dataclass
+class SpacedWords:
+    """The words of a batch of texts when only white space (U+0009 to U+000D and U+0020) ends a word."""
+
+    data: np.ndarray    # the batch's UTF-8 bytes
+    first: np.ndarray   # first byte of every word
+    last: np.ndarray    # last byte of every word
+    bounds: np.ndarray  # per text the index of its first word, and one more entry at the end
+    hashes: np.ndarray
+
+
+def spaced_words(texts: pa.Array, fold_case: bool = False) -> SpacedWords:
+    """Find the words between white space; with ``fold_case``, A-Z hash like a-z."""
+    data, offsets = slice_bytes(texts)
+    if not len(data):
+        none = np.empty(0, np.int64)
+        return SpacedWords(data, none, none, np.zeros(len(texts) + 1, np.int64), np.empty(0, np.uint64))
+    first, last, bounds = _spans((data != 0x20) & ((data < 0x09) | (data > 0x0D)), offsets)
+    folded = data + (((data >= ord("A")) & (data <= ord("Z"))) * np.uint8(32)) if fold_case else data
+    return SpacedWords(data, first, last, bounds, range_hashes(folded, first, last))
+
+
+def sequence_hashes(words: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of first places and lengths that gives hashes of those stretches of ``words``."""
+    _grow_powers(len(words) + 1)
+    sums = np.append(np.uint64(0), np.cumsum(words * _powers[:len(words)], dtype=np.uint64))
+    return lambda first, length: (sums[first + length] - sums[first]) * _inverse_powers[first]
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
