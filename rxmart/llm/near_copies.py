@@ -24,7 +24,9 @@ MOST_REGISTERS = 256
 MANTISSA_BITS = 10
 EMPTY = np.iinfo(np.uint64).max
 # How many standard deviations below the threshold an estimate may lie before a pair is ruled out.
-MARGIN = 5
+MARGIN = 3
+# Nodes on each side of one comparison of a bucket's members.
+BLOCK = 1024
 
 
 def _probes(registers: int) -> np.ndarray:
@@ -68,13 +70,21 @@ def chance_agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a * b / (a + b) ** 2 / (2 * np.log(2)) / (1 << MANTISSA_BITS)
 
 
+def _unpacked(registers: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(registers.to_pylist()), np.uint16).reshape(len(registers), -1)
+
+
+def corrected(agreement: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Jaccard similarity from the share of equal registers of sets of sizes ``a`` and ``b``, less what compression adds."""
+    chance = chance_agreement(a.astype(np.float64), b.astype(np.float64))
+    return (agreement - chance) / (1 - chance)
+
+
 def estimated_similarity(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array) -> pa.Array:
-    """Jaccard similarity estimated from registers, less the agreement that compression causes."""
+    """Estimates for pairs of registers and set sizes."""
     if not len(a):
         return pa.array([], pa.float64())
-    one, other = (np.frombuffer(b"".join(c.to_pylist()), np.uint16).reshape(len(c), -1) for c in (a, b))
-    chance = chance_agreement(*(np.asarray(n, np.float64) for n in (n_a, n_b)))
-    return pa.array(((one == other).mean(axis=1) - chance) / (1 - chance))
+    return pa.array(corrected((_unpacked(a) == _unpacked(b)).mean(axis=1), n_a.to_numpy(), n_b.to_numpy()))
 
 
 def _similar(percent: int) -> Column:
@@ -140,26 +150,56 @@ def _with_both(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
-def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``members`` with the ``component`` that their node has through ``links``."""
-    return members.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+def _pairs_across(table: pa.Table, least: float) -> pa.Table:
+    """Pairs of a work unit that share a bucket but no component and are similar by estimate."""
+    bucket, node, component, size = (table.column(c).to_numpy() for c in ("bucket", "node", "component", "n_shingles"))
+    seeks, registers = table.column("seeks").to_numpy(), _unpacked(table.column("registers"))
+    order = np.argsort(bucket, kind="stable")
+    found = [np.empty((0, 2), np.int64)]
+    for rows in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+        others = rows[~seeks[rows]]
+        for i in rows[seeks[rows]]:
+            apart = others[component[others] != component[i]]
+            estimate = corrected((registers[apart] == registers[i]).mean(axis=1), size[apart], size[i])
+            near = node[apart[estimate >= least]]
+            found.append(np.stack([np.minimum(near, node[i]), np.maximum(near, node[i])], axis=1))
+    pairs = np.unique(np.concatenate(found), axis=0)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def _across_components(members: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a bucket but no component, without those that hold the bucket's pivot.
+def _across_components(members: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
+    """Pairs of nodes that share a bucket but no component and are similar by estimate.
 
     Only nodes outside a bucket's largest component look for partners, so a
-    group whose links are known already makes no pairs.
+    group whose links are known makes no pairs. Both sides of a bucket are cut into
+    blocks, and every two blocks are one piece of work; small buckets share one.
     """
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    homes = parts.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("home"), F.count("*").alias("parts"))
-    mixed = join_summary(members.where("node <> pivot"), homes.where("parts > 1").select("bucket", "home.component").withColumnRenamed(
-        "component", "home"), "bucket")
-    outside = mixed.where("component <> home").select("bucket", F.col("node").alias("a"), F.col("component").alias("component_a"))
-    others = mixed.select("bucket", F.col("node").alias("b"), "component", "home")
-    return outside.join(others, "bucket").where(
-        "component <> component_a and (component = home or a < b)").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    mixed = parts.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("home"), F.sum("size").alias("size"), F.count("*").alias("parts"))
+    mixed = mixed.where("parts > 1").select(
+        "bucket", F.col("home.component").alias("home"), F.ceil((F.col("size") - F.col("home.size")) / BLOCK).alias("seeking"),
+        F.ceil(F.col("size") / BLOCK).alias("sought"))
+    rows = join_summary(members.select("bucket", "node", "component"), mixed, "bucket").join(
+        nodes.select("node", "registers", "n_shingles"), "node")
+    own = {side: F.pmod(F.xxhash64("node"), side) for side in ("seeking", "sought")}
+    every = {side: F.explode(F.sequence(F.lit(0).cast("long"), F.col(side) - 1)) for side in own}
+    columns = ["bucket", "node", "component", "registers", "n_shingles", "seeking", "sought"]
+    seek = rows.where("component <> home").select(*columns, F.lit(True).alias("seeks"), own["seeking"].alias("i"), every["sought"].alias("j"))
+    wait = rows.select(*columns, F.lit(False).alias("seeks"), own["sought"].alias("j"), every["seeking"].alias("i"))
+    unit = F.when((F.col("seeking") == 1) & (F.col("sought") == 1), F.pmod("bucket", F.lit(BLOCK))).otherwise(F.xxhash64("bucket", "i", "j"))
+    return seek.unionByName(wait).withColumn("unit", unit).drop("seeking", "sought", "i", "j").groupBy("unit").applyInArrow(
+        lambda table: _pairs_across(table, least), "a long, b long").distinct()
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, component) brought up to date with further links of nodes."""
+    for end in ("a", "b"):
+        links = links.join(groups.withColumnRenamed("node", end), end, "left").withColumn(
+            end, F.coalesce("component", end)).drop("component")
+    wider = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("wider"))
+    known = groups.join(wider, "component", "left").select("node", F.coalesce("wider", "component").alias("component"))
+    alone = wider.join(groups.select("component"), "component", "left_anti").select(F.col("component").alias("node"), F.col("wider").alias("component"))
+    return known.union(alone)
 
 
 def group_near_copies(docs: DataFrame, n: int = 4, percent: int = 80, recall: float = 0.9995) -> DataFrame:
@@ -174,10 +214,10 @@ def group_near_copies(docs: DataFrame, n: int = 4, percent: int = 80, recall: fl
     searched as two documents. Rows with a null ``doc_id`` are returned by themselves
     with a null ``component_id`` and ``kept``. An empty table gives an empty result; other columns are ignored.
 
-    Documents with the same set are one node. Every bucket of equal bands has a
-    pivot, another one per band, and its nodes are compared with that first: by
-    estimate, then on full sets, the best pivot of each node before the others.
-    What is not linked after that is compared with the rest of its buckets. So
+    Documents with the same set are one node. The pivot of a bucket of equal bands is
+    the node that meets most others in all its buckets. By estimate, each node picks
+    its best and its smallest pivot and is compared with them on full sets. Nodes that this leaves
+    outside their buckets' groups are then compared with the rest of the bucket. So
     work grows with the links of a group, not with its pairs. ``recall`` is the chance that a
     pair at the threshold shares a band; links through other documents make up for misses.
     """
@@ -189,9 +229,10 @@ def group_near_copies(docs: DataFrame, n: int = 4, percent: int = 80, recall: fl
     width = 2 * rows
     bucket = F.expr(f"transform(sequence(0, {bands - 1}), i -> xxhash64(i, substring(registers, i * {width} + 1, {width})))")
     keys = nodes.select("node", F.explode(bucket).alias("bucket"))
-    pivot = F.min(F.struct(F.xxhash64("bucket", "node").alias("order"), "node"))
-    shared = keys.groupBy("bucket").agg(pivot.alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    members = stored(join_summary(keys, shared.select("bucket", F.col("pivot.node").alias("pivot")), "bucket"), "copy-buckets")
+    shared = keys.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(join_summary(keys, shared, "bucket"), "copy-buckets")
+    central = members.groupBy("node").agg(F.sum("size").alias("met"))
+    pivots = members.join(central, "node").groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("pivot"))
     nodes = stored(nodes.join(members.select("node").distinct(), "node", "left_semi"), "copy-nodes")
     sets = stored(_sets_of(docs, nodes, n), "copy-shingles")
 
@@ -204,16 +245,18 @@ def group_near_copies(docs: DataFrame, n: int = 4, percent: int = 80, recall: fl
     def verified(pairs: DataFrame) -> DataFrame:
         return stored(_with_both(pairs, sets, "shingles").where(_similar(percent)).select("a", "b"), "copy-links")
 
-    pivots = stored(estimated(members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()), "copy-pivots")
-    links = verified(pairs=pivots.groupBy("a").agg(F.max_by("b", "estimate").alias("b")))
-    labels = connected_components(links)
-    apart = _with_both(pivots.select("a", "b"), nodes.select("node").join(labels, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component")), "component").where("component_a <> component_b")
-    links = links.union(verified(apart.select("a", "b")))
-    links = links.union(verified(estimated(_across_components(_labelled(members, links))).select("a", "b")))
+    near = estimated(join_summary(members, pivots.select("bucket", F.col("pivot.node").alias("pivot")), "bucket").where(
+        "node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct())
+    chosen = near.groupBy("a").agg(F.array_distinct(F.array(F.max_by("b", "estimate"), F.min("b"))).alias("b"))
+    groups = stored(connected_components(verified(chosen.select("a", F.explode("b").alias("b")))), "copy-groups")
+    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    more = verified(_across_components(placed, nodes, least))
+    if not more.isEmpty():
+        # The groups become the nodes of the later links.
+        groups = _merged(groups, more)
 
     # A component takes its smallest document id from all rows of its nodes.
-    placed = known.select("node", "doc_id").join(connected_components(links), "node", "left").withColumn(
+    placed = known.select("node", "doc_id").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     lowest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = placed.select("node", "component").distinct().join(lowest, "component").select("node", "component_id")
