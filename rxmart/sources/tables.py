@@ -5,6 +5,10 @@ catalog entry is then pointed at it. So readers always see one whole version,
 a store that stops midway leaves the table as it was, and several stores of the
 same table can run at once (the last to finish counts). Earlier versions stay
 on disk until a retention job of the cluster removes them.
+
+A table can also consist of named parts, such as the batches it was loaded from.
+Its catalog entry is a view that lists the folder of every part. Any change of
+parts replaces that one entry, so several parts change at the same moment.
 """
 
 from __future__ import annotations
@@ -12,7 +16,6 @@ from __future__ import annotations
 import threading
 import uuid
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +23,10 @@ from pyspark.sql.types import StructType
 
 # Stores of one session publish one after another; writing itself runs in parallel.
 _PUBLISHING = threading.Lock()
+# The column that names a row's part, for readers of the view.
 PART = "load_part"
+# Properties of the view that hold a part's folder, and the columns.
+FOLDER, SCHEMA = "folder of ", "columns of parts"
 
 
 def _quoted(text: str) -> str:
@@ -47,46 +53,56 @@ class TableStore:
     def write(self, df: DataFrame, name: str, comment: str | None = None, part: str | None = None) -> DataFrame:
         """Replace table ``name`` by ``df`` with an optional description, and return the version just written.
 
-        With ``part``, the table is partitioned by ``load_part`` and ``df`` is its only
-        partition, beside which :meth:`write_part` can put others.
+        With ``part``, ``df`` becomes the table's only part, beside which :meth:`write_parts` can put others.
         """
         path = self._stored(df, name)
         with _PUBLISHING:
             if part is None:
                 self._publish(name, path, df.schema, comment)
             else:
-                self._publish_part(name, path, df.schema, comment, part)
+                self._publish_parts(name, {part: path}, df.schema, comment)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def write_part(self, df: DataFrame, name: str, part: str) -> DataFrame:
-        """Add ``df`` to a table stored in parts, or replace the part of that name, and return the part's rows.
+        """Add ``df`` to a table stored in parts, or replace the part of that name, and return the part's rows."""
+        self.write_parts({part: df}, name)
+        return self.read_part(name, part)
+
+    def write_parts(self, tables: dict[str, DataFrame], name: str, dropped: set[str] = frozenset()) -> None:
+        """Add or replace parts and drop others, all at the same moment; further parts are not touched.
 
-        The part appears once it is written; other parts are not touched.
+        A table that does not exist yet is made.
         """
-        path = self._stored(df, name)
+        new = {part: self._stored(df, name) for part, df in tables.items()}
         with _PUBLISHING:
-            self._place_part(name, path, part)
-        return self.spark.read.schema(df.schema).parquet(path)
+            kept = {part: path for part, path in self.parts(name).items() if part not in dropped}
+            schema = next((df.schema for df in tables.values()), None) or self._part_schema(name)
+            self._publish_parts(name, kept | new, schema, self.comment(name) if self.exists(name) else None)
 
     def replace_keys(self, df: DataFrame, name: str, part: str, keys: list[Column]) -> DataFrame:
         """Add ``df`` as a part whose rows take the place of all rows with the same ``keys``, and return its rows.
 
-        Only parts that hold such rows are written anew, and all are published once
-        written. Calling it again, also after a stop, gives the same table. Rows with
-        a NULL key replace nothing.
+        One job writes all parts that hold such rows anew, and they change at the
+        moment when the new part appears. Calling it again, also after a stop, gives the
+        same table. Rows with a NULL key replace nothing.
         """
-        paths = {part: self._stored(df, name)}
-        new = self.spark.read.schema(df.schema).parquet(paths[part])
+        path, schema = self._stored(df, name), df.schema
+        new = self.spark.read.schema(schema).parquet(path)
         named = [key.alias(f"key_{i}") for i, key in enumerate(keys)]
         replaced = new.select(*named).dropna().distinct()
         same = reduce(Column.__and__, [key == F.col(f"key_{i}") for i, key in enumerate(keys)])
-        others = self.spark.table(self.qualified(name)).where(F.col(PART) != part)
-        for row in others.join(replaced, same, "left_semi").select(PART).distinct().collect():
-            old = others.where(F.col(PART) == row[0]).join(replaced, same, "left_anti")
-            paths[row[0]] = self._stored(old.drop(PART), name)
+        others = [other for other in self.parts(name) if other != part]
+        changed: dict[str, str | None] = {}
+        if others:
+            rows = reduce(DataFrame.union, [self.read_part(name, other).withColumn("part_number", F.lit(i)) for i, other in enumerate(others)])
+            touched = [r[0] for r in rows.join(replaced, same, "left_semi").select("part_number").distinct().collect()]
+            folder = f"{self.location}/{name}/{uuid.uuid4().hex}"
+            rows.where(F.col("part_number").isin(touched)).join(replaced, same, "left_anti").write.partitionBy("part_number").parquet(folder)
+            left = self.spark.read.schema(rows.schema).parquet(folder).select("part_number").distinct().collect()
+            changed = dict.fromkeys(others[i] for i in touched) | {others[r[0]]: f"{folder}/part_number={r[0]}" for r in left}
         with _PUBLISHING:
-            for changed, path in paths.items():
-                self._place_part(name, path, changed)
+            parts = self.parts(name) | changed | {part: path}
+            self._publish_parts(name, {p: f for p, f in parts.items() if f}, schema, self.comment(name))
         return new
 
     def _stored(self, df: DataFrame, name: str) -> str:
@@ -95,27 +111,32 @@ class TableStore:
         df.write.parquet(path)
         return path
 
-    def _place_part(self, name: str, path: str, part: str) -> None:
-        """Point a partition at a finished folder."""
-        table, partition = self.qualified(name), f"PARTITION ({PART} = {_quoted(part)})"
-        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION '{path}'")
-        self.spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{path}'")
-        self.spark.catalog.refreshTable(table)
-
-    def _publish_part(self, name: str, path: str, schema: StructType, comment: str | None, part: str) -> None:
-        """Make a finished folder the only partition; only a change of columns needs a new entry."""
-        table = self.qualified(name)
-        columns = [*self._columns(schema), (PART, "string")]
-        if not self.exists(name) or self._columns(self.spark.table(table).schema) != columns:
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.sql(f"CREATE TABLE {table} ({', '.join(f'`{c}` {kind}' for c, kind in columns)}) USING parquet "
-                           f"PARTITIONED BY ({PART}) LOCATION '{self.location}/{name}'")
-        self._place_part(name, path, part)
-        for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect():
-            other = unquote(row.partition.split("=", 1)[1])
-            if other != part:
-                self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PART} = {_quoted(other)})")
-        self._describe(name, comment)
+    def _properties(self, name: str) -> dict[str, str]:
+        if not self.exists(name):
+            return {}
+        return {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()}
+
+    def parts(self, name: str) -> dict[str, str]:
+        """The parts of a table with their folders; none for a table that is not stored in parts."""
+        return {key[len(FOLDER):]: path for key, path in self._properties(name).items() if key.startswith(FOLDER)}
+
+    def _part_schema(self, name: str) -> StructType:
+        return StructType.fromDDL(self._properties(name)[SCHEMA])
+
+    def _publish_parts(self, name: str, parts: dict[str, str], schema: StructType, comment: str | None) -> None:
+        """Make finished folders the table's parts by replacing its view."""
+        if self.exists(name) and not self._is_view(name):
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        columns = ", ".join(f"`{c}`" for c in schema.names)
+        rows = " UNION ALL ".join(f"SELECT {columns}, {_quoted(part)} AS {PART} FROM parquet.`{path}`" for part, path in parts.items())
+        properties = {SCHEMA: ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)} | {
+            FOLDER + part: path for part, path in parts.items()}
+        listed = ", ".join(f"{_quoted(key)} = {_quoted(value)}" for key, value in properties.items())
+        said = "" if comment is None else f"COMMENT {_quoted(comment)} "
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} {said}TBLPROPERTIES ({listed}) AS {rows}")
+
+    def _is_view(self, name: str) -> bool:
+        return self.spark.catalog.getTable(f"{self.namespace}.{name}").tableType == "VIEW"
 
     def _describe(self, name: str, comment: str | None) -> None:
         if comment != self.comment(name):
@@ -123,6 +144,8 @@ class TableStore:
 
     def _publish(self, name: str, path: str, schema: StructType, comment: str | None) -> None:
         """Point the table at a finished folder; only a change of columns needs a new entry."""
+        if self.exists(name) and self._is_view(name):
+            self.spark.sql(f"DROP VIEW {self.qualified(name)}")
         if self.exists(name) and self._columns(self.spark.table(self.qualified(name)).schema) == self._columns(schema):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
             self.spark.catalog.refreshTable(self.qualified(name))
@@ -138,7 +161,13 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """Read a stored table by name, without the names of its parts."""
-        return self.spark.table(self.qualified(name)).drop(PART)
+        parts = self.parts(name)
+        return self.read_part(name, *parts) if parts else self.spark.table(self.qualified(name))
+
+    def read_part(self, name: str, *parts: str) -> DataFrame:
+        """The rows of some parts of a table, in one scan."""
+        folders = self.parts(name)
+        return self.spark.read.schema(self._part_schema(name)).parquet(*(folders[part] for part in parts))
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
