@@ -119,8 +119,8 @@ def identify_languages(docs: DataFrame, examples: DataFrame) -> DataFrame:
     """Predict the language of every whole text from the bytes alone.
 
     ``examples`` has ``doc_id``, ``text`` and ``lang``. The trees are fitted on about
-    ``SAMPLE_DOCS`` examples per language of up to ``SAMPLE_CHARS`` characters: those
-    whose hash lies in the share that this number is of all. Returns ``doc_id``, ``lang_pred`` (the language
+    ``SAMPLE_DOCS`` examples per language: those whose hash lies in the share that this
+    number is of all. Of a longer example, they take ``SAMPLE_CHARS`` characters from some place. Returns ``doc_id``, ``lang_pred`` (the language
     whose tree codes the text shortest) and ``score`` (its probability, all
     languages being equally likely beforehand).
 
@@ -128,13 +128,15 @@ def identify_languages(docs: DataFrame, examples: DataFrame) -> DataFrame:
     is ``und`` with score 0. Ties go to the first language in alphabetical order.
     An empty table gives no rows; other columns are ignored.
     """
-    usable = examples.where(f"lang is not null and length(text) between 1 and {SAMPLE_CHARS}")
+    usable = examples.where("lang is not null and length(text) > 0")
     sizes = {row.lang: row.n for row in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
     chosen = F.lit(False)
     for lang, n in sizes.items():
         chosen |= (F.col("lang") == lang) & (F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)) < SAMPLE_DOCS)
-    runs = usable.where(chosen).select("lang", "text").mapInArrow(_counted_runs, "lang string, run long, n long").groupBy(
+    place = F.pmod(F.xxhash64("text", "doc_id"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
+    sample = usable.where(chosen).select("lang", F.substring("text", place, F.lit(SAMPLE_CHARS)).alias("text"))
+    runs = sample.mapInArrow(_counted_runs, "lang string, run long, n long").groupBy(
         "lang", "run").agg(F.sum("n").alias("n")).toArrow()
     fitted = [runs.filter(pc.equal(runs.column("lang"), lang)) for lang in languages]
     sent = docs.sparkSession.sparkContext.broadcast(tuple(

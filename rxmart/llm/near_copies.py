@@ -23,7 +23,8 @@ from rxmart.llm.words import mix, shingle_hashes, spaced_words, text_slices
 MOST_REGISTERS = 256
 MANTISSA_BITS = 10
 EMPTY = np.iinfo(np.uint64).max
-# How many standard deviations below the threshold an estimate may lie before a pair is ruled out.
+# How many standard deviations below the threshold an estimate may lie before a pair is ruled out. Small sets get
+# the weight of one shingle on top: two shingles in one register shift their estimates.
 MARGIN = 3
 # Nodes on each side of one comparison of a bucket's members.
 BLOCK = 1024
@@ -161,7 +162,7 @@ def _pairs_across(table: pa.Table, least: float) -> pa.Table:
         for i in rows[seeks[rows]]:
             apart = others[component[others] != component[i]]
             estimate = corrected((registers[apart] == registers[i]).mean(axis=1), size[apart], size[i])
-            near = node[apart[estimate >= least]]
+            near = node[apart[estimate >= least - 1 / np.minimum(size[apart], size[i])]]
             found.append(np.stack([np.minimum(near, node[i]), np.maximum(near, node[i])], axis=1))
     pairs = np.unique(np.concatenate(found), axis=0)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -240,7 +241,8 @@ def group_near_copies(docs: DataFrame, n: int = 4, percent: int = 80, recall: fl
 
     def estimated(pairs: DataFrame) -> DataFrame:
         estimate = F.arrow_udf(estimated_similarity, "double")("registers_a", "registers_b", "n_shingles_a", "n_shingles_b")
-        return _with_both(pairs, nodes, "registers", "n_shingles").select("a", "b", estimate.alias("estimate")).where(F.col("estimate") >= least)
+        return _with_both(pairs, nodes, "registers", "n_shingles").withColumn("estimate", estimate).where(
+            F.col("estimate") >= least - 1 / F.least("n_shingles_a", "n_shingles_b"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         return stored(_with_both(pairs, sets, "shingles").where(_similar(percent)).select("a", "b"), "copy-links")

@@ -170,6 +170,9 @@ def identity(kind: str, value: str) -> str:
     return value if kind in ("secret", "accesskey") else value.lower()
 
 
+SAME_LENGTH = 6
+
+
 def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     """The replacement of a value: the same for all its mentions, of the same length, script and format.
 
@@ -177,9 +180,11 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     keep their country, cards their network and whether their checksum holds,
     account numbers a valid checksum, and addresses their top-level domain. Names come from
     lists of the same gender and script; repeated attempts join several names.
+    Short values have few surrogates of their length. After ``SAME_LENGTH`` attempts, each
+    further one is a character longer, so a free one is always found.
     """
     seed = hmac.new(key, f"{kind}\0{identity(kind, value)}\0{attempt}".encode(), hashlib.sha256).digest()
-    stream = np.random.Generator(np.random.PCG64(int.from_bytes(seed))).integers(0, 1 << 30, len(value) + 8).tolist()
+    stream = np.random.Generator(np.random.PCG64(int.from_bytes(seed))).integers(0, 1 << 30, len(value) + 8 + attempt).tolist()
     if kind in ("male", "female", "given", "family"):
         names = NAMES[kind, "cyrillic" if re.match("[Ѐ-ӿ]", value) else "latin"].split()
         parts = [names[s % len(names)] for s in stream[:1 + (attempt + 1) // 2]]
@@ -199,6 +204,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
         used += 1
         if i >= fixed:
             out[i] = (str(s % 10) if c.isdigit() else chr(ord("a") + s % letters) if c.islower() else chr(ord("A") + s % letters))
+    if attempt > SAME_LENGTH and kind not in ("card", "iban"):
+        place = 0 if kind == "email" else len(out)
+        out[place:place] = [str(s % 10) if kind == "phone" else chr(ord("a") + s % letters) for s in stream[SAME_LENGTH - attempt:]]
     if kind == "card":
         valid, last = _luhn(re.sub(r"\D", "", value)) == 0, max(i for i, c in enumerate(out) if c.isdigit())
         if valid:

@@ -111,7 +111,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     The model learns from ``labels`` (``doc_id``, ``toxic`` 0 or 1) joined with
     ``docs``, at most ``SAMPLE_ROWS`` of them chosen by a hash of the id. Its input
-    is the words of a text alone.
+    is the words of a text alone, of which it weighs at most ``FEATURES``; others do not change a score.
 
     Null and empty texts get the score of a text without known words. Null labels
     are ignored; without any labels, or with one kind only, all texts score alike.

@@ -123,3 +123,10 @@ def test_unknown_words_score_lowest_in_a_large_corpus(documents, words):
     texts = [" ".join(f"x{s}y{i}" for i in range(200)) for s in range(300)] + [words(200, s % 300) for s in range(600)]
     scores = {r.doc_id: r.score for r in score_fluency(documents(texts)).collect()}
     assert max(scores[i] for i in range(300)) < min(scores[i] for i in range(300, 900)) - 5
+
+
+def test_language_with_long_examples_only(documents):
+    """A language is learnt although all its examples are longer than the sampled piece."""
+    docs = documents(["jkl jlk kjl " * 3000, "the cat sat on the mat"]).withColumn("lang", F.when(F.col("doc_id") == 0, "xx").otherwise("en"))
+    asked = documents(["klj jkl jlk kjl jkl", "the mat sat on a cat"])
+    assert [r.lang_pred for r in identify_languages(asked, docs).orderBy("doc_id").collect()] == ["xx", "en"]

@@ -76,3 +76,12 @@ def test_dates_and_amounts_are_no_phone_numbers():
     text = "On 01.02.2024 10:30, 05/06/2024, 03-04-24 12 or 2024-05-06: 0.123456789, 1,05 300 400, 08.30-17.00, 00 12."
     assert not list(find_entities(text))
     assert [e[3] for e in find_entities("01.02.2024 0171 1234567")] == ["0171 1234567"]
+
+
+def test_short_addresses_do_not_run_out_of_surrogates(documents):
+    """Made-up addresses of a form that has only 676 surrogates of its length."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    real = [f"{a}@{b}.com" for a in letters for b in letters][:400]
+    rows = replace_personal_data(documents([f"Write to {address} today." for address in real]), "k").collect()
+    new = [row.document.text.split()[2] for row in rows]
+    assert len(set(new)) == 400 and not set(new) & set(real)

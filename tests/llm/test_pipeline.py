@@ -31,3 +31,8 @@ def test_repeated_rows_and_missing_ids(spark, words, tmp_path, stage):
                                  "doc_id long, text string, lang string, source string, n_chars long")
     found = sorted((r.doc_id or 0 for r in stage(spark, docs, folder).collect()))
     assert found == ([0, 1] if stage is corpus_pipeline.drop_near_copies else [0, 1, 1])
+
+
+def test_different_texts_under_one_id_stay(spark, words):
+    docs = spark.createDataFrame([(1, words(50, 1)), (1, words(50, 2)), (1, words(50, 2))], "doc_id long, text string")
+    assert {r.text for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {words(50, 1), words(50, 2)}
