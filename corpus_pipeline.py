@@ -28,12 +28,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies, and one row of each id.
+    """Keep the document with the smallest id of every group of near copies, and one of repeated rows.
 
-    Rows without an id stay.
+    Different texts under one id all stay if one of them does. Rows without an id stay.
     """
     first = ngram_jaccard_join(docs).where("doc_id = class_id").select("doc_id")
-    kept = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
 
 

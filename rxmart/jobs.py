@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxmart.plans import analytics, geography, quality, refresh, reports
+from rxmart.plans import analytics, cube, geography, patterns, quality, refresh, reports, territories
 from rxmart.plans.layers import Conformed
 from rxmart.sources.extracts import BRONZE_TABLES, load_bronze_input
 from rxmart.sources.tables import TableStore
@@ -348,6 +348,41 @@ def geo_ancestor_paths(spark, data_dir):
     return geography.geo_ancestor_paths(_c(spark, data_dir).geo)
 
 
+def brand_switching(spark, data_dir):
+    """Prescribers whose leading brand in a market changes, with the brands and a later return."""
+    c = _c(spark, data_dir)
+    return patterns.brand_switching(c.sales, c.products)
+
+
+def sales_cube(spark, data_dir):
+    """Sales and prescribers by market, manufacturer, specialty and quarter, with every subtotal."""
+    c = _c(spark, data_dir)
+    return cube.sales_cube(c.sales, c.products, c.prescribers)
+
+
+def brand_bundles(spark, data_dir):
+    """Sets of three or more brands that at least one in a hundred prescribers write together."""
+    c = _c(spark, data_dir)
+    return patterns.brand_bundles(c.sales, c.products)
+
+
+def apportioned_territory_sales(spark, data_dir):
+    """Yearly sales per territory, with those of shared ZIPs divided among their territories."""
+    c = _c(spark, data_dir)
+    return territories.apportioned_territory_sales(c.sales, c.addresses, c.zip_terr)
+
+
+def unusual_sales_months(spark, data_dir):
+    """Months far from the usual level of their prescriber and pack."""
+    return patterns.unusual_sales_months(_c(spark, data_dir).sales)
+
+
+def prescriber_panel(spark, data_dir, size=50, seed=1):
+    """A weighted random panel of prescribers per territory, with the units that each stands for."""
+    c = _c(spark, data_dir)
+    return territories.prescriber_panel(c.sales, c.addresses, c.zip_terr, size, seed)
+
+
 # ---------------------------------------------------------------- data quality
 
 def trx_consistency_check(spark, data_dir):
@@ -451,9 +486,11 @@ def refresh_all(spark, data_dir, namespace=DEFAULT_NAMESPACE):
 
 
 def sales_yearly_pairs(spark, data_dir, namespace=DEFAULT_NAMESPACE):
-    """Store one row per prescriber and pack with all yearly totals, a small base for further reports."""
-    return TableStore(spark, namespace).write(analytics.sales_yearly_pairs(_c(spark, data_dir).sales), "sales_yearly_pairs",
-                                              "Yearly sales per prescriber and pack")
+    """Store one row per prescriber and pack with all yearly totals, and build four reports from that table."""
+    c, store = _c(spark, data_dir), TableStore(spark, namespace)
+    pairs = store.write(analytics.sales_yearly_pairs(c.sales), "sales_yearly_pairs", "Yearly sales per prescriber and pack")
+    refresh.store_all(store, refresh.pair_reports(pairs, c), refresh.GOLD_COMMENTS | {"prescriber_annual_totals": "Yearly totals per prescriber"})
+    return pairs
 
 
 def stored_report_views(spark, data_dir, manufacturer=DEFAULT_MANUFACTURER, namespace="rxmart_views"):

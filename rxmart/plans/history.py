@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxmart.functions.measures import dollars_to_double
+from rxmart.operators.joins import lookup_required
+from rxmart.plans.reports import pack_attributes, trx_sums
 from rxmart.sources.tables import TableStore
 
 HISTORY = "prescriber_history"
@@ -33,3 +36,22 @@ def load_profiles(store: TableStore, profiles: DataFrame, load: int) -> DataFram
     history = store.read(HISTORY) if store.exists(HISTORY) else profiles.limit(0).selectExpr(
         "*", "0 as first_load", "cast(null as int) as last_load")
     return store.write(changed_versions(history, profiles, load), HISTORY, "Versions of prescriber profiles")
+
+
+def sales_by_specialty_then_valid(sales: DataFrame, versions: DataFrame, products: DataFrame, months: list[int]) -> DataFrame:
+    """TRX sums per pack and the specialty that the prescriber had in each month.
+
+    ``versions`` is a history of profiles over the loads 1, 2, ..., each valid from its
+    month in ``months`` until the next. Sales of a month without a profile or specialty are
+    left out. Sales are summed per load before they meet the versions, of which each sum finds at most one.
+    """
+    load = sum((F.col("month_num") >= month).cast("int") for month in months).alias("load")
+    totals = ["total_trx_unit", "total_trx_vol", "total_trx_dollar"]
+    held = versions.where("specialty is not null").select("prescriber_id", "specialty", "first_load", "last_load")
+    rows = (sales.groupBy("prescriber_id", "product_id", load).agg(*trx_sums(*totals)).join(held, "prescriber_id")
+            .where("load >= first_load and (last_load is null or load <= last_load)")
+            .groupBy("product_id", "specialty").agg(*(F.sum(c).alias(c) for c in totals)))
+    named = pack_attributes(products, "market_code", "market_name", "brand_name", "prod_mnf", "product_name")
+    return lookup_required(rows, named, "product_id", "product_name").select(
+        "market_code", "market_name", "brand_name", "prod_mnf", "product_id", "product_name", "specialty", *totals[:2],
+        dollars_to_double("total_trx_dollar").alias("total_trx_dollar"))

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from rxmart.functions.measures import dollars_to_double, sum_dollars
 from rxmart.functions.text import clean_code, clean_id
 from rxmart.plans import conform, reports
+from rxmart.plans.analytics import prescriber_annual_totals
 from rxmart.plans.layers import Conformed
 from rxmart.plans.quality import report_reconciliation
+from rxmart.plans.totals import add_delivery, current_totals
 from rxmart.sources.extracts import BRONZE_TABLES, load_bronze_input, normalize_headers
 from rxmart.sources.tables import TableStore
 
@@ -110,11 +112,29 @@ def store_reports(store: TableStore, silver: dict[str, DataFrame]) -> dict[str,
     return store_all(store, gold_tables(conformed_from(silver)), GOLD_COMMENTS)
 
 
+def update_reports(store: TableStore) -> dict[str, DataFrame]:
+    """Bring the five stored reports up to date with the stored conformed tables.
+
+    Of the sales, only parts that are new since the last time are read; the rest comes from stored totals.
+    """
+    silver = {name: store.read(name) for name in SILVER_COMMENTS if name != "sl_sales"}
+    return store_reports(store, silver | {"sl_sales": current_totals(store)})
+
+
+def rolling_reports(store: TableStore, delivery: DataFrame, number: int) -> dict[str, DataFrame]:
+    """Add a delivery of conformed sales and store the five reports over the latest twelve deliveries.
+
+    Calling it again, also after a stop at any point, gives the same reports.
+    """
+    silver = {name: store.read(name) for name in SILVER_COMMENTS if name != "sl_sales"}
+    return store_reports(store, silver | {"sl_sales": add_delivery(store, delivery, number)})
+
+
 def refresh_tables(store: TableStore, raw: dict[str, DataFrame]) -> dict[str, dict[str, DataFrame]]:
     """Full refresh from raw extracts: the twenty tables just written, by layer and name."""
     bronze = store_bronze(store, raw)
     silver = store_conformed(store, bronze)
-    return {"bronze": bronze, "silver": silver, "gold": store_reports(store, silver)}
+    return {"bronze": bronze, "silver": silver, "gold": update_reports(store)}
 
 
 def refresh_all(store: TableStore, raw: dict[str, DataFrame]) -> DataFrame:
@@ -144,16 +164,26 @@ def gold_tables(c: Conformed) -> dict[str, DataFrame]:
     }
 
 
+def pair_reports(pairs: DataFrame, c: Conformed) -> dict[str, DataFrame]:
+    """The reports that need no months, from yearly totals per prescriber and pack instead of sales."""
+    return {
+        "g_product_sales_by_specialty": reports.g_product_sales_by_specialty(pairs, c.prescribers, c.products),
+        "g_top_10_districts_by_sales": reports.g_top_10_districts_by_sales(pairs, c.products, c.addresses, c.zip_terr, c.geo_resolved),
+        "g_top5_physicians_by_city": reports.g_top5_physicians_by_city(pairs, c.prescribers, c.addresses),
+        "prescriber_annual_totals": prescriber_annual_totals(pairs, c.prescribers, c.addresses),
+    }
+
+
 def append_sales_batch(store: TableStore, batch: DataFrame, batch_id: str) -> dict[str, DataFrame]:
     """Add a wide sales extract to refreshed tables, update all five reports and return them.
 
     The batch is a part of its own in ``bs_sales`` and ``sl_sales``. Only the batch
     is conformed, and sending it again, also after a stop at any point, replaces
-    its part, so it never counts twice. Reports are built from all conformed sales.
+    its part, so it never counts twice. Reports read the batch and the totals of earlier sales.
     """
     bronze = store.write_part(normalize_headers(batch), "bs_sales", batch_id)
     store.write_part(conform.sl_sales(bronze), "sl_sales", batch_id)
-    return store_reports(store, {name: store.read(name) for name in SILVER_COMMENTS})
+    return update_reports(store)
 
 
 
@@ -167,7 +197,7 @@ def correct_sales(store: TableStore, correction: DataFrame, batch_id: str) -> di
     """
     bronze = store.replace_keys(normalize_headers(correction), "bs_sales", batch_id, [clean_code("psbr_id"), clean_id("prod_id")])
     store.replace_keys(conform.sl_sales(bronze), "sl_sales", batch_id, [F.col("prescriber_id"), F.col("product_id")])
-    return store_reports(store, {name: store.read(name) for name in SILVER_COMMENTS})
+    return update_reports(store)
 
 
 REPORT_TOTAL_COLUMNS = {
