@@ -27,7 +27,7 @@ EMPTY = np.iinfo(np.uint64).max
 # the weight of one shingle on top: two shingles in one register shift their estimates.
 MARGIN = 3
 # Nodes on each side of one comparison of a bucket's members.
-BLOCK = 1024
+BLOCK = 512
 
 
 def _probes(registers: int) -> np.ndarray:
@@ -88,17 +88,18 @@ def estimated_similarity(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array)
     return pa.array(corrected((_unpacked(a) == _unpacked(b)).mean(axis=1), n_a.to_numpy(), n_b.to_numpy()))
 
 
+def overlap_enough(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share ``percent`` of their union, in whole numbers."""
+    place = np.minimum(np.searchsorted(one, other), len(one) - 1)
+    common = int(np.count_nonzero(one[place] == other))
+    return 100 * common >= percent * (len(one) + len(other) - common)
+
+
 def _similar(percent: int) -> Column:
-    """Whether two sets of shingles overlap enough, in whole numbers."""
-    @F.arrow_udf("boolean")
+    """Whether the sets of shingles of a pair overlap enough."""
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = np.zeros(len(a), bool)
-        for i in range(len(a)):
-            one, other = (c[i].values.to_numpy() for c in (a, b))
-            common = np.count_nonzero(np.isin(one, other, assume_unique=True))
-            out[i] = 100 * common >= percent * (len(one) + len(other) - common)
-        return pa.array(out)
-    return compare("shingles_a", "shingles_b")
+        return pa.array([overlap_enough(x.values.to_numpy(), y.values.to_numpy(), percent) for x, y in zip(a, b)], pa.bool_())
+    return F.arrow_udf(compare, "boolean")("shingles_a", "shingles_b")
 
 
 def _shingle_sets(texts: pa.Array, n: int) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -136,7 +137,7 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
         for batch in batches:
             for _, sets in _shingle_sets(batch.column(0), n):
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(map(_node, sets), pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                    pa.array(map(_node, sets), pa.int64()), pa.array([np.sort(s.view(np.int64)) for s in sets], pa.list_(pa.int64()))],
                     ["node", "shingles"])
 
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "text").join(nodes.select("doc_id"), "doc_id", "left_semi")
@@ -151,28 +152,32 @@ def _with_both(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
-def _pairs_across(table: pa.Table, least: float) -> pa.Table:
-    """Pairs of a work unit that share a bucket but no component and are similar by estimate."""
+def _links_across(table: pa.Table, least: float, percent: int) -> pa.Table:
+    """Links of a work unit between nodes that share a bucket but no component, one per node and component."""
     bucket, node, component, size = (table.column(c).to_numpy() for c in ("bucket", "node", "component", "n_shingles"))
     seeks, registers = table.column("seeks").to_numpy(), _unpacked(table.column("registers"))
-    order = np.argsort(bucket, kind="stable")
-    found = [np.empty((0, 2), np.int64)]
+    shingles = [s.values.to_numpy() for s in table.column("shingles")]
+    order, links = np.argsort(bucket, kind="stable"), set()
     for rows in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
         others = rows[~seeks[rows]]
         for i in rows[seeks[rows]]:
             apart = others[component[others] != component[i]]
             estimate = corrected((registers[apart] == registers[i]).mean(axis=1), size[apart], size[i])
-            near = node[apart[estimate >= least - 1 / np.minimum(size[apart], size[i])]]
-            found.append(np.stack([np.minimum(near, node[i]), np.maximum(near, node[i])], axis=1))
-    pairs = np.unique(np.concatenate(found), axis=0)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+            near = estimate >= least - 1 / np.minimum(size[apart], size[i])
+            met = set()
+            for j in apart[near][np.argsort(-estimate[near])]:
+                if component[j] not in met and overlap_enough(shingles[i], shingles[j], percent):
+                    met.add(component[j])
+                    links.add((int(node[i]), int(node[j])))
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _across_components(members: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
-    """Pairs of nodes that share a bucket but no component and are similar by estimate.
+def _across_components(members: DataFrame, nodes: DataFrame, least: float, percent: int) -> DataFrame:
+    """Links between nodes that share a bucket but no component, found by estimate and confirmed on full sets.
 
     Only nodes outside a bucket's largest component look for partners, so a
-    group whose links are known makes no pairs. Both sides of a bucket are cut into
+    group whose links are known compares nothing. Both sides of a bucket are cut into
     blocks, and every two blocks are one piece of work; small buckets share one.
     """
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
@@ -181,15 +186,15 @@ def _across_components(members: DataFrame, nodes: DataFrame, least: float) -> Da
         "bucket", F.col("home.component").alias("home"), F.ceil((F.col("size") - F.col("home.size")) / BLOCK).alias("seeking"),
         F.ceil(F.col("size") / BLOCK).alias("sought"))
     rows = join_summary(members.select("bucket", "node", "component"), mixed, "bucket").join(
-        nodes.select("node", "registers", "n_shingles"), "node")
+        nodes, "node")
     own = {side: F.pmod(F.xxhash64("node"), side) for side in ("seeking", "sought")}
     every = {side: F.explode(F.sequence(F.lit(0).cast("long"), F.col(side) - 1)) for side in own}
-    columns = ["bucket", "node", "component", "registers", "n_shingles", "seeking", "sought"]
+    columns = ["bucket", "node", "component", "registers", "n_shingles", "shingles", "seeking", "sought"]
     seek = rows.where("component <> home").select(*columns, F.lit(True).alias("seeks"), own["seeking"].alias("i"), every["sought"].alias("j"))
     wait = rows.select(*columns, F.lit(False).alias("seeks"), own["sought"].alias("j"), every["seeking"].alias("i"))
     unit = F.when((F.col("seeking") == 1) & (F.col("sought") == 1), F.pmod("bucket", F.lit(BLOCK))).otherwise(F.xxhash64("bucket", "i", "j"))
     return seek.unionByName(wait).withColumn("unit", unit).drop("seeking", "sought", "i", "j").groupBy("unit").applyInArrow(
-        lambda table: _pairs_across(table, least), "a long, b long").distinct()
+        lambda table: _links_across(table, least, percent), "a long, b long").distinct()
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -252,7 +257,8 @@ def group_near_copies(docs: DataFrame, n: int = 4, percent: int = 80, recall: fl
     chosen = near.groupBy("a").agg(F.array_distinct(F.array(F.max_by("b", "estimate"), F.min("b"))).alias("b"))
     groups = stored(connected_components(verified(chosen.select("a", F.explode("b").alias("b")))), "copy-groups")
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    more = verified(_across_components(placed, nodes, least))
+    described = nodes.select("node", "registers", "n_shingles").join(sets, "node")
+    more = stored(_across_components(placed, described, least, percent), "copy-links")
     if not more.isEmpty():
         # The groups become the nodes of the later links.
         groups = _merged(groups, more)
