@@ -3,7 +3,7 @@
 import re
 
 from rxmart.llm.components import connected_components
-from rxmart.llm.decontamination import find_contained_items
+from rxmart.llm.decontamination import bands_by_size, find_contained_items
 from rxmart.llm.minhash import bands_for
 from rxmart.llm.ngram_join import ngram_jaccard_join
 
@@ -74,3 +74,22 @@ def test_interrupted_items_are_found_wherever_they_stand(spark, documents, words
     benchmark = spark.createDataFrame([(0, item), (0, item), (1, words(34, 71))], "item_id long, text string")
     found = {r.doc_id: (r.item_id, r.containment) for r in find_contained_items(documents(texts), benchmark).collect()}
     assert found == {i: (0, 26 / 30) for i in range(len(texts))}
+
+
+def test_every_size_step_reaches_the_recall():
+    steps = bands_by_size(0.8, 0.999)
+    assert list(steps) == [-1, 0, 1, 2]
+    for step, (bands, rows) in steps.items():
+        similarity = 0.8 / (0.2 + 2 ** (step + 1))
+        assert bands * rows <= 128 and 1 - (1 - similarity ** rows) ** bands >= 0.999
+
+
+def test_items_are_found_beside_few_or_many_other_items(spark, documents, words):
+    items = [words(n, 300 + i) for i, n in enumerate([5, 8, 13, 20, 33, 60, 90, 140] * 12)]
+    texts = [" . ".join(_changed(item, len(item.split()) // 2) if i % 3 else item for i, item in enumerate(items[a:a + held]))
+             for held in (1, 2, 5, 20, 96) for a in range(0, 96, held)]
+    sets = [_grams(item) for item in items]
+    expected = {(i, j) for i, t in enumerate(map(_grams, texts)) for j, s in enumerate(sets) if len(s & t) >= 0.8 * len(s)}
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_contained_items(documents(texts), benchmark).collect()}
+    assert found <= expected and len(found) >= 0.99 * len(expected) > 200
