@@ -21,8 +21,13 @@ MORE_PHRASES = {
     "gnu general public license": "gpl", "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl", "mozilla public license": "mpl", "bsd license": "bsd",
     "cc by sa": "cc-by-sa", "mit license": "mit", "apache license": "apache-2",
+    # First words of licence texts that do not name their licence.
+    "permission is hereby granted free of charge": "mit", "redistribution and use in source and binary forms": "bsd",
 }
 TAG = "spdx license identifier"
+# Licence families of SPDX identifiers; versions and variants follow after a dash, dot, plus or digit.
+FAMILIES = ("0bsd afl agpl apache artistic bsd bsl cc cc0 cddl cecill epl eupl gfdl gpl isc lgpl licenseref mit mpl ms "
+            "ncsa odbl ofl openssl osl postgresql psf python unlicense w3c wtfpl x11 zlib").split()
 # Labels of identifiers that phrases name too.
 SAME = {"apache-2.0": "apache-2", "cc-by-nc-4.0": "cc-by-nc"}
 # Beginnings of labels that allow any use, with or without naming the author.
@@ -30,8 +35,9 @@ PERMISSIVE = ("mit", "apache", "bsd", "isc", "cc0", "unlicense", "zlib")
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+_KNOWN = re.compile(rf"(?:{'|'.join(FAMILIES)})(?:[-.+0-9].*)?")
 # Every phrase and tag holds one of these.
-_TRIGGER = r"(?i)licen|cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by"
+_TRIGGER = r"(?i)licen|hereby|redistribution|cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by"
 _TOKEN = re.compile(r"\(|\)|[A-Za-z0-9.+:-]+")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
@@ -75,12 +81,14 @@ def evaluate(postfix: list[str]) -> tuple[set[str], bool | None]:
     """Labels named by an expression, and whether it permits any use.
 
     "and" needs both sides to permit it, "or" one; an exception after "with" leaves its licence as it is.
+    Words that are no identifier of a known family give no label and permit nothing.
     """
     stack: list[tuple[set[str], bool]] = []
     for word in postfix:
         if word not in _BINDS:
             label = SAME.get(word, word)
-            stack.append(({label}, label.startswith(PERMISSIVE)))
+            known = _KNOWN.fullmatch(word) is not None
+            stack.append(({label} if known else set(), known and label.startswith(PERMISSIVE)))
         elif len(stack) > 1:
             right, left = stack.pop(), stack.pop()
             stack.append(left if word == "with" else

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxmart.llm.language_id import ContextTrees, identify_languages
-from rxmart.llm.licenses import evaluate, scan_licenses, to_postfix
+from rxmart.llm.licenses import evaluate, scan_licenses, scan_text, to_postfix
 from rxmart.llm.lm_scoring import BACKOFF, score_fluency
 from rxmart.llm.quality_rules import binomial_tail, judge_quality
 from rxmart.llm.toxicity import ToxicityModel, _hashed, score_toxicity
@@ -130,3 +130,13 @@ def test_language_with_long_examples_only(documents):
     docs = documents(["jkl jlk kjl " * 3000, "the cat sat on the mat"]).withColumn("lang", F.when(F.col("doc_id") == 0, "xx").otherwise("en"))
     asked = documents(["klj jkl jlk kjl jkl", "the mat sat on a cat"])
     assert [r.lang_pred for r in identify_languages(asked, docs).orderBy("doc_id").collect()] == ["xx", "en"]
+
+
+def test_licence_texts_and_only_known_identifiers():
+    def found(text):
+        return scan_text(text)[4]
+
+    assert found("Permission is hereby granted,\nfree of charge, to any person") == {"mit"}
+    assert found("Redistribution and use in source and binary forms, with or without") == {"bsd"}
+    assert found("SPDX-License-Identifier: see below") == found("SPDX-License-Identifier: mitigated") == set()
+    assert found("SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 OR MIT-0") == {"gpl-2.0-only", "mit-0"}
