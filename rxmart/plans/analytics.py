@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxmart.functions.measures import dollars_to_double, month_to_quarter, percent_of, sum_dollars
 from rxmart.operators.joins import lookup_required, lookup_using
-from rxmart.operators.ranking import top_n_per_group
+from rxmart.operators.ranking import rank_in_large_group, top_n_per_group
 from rxmart.plans.reports import (
     pack_attributes,
     prescriber_pack_totals,
@@ -17,7 +17,6 @@ from rxmart.plans.reports import (
     trx_sums,
     with_market_totals,
 )
-from rxmart.session import checkpoint_root
 
 
 def _known_market() -> F.Column:
@@ -305,23 +304,21 @@ def brand_coprescribing(sales: DataFrame, products: DataFrame) -> DataFrame:
 def prescriber_deciles(sales: DataFrame, products: DataFrame, prescribers: DataFrame) -> DataFrame:
     """Rank every market's prescribers by yearly TRX units and give them volume deciles (10: the heaviest).
 
-    Running totals are built over the distinct volumes of a market, and only
-    prescribers of equal volume are ranked one by one, so no task orders a whole market.
+    Prescribers are ranked in ranges of a market, and running totals are built over its
+    distinct volumes, so no task orders a whole market or all prescribers of a common volume.
     """
     market = ["market_code", "market_name"]
-    checkpoint_root(sales.sparkSession)
-    units = _market_units(sales, products).checkpoint()
-    volumes = units.groupBy(*market, "trx_unit").agg(F.count("*").alias("n"))
+    ranked = rank_in_large_group(_market_units(sales, products), market, [F.desc("trx_unit"), F.col("prescriber_id")], "rank")
+    volumes = ranked.groupBy(*market, "trx_unit").agg(F.count("*").alias("n"))
     heavier = Window.partitionBy(*market).orderBy(F.desc("trx_unit")).rowsBetween(Window.unboundedPreceding, -1)
     volumes = volumes.select(
         *market, "trx_unit", F.coalesce(F.sum("n").over(heavier), F.lit(0)).alias("before"),
         F.coalesce(F.sum(F.col("n") * F.col("trx_unit")).over(heavier), F.lit(0)).alias("ahead"),
         F.sum(F.col("n") * F.col("trx_unit")).over(Window.partitionBy(*market)).alias("total"))
-    equal = F.row_number().over(Window.partitionBy(*market, "trx_unit").orderBy("prescriber_id"))
-    ranked = units.withColumn("equal", equal).join(volumes, [*market, "trx_unit"])
+    ranked = ranked.join(volumes, [*market, "trx_unit"])
     return lookup_using(ranked, prescribers.select("prescriber_id", "specialty"), "prescriber_id").select(
-        *market, "prescriber_id", "specialty", "trx_unit", (F.col("before") + F.col("equal")).cast("int").alias("rank_in_market"),
-        F.expr("cast(10 - (10 * (ahead + (equal - 1) * trx_unit)) div total as int)").alias("decile"))
+        *market, "prescriber_id", "specialty", "trx_unit", F.col("rank").cast("int").alias("rank_in_market"),
+        F.expr("cast(10 - (10 * (ahead + (rank - before - 1) * trx_unit)) div total as int)").alias("decile"))
 
 
 def sales_yearly_pairs(sales: DataFrame) -> DataFrame:

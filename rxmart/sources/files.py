@@ -9,7 +9,14 @@ from pyspark.sql.types import StructType
 from rxmart.sources.extracts import EXTRACT_SCHEMAS, normalize_header, normalize_headers
 
 
-def _delimited(spark: SparkSession, sep: str, line_breaks: bool) -> DataFrameReader:
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any quoted field of delimited text spans lines: some line then has an odd number of quotes."""
+    return not spark.read.text(path).where("regexp_count(value, '\"') % 2 = 1").isEmpty()
+
+
+def _delimited(spark: SparkSession, path: str, sep: str, line_breaks: bool | None) -> DataFrameReader:
+    if line_breaks is None:
+        line_breaks = has_line_breaks(spark, path)
     return (spark.read.option("header", "true").option("sep", sep).option("multiLine", str(line_breaks).lower())
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
@@ -18,26 +25,30 @@ def _delimited(spark: SparkSession, sep: str, line_breaks: bool) -> DataFrameRea
 
 
 def scan_delimited(spark: SparkSession, path: str, sep: str = "|", infer: bool = True,
-                   line_breaks: bool = True) -> DataFrame:
+                   line_breaks: bool | None = None) -> DataFrame:
     """Read headed delimited text, inferring types, with normalised column names.
 
     Inference costs an extra pass over the files; prefer
-    :func:`scan_delimited_text` plus casts by name for known extracts.
+    :func:`scan_delimited_text` plus casts by name for known extracts, which
+    also explains ``line_breaks``.
     """
-    return normalize_headers(_delimited(spark, sep, line_breaks).option("inferSchema", str(infer).lower()).csv(path))
+    return normalize_headers(_delimited(spark, path, sep, line_breaks).option("inferSchema", str(infer).lower()).csv(path))
 
 
 def scan_delimited_text(spark: SparkSession, path: str, sep: str = "|", schema: StructType | str | None = None,
-                        line_breaks: bool = True) -> DataFrame:
+                        line_breaks: bool | None = None) -> DataFrame:
     """Read headed delimited text with every column a string.
 
     An empty field reads as NULL and a quoted empty field (``""``) as the empty
     string. Fields may be quoted and hold the separator, quotes (doubled) or
     line breaks. Outer spaces are kept. When ``schema`` is given it must list
-    the columns in file order. Without ``line_breaks`` in fields, a large file is
-    split over many tasks; with them, each file is one task.
+    the columns in file order.
+
+    A large file is split over many tasks unless quoted fields hold line breaks;
+    then each file is one task. Whether they do is looked up in a first parallel
+    pass over the lines; state ``line_breaks`` to save that pass.
     """
-    reader = _delimited(spark, sep, line_breaks)
+    reader = _delimited(spark, path, sep, line_breaks)
     return (reader.schema(schema) if schema is not None else reader).csv(path)
 
 
@@ -49,7 +60,7 @@ TEXT_FILES = {
 }
 
 
-def load_text_extracts(spark: SparkSession, folder: str, line_breaks: bool = True) -> dict[str, DataFrame]:
+def load_text_extracts(spark: SparkSession, folder: str, line_breaks: bool | None = None) -> dict[str, DataFrame]:
     """The seven raw extracts from pipe-separated text, with normalised names and their declared types."""
     found = {}
     for extract, file in TEXT_FILES.items():

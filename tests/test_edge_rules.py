@@ -1,10 +1,11 @@
 """Cleaning, reshaping and ranking rules on hand-made rows (all values made up)."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from rxmart.functions.measures import dollars_to_double, sum_dollars
 from rxmart.operators.dedup import first_row_per_key
-from rxmart.operators.ranking import top_k
+from rxmart.operators.ranking import rank_in_group, rank_in_large_group, top_k
 from rxmart.plans import conform, reports
 from tests.fixtures import golden_raw, schema, wide_row
 
@@ -151,3 +152,21 @@ def test_dollar_totals_do_not_depend_on_partitioning(spark, parts):
                                   "t_rx_dollar double").repartition(parts)
     total = sales.groupBy("product_id").agg(dollars_to_double(sum_dollars("t_rx_dollar")).alias("d")).collect()[0].d
     assert total == round(sum(round(a * 100) for a in amounts) / 100, 2)
+
+
+def test_large_groups_are_numbered_across_ranges(spark):
+    """Equals row_number, also with null keys, ties and a group that holds most rows."""
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        df = spark.range(5000).selectExpr(
+            "case when id % 10 < 7 then 'hot' when id % 10 = 7 then null else concat('k', id % 13) end as k",
+            "nullif(cast(pmod(hash(id), 40) as int), 3) as v", "id")
+        order = [F.desc("v"), F.col("id")]
+        got = rank_in_large_group(df, ["k"], order, "n")
+        assert got.columns == ["k", "v", "id", "n"]
+        assert got.exceptAll(rank_in_group(df, ["k"], order, "n").withColumn("n", F.col("n").cast("long"))).isEmpty()
+        assert got.count() == 5000 and rank_in_large_group(df.limit(0), ["k"], order, "n").isEmpty()
+    finally:
+        spark.conf.set(coalesce, before)

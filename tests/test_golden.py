@@ -2,6 +2,7 @@
 
 import pytest
 
+from rxmart import jobs
 from rxmart.operators.joins import lookup_using
 from rxmart.plans import analytics, geography, quality, reports
 from rxmart.plans.layers import Conformed
@@ -199,3 +200,21 @@ def test_lookup_on_two_keys(spark):
     right = spark.createDataFrame([("a", 1, "x"), ("b", None, "y"), ("a", 3, "z")], "code string, year int, name string")
     assert rows(lookup_using(left, right, ["code", "year"]), "code", "year", "name") == [
         ("a", 1, "x"), ("a", 2, None), ("b", None, None)]
+
+
+def test_inspections_of_hand_made_extracts(spark, tmp_path):
+    for name, table in golden_raw(spark).items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    folder = str(tmp_path)
+    assert jobs.inspect_product_count(spark, folder).first().row_count == 6
+    assert [(r.col_name, r.data_type) for r in jobs.inspect_product_schema(spark, folder).collect()] == [
+        ("market_cd", "string"), ("prd_pack_id", "string"), ("product_name", "string"), ("strength", "string"),
+        ("brand_id", "bigint"), ("brand_name", "string"), ("prod_mnf", "string")]
+    assert [tuple(r) for r in jobs.inspect_geo_nodes(spark, folder, 5).collect()] == [
+        ("D1", "DIST", "Harbor", "R1"), ("D2", "DIST", "Ridge", "R9"), ("US", "NATION", "Country", None),
+        ("R1", "REGN", "East", "US"), ("T1", "TERR", "Harbor North", "D1")]
+    # T3's region and T4's district were never sent; T5 has no parent.
+    assert [tuple(r) for r in jobs.inspect_territories(spark, folder, 4).collect()] == [
+        ("US", "R1", "D1", "T1", "Harbor North", "Harbor", "East", "Country"),
+        ("US", "R1", "D1", "T2", "Harbor South", "Harbor", "East", "Country"),
+        (None, "R9", "D2", "T3", "Ridge One", "Ridge", None, None), (None, None, "D9", "T4", "Lost", None, None, None)]

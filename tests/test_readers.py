@@ -37,6 +37,23 @@ def test_delimited_text_round_trip(spark):
     assert sorted(tuple(r) for r in back.collect()) == sorted(AWKWARD)
 
 
+def test_large_files_are_split_unless_fields_hold_line_breaks(spark):
+    plain, broken = _tmp("plain.txt"), _tmp("broken.txt")
+    with open(plain, "w") as f:
+        f.write("id|note\n" + "".join(f'{i}|"said ""{i}"""\n' for i in range(20_000)))
+    with open(broken, "w") as f:
+        f.write('id|note\n1|"two\nlines"\n2|\n')
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        split = scan_delimited_text(spark, plain)
+        assert split.rdd.getNumPartitions() > 4
+        assert split.count() == 20_000 and split.where("id = '7'").first().note == 'said "7"'
+        assert [tuple(r) for r in scan_delimited_text(spark, broken).collect()] == [("1", "two\nlines"), ("2", None)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_headers_are_normalised(spark):
     path = _tmp("hdr.txt")
     with open(path, "w") as f:
