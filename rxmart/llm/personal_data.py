@@ -31,23 +31,33 @@ GIVEN_NAMES = {
     "male": "Alexander Andreas Andrew Antoine Antonio Carlos Charles Christopher David Diego Dmitri Edward François Fernando "
             "Friedrich George Hans Heinrich Henry Jacques James Javier Jean John Johann José Joseph Juan Jürgen Klaus Louis Luis "
             "Manuel Matthew Michael Michel Miguel Pablo Paul Pedro Peter Philippe Pierre Richard Robert Stefan Thomas William "
-            "Wolfgang Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей",
-    "female": "Alice Ana Anna Anne Barbara Brigitte Carmen Caroline Catherine Charlotte Christine Claudia Elena Elisabeth "
+            "Wolfgang Ahmed Ali Amir Arjun Chinedu Emre Giovanni Haruto Hassan Hiroshi Ibrahim Kenji Kofi Kwame Lars Mehmet "
+            "Mohammed Muhammad Mustafa Nikhil Omar Piotr Rahul Raj Sanjay Takashi Tomasz Vijay Yusuf "
+            "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей",
+    "female": "Alice Amanda Andrea Angela Anna Anne Barbara Brigitte Camille Carmen Caroline Catherine Charlotte Christine Claudia "
               "Elizabeth Emily Emma Françoise Hannah Helen Ingrid Isabel Jennifer Jessica Julia Karen Katharina Laura Lucía "
               "Margaret Maria María Marie Mary Monika Nathalie Patricia Petra Pilar Rachel Sabine Sarah Sophie Susan Teresa "
-              "Ursula Анна Екатерина Елена Мария Наталья Ольга Татьяна",
+              "Ursula Aisha Akiko Amina Ananya Ayşe Chiara Deepa Fatima Fatma Giulia Haruka Kavita Khadija Layla Leila Lakshmi "
+              "Mariam Mei Ngozi Noor Priya Sakura Sunita Yasmin Yuki Yuko Zainab Zeynep "
+              "Анна Екатерина Елена Мария Наталья Ольга Татьяна",
 }
-# Surrogate names by role and script.
+# What a sentence says of a person right after the full name.
+PERSON_VERBS = ("lives? (?:at|in|on|near)", "lived (?:at|in|on|near)", "was born", "is married to", "wohnt (?:in|am|an)", "wurde geboren",
+                "habite", "est née?", "vive en", "nació", "живёт", "живет", "родил(?:ся|ась)")
+# Surrogate names by role and script: a beginning, a middle and an end give one name.
 NAMES = {
-    ("male", "latin"): "Adrian Bruno Conrad Daniel Emil Felix Gabriel Hugo Ivan Jonas Leon Martin Oscar Simon Victor",
-    ("female", "latin"): "Alice Bianca Clara Diana Elena Flora Greta Helena Irene Julia Laura Marta Nora Sofia Vera",
-    ("family", "latin"): "Adler Becker Castell Dorn Ekman Ferrer Garnier Holm Ibarra Jansen Keller Lindt Moreau Norden Ortiz "
-                         "Palmer Quist Rivas Sander Tessier Ullman Vidal Werner Ziegler",
-    ("given", "latin"): "Alexis Andrea Ariel Camille Dominique Eli Jona Kim Luca Mika Noa Robin Sascha Toni",
-    ("male", "cyrillic"): "Андрей Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим Никита Олег Павел Роман",
-    ("female", "cyrillic"): "Алина Вера Галина Дарья Елена Зоя Ирина Клара Лидия Мария Нина Ольга Полина Раиса",
-    ("given", "cyrillic"): "Валя Женя Паша Саша Слава Шура",
-    ("family", "cyrillic"): "Белик Волков Громыко Дорош Жук Зорич Коваль Левченко Мороз Новик Орлик Панченко Савич Ткач",
+    ("male", "latin"): ("Ad Bern Con Dar Em Fer Gab Hel Jul Kor Leon Mar Nik Osk Patr Rom Seb Theod Val Wil",
+                        "an el en er in ol or", "dan dor ian ius lin mar rik ton"),
+    ("female", "latin"): ("Al Bian Cel Dor Em Flor Gret Hel Ir Jos Kar Lor Mar Nor Ol Paul Ros Sel Tam Ver",
+                          "an el en er in ol or", "a da ella etta ia ina issa lie"),
+    ("given", "latin"): ("Al Bren Cam Dan El Fen Gor Hal Jan Kim Lor Mar Nor Or Quin Rob Sash Ton Val Win",
+                         "an el en er in ol or", "di dy li ly ni ri ry ty"),
+    ("family", "latin"): ("Ad Bal Cor Dorn Ek Fal Garn Hol Iv Jans Kell Lind Mor Nord Ort Pal Quist Riv Sand Tess Ull Vid Wern Ziegl",
+                          "a e i o an el en er in or", "berg burn dal feld gaard holm land mann mark rand stedt thal vik wald wick"),
+    ("male", "cyrillic"): ("Бор Вик Глеб Дан Ев Кир Лев Макс Ник Ол Пав Ром", "ан ел ен им ор", "ий ислав мир он тин"),
+    ("female", "cyrillic"): ("Ал Вер Гал Дар Ев Зор Ир Кар Лид Мар Ник Пол", "ан ел ен им ор", "а ида ина ия сия"),
+    ("given", "cyrillic"): ("Вал Жен Паш Саш Слав Шур", "ан ел ен им ор", "и ко ли ни ри"),
+    ("family", "cyrillic"): ("Бел Волк Гром Дор Жур Зор Ков Левч Мор Нов Орл Панч Сав Тк", "ал ан ар ев ен ин ов", "енко ич ко ук юк"),
 }
 _CAPITAL = "A-ZÀ-ÖØ-ÞЀ-Я"
 _WORD = rf"(?:[{_CAPITAL}]['’])?[{_CAPITAL}][^\W\d_]+(?:['’](?!s\b)[^\W\d_]+)*"
@@ -62,7 +72,20 @@ _PERSONS = (
     rf"\b(?P<title>{_TITLES}(?: {_TITLES})*) (?P<name>{_FULL})",
     rf"\b(?:{'|'.join(CUES)})\s+(?P<introduced>{_FULL})",
     rf"\b(?=[{_CAPITAL}])(?P<person>{_GIVEN}(?:[ -]{_GIVEN})* {_INITIALS}{_PARTICLES}{_NAME})",
+    rf"\b(?P<described>(?!The |Our |This |That |My |Every ){_NAME} {_INITIALS}{_PARTICLES}{_NAME})(?= (?:{'|'.join(PERSON_VERBS)})\b)",
 )
+# Words that name a kind of street: after the name in English, at its end or after it in German, before it in French and Spanish.
+STREETS_AFTER = "Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Boulevard|Blvd|Court|Ct|Terrace|Square|Highway|Hwy"
+STREETS_JOINED = "straße|strasse|str|weg|allee|platz|gasse|ufer"
+STREETS_APART = "Straße|Strasse|Str|Weg|Allee|Platz|Gasse|Ufer"
+STREETS_BEFORE = "rue|avenue|boulevard|place|chemin|allée|quai|impasse"
+STREETS_FIRST = "Calle|Avenida|Avda|Plaza|Paseo|Carrera"
+_OF = r"(?:(?:de|del|la|las|los|des|du|le|les) |d['’]|l['’])*"
+_NUMBERED_STREET = (rf"(?<![\w.,/-])(?P<street>\d{{1,5}}[A-Za-z]?,? (?:(?:[NSEW]\.? )?(?!The )(?:{_WORD} ){{1,3}}(?:{STREETS_AFTER})\b"
+                    rf"|(?:(?:bis|ter),? )?(?:{STREETS_BEFORE}) {_OF}{_NAME}(?: {_NAME})?))")
+_NAMED_STREET = (rf"\b(?=[{_CAPITAL}])(?P<way>(?:[{_CAPITAL}][^\W\d_]{{2,}}?(?:{STREETS_JOINED})\b\.?|{_NAME} (?:{STREETS_APART})\b\.?"
+                 rf"|(?:{STREETS_FIRST})\b\.? {_OF}{_NAME}(?: {_OF}{_NAME}){{0,2}},?(?: n\.?º)?) \d{{1,4}}[a-z]?)(?![\w.,:/-]\d|\w)")
+_STREET_WORDS = re.compile(rf"(?:{STREETS_AFTER}|{STREETS_APART}|{STREETS_FIRST})\Z")
 # Further digits of a phone number; an IP address after a space is not part of it.
 _GROUPS = r"(?:(?: ?\(\d{1,5}\) ?|[./-]| (?!(?:\d{1,3}\.){3}\d))\d{1,8})*(?!\w)"
 _DATE = re.compile(r"\d\d([./-])\d\d\1(?:\d\d){1,2}(?![./-]?\d)")
@@ -71,16 +94,17 @@ _FOUND = re.compile("|".join((
     r"\b(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)\b[\"']?[ \t]*[=:][ \t]*[\"']?(?P<secret>[A-Za-z0-9/+_.-]{8,})",
     r"(?<![A-Za-z0-9])(?P<accesskey>(?:AKIA|ASIA)[A-Z0-9]{16})(?![A-Za-z0-9])",
     r"(?<![A-Za-z0-9])(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?)(?![A-Za-z0-9])",
-    r"(?=[\d+(])(?:(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.?\w)",
+    r"(?=[\d+(])(?:" + _NUMBERED_STREET + r"|(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.?\w)",
     r"(?<![\w-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])",
     r"(?<![\w+-])(?P<card>[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{3,4}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5})(?![\w-])",
     rf"(?<![\w+])(?<!\d[.,/-])(?P<dialled>(?:\+|00)[1-9]\d*{_GROUPS}|(?:\(0\d{{1,5}}\) ?\d{{1,8}}|0\d+){_GROUPS})",
     r"(?<![\w+])(?<!\d[.,/-])(?P<local>[6-9]\d\d(?:[ -]\d\d){3}|[89]\d[ -]\d{3}(?:[ -]\d\d){2}|8[ -]?\(?\d{3}\)?[ -]?\d{3}(?:[ -]\d\d){2})(?![\w-])",
     r"(?<![\w+])(?<!\d[.,/-])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}|\+\d{9,14})(?![\w-]))",
-    *_PERSONS,
+    *_PERSONS[:2], _NAMED_STREET, *_PERSONS[2:],
 )))
 # Every text with a find has one of these.
-_TRIGGER = r"@|\d{3}|\d\d[ /-]\d\d|\d\.\d|[=:]|AKIA|ASIA|" + "|".join((*MALE_TITLES, *FEMALE_TITLES, *NEUTRAL_TITLES, *CUES, *_GENDERS))
+_TRIGGER = r"@|\d{3}|\d\d[ /-]\d\d|\d\.\d|[=:]|AKIA|ASIA|" + "|".join(
+    (*MALE_TITLES, *FEMALE_TITLES, *NEUTRAL_TITLES, *CUES, *_GENDERS, *PERSON_VERBS, rf"\d[A-Za-z]?,? [\pL.]+ ", r"\pL\.? \d"))
 ENTITIES = "array<struct<kind:string,value:string>>"
 
 
@@ -143,7 +167,10 @@ def find_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
             if length:
                 found.append((start, at, "phone", text[start:at]))
             continue
-        if kind in ("name", "introduced", "person"):
+        if kind in ("street", "way"):
+            found.append((*match.span(), "street", match[0]))
+            continue
+        if kind in ("name", "introduced", "person", "described"):
             for word, role in _name_parts(match["title"], match[kind]):
                 spellings |= dict.fromkeys((word, word.upper(), word.capitalize()), word.lower())
                 if kinds.get(word.lower(), "given") == "given":
@@ -173,22 +200,43 @@ def identity(kind: str, value: str) -> str:
 SAME_LENGTH = 6
 
 
+def _new_name(role: str, like: str, draws: list[int]) -> str:
+    """A made-up name of a role in the script of ``like``."""
+    beginning, middle, end = (part.split() for part in NAMES[role, "cyrillic" if re.match("[Ѐ-ӿ]", like) else "latin"])
+    return beginning[draws[0] % len(beginning)] + middle[draws[1] % len(middle)] + end[draws[2] % len(end)]
+
+
+def _new_street(value: str, draws: Iterator[int], names: int) -> str:
+    """Another number and, of ``names`` parts, another name for a street; its kind and the small words stay."""
+    def word(match: re.Match) -> str:
+        old = match[0]
+        if old[0].isdigit():
+            return str(1 + next(draws) % 9) + "".join(str(next(draws) % 10) for _ in old[1:])
+        if not old[0].isupper() or _STREET_WORDS.match(old):
+            return old
+        joined = re.search(rf"(?<=..)(?:{STREETS_JOINED})\Z", old)
+        new = "-".join(_new_name("family", old, [next(draws) for _ in range(3)]) for _ in range(names))
+        return new + (joined[0] if joined else "")
+    return re.sub(r"\d+|(?<!\d)[^\W\d_]{2,}", word, value)
+
+
 def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     """The replacement of a value: the same for all its mentions, of the same length, script and format.
 
     Letters stay letters of the same case and digits stay digits. Phone numbers
     keep their country, cards their network and whether their checksum holds,
-    account numbers a valid checksum, and addresses their top-level domain. Names come from
-    lists of the same gender and script; repeated attempts join several names.
+    account numbers a valid checksum, and e-mail addresses their top-level domain. Streets keep their
+    kind. Names are built from syllables of the same gender and script; repeated attempts join several.
     Short values have few surrogates of their length. After ``SAME_LENGTH`` attempts, each
     further one is a character longer, so a free one is always found.
     """
     seed = hmac.new(key, f"{kind}\0{identity(kind, value)}\0{attempt}".encode(), hashlib.sha256).digest()
-    stream = np.random.Generator(np.random.PCG64(int.from_bytes(seed))).integers(0, 1 << 30, len(value) + 8 + attempt).tolist()
+    stream = np.random.Generator(np.random.PCG64(int.from_bytes(seed))).integers(0, 1 << 30, (4 * len(value) + 8) * (1 + attempt)).tolist()
     if kind in ("male", "female", "given", "family"):
-        names = NAMES[kind, "cyrillic" if re.match("[Ѐ-ӿ]", value) else "latin"].split()
-        parts = [names[s % len(names)] for s in stream[:1 + (attempt + 1) // 2]]
+        parts = [_new_name(kind, value, stream[3 * i:]) for i in range(1 + (attempt + 1) // 2)]
         return "-".join(parts).upper() if value.isupper() and len(value) > 1 else "-".join(parts)
+    if kind == "street":
+        return _new_street(value, iter(stream), 1 + attempt // SAME_LENGTH)
     if kind == "ip":
         return ".".join(str(1 + s % 254) for s in stream[:4])
     fixed = {"card": 1, "iban": 4, "accesskey": 4}.get(kind, 0)
@@ -266,12 +314,13 @@ def _settle(entities: DataFrame, key: bytes) -> DataFrame:
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """Replace e-mail addresses, phone, card, account and social-security numbers, IP addresses, secrets and names
-    of persons by keyed surrogates.
+    """Replace e-mail and street addresses, phone, card, account and social-security numbers, IP addresses, secrets
+    and names of persons by keyed surrogates.
 
-    Persons are found by a title, a greeting or another phrase before the name, or a
-    common given name with a capitalised word after it; then every mention of
-    a part of the name in that text is replaced.
+    Persons are found by a title, a greeting or another phrase before the name, a
+    common given name with a capitalised word after it, or a phrase such as "lives in"
+    after two capitalised words; then every mention of a part of the name in that text
+    is replaced. Streets need a house number.
 
     Returns ``document`` (a struct of all columns, with the new ``text``) and
     ``replaced`` (the number of replacements). The rest of a text stays as it is.

@@ -85,3 +85,30 @@ def test_short_addresses_do_not_run_out_of_surrogates(documents):
     rows = replace_personal_data(documents([f"Write to {address} today." for address in real]), "k").collect()
     new = [row.document.text.split()[2] for row in rows]
     assert len(set(new)) == 400 and not set(new) & set(real)
+
+
+@pytest.mark.parametrize("text, names", [
+    ("Yuki Tanaka met Priya Sharma.", "Yuki Tanaka Priya Sharma"), ("Aisha Khan and Kwame Mensah left.", "Aisha Khan Kwame Mensah"),
+    ("Zorla Quimby lives in Ohio; Quimby is well.", "Zorla Quimby Quimby"), ("Zorla Quimby wohnt in Bonn.", "Zorla Quimby"),
+    ("The Company lives in fear. Big Data was late.", "")])
+def test_names_of_many_cultures(text, names):
+    assert " ".join(value for *_, value in find_entities(text)) == names
+
+
+@pytest.mark.parametrize("street, form", [
+    ("12 Main Street", r"\d\d \w+ Street"), ("221B Baker St", r"\d{3}B \w+ St"), ("5 Old Mill Road", r"\d \w+ \w+ Road"),
+    ("Hauptstraße 15", r"\w+straße \d\d"), ("Berliner Str. 7a", r"\w+ Str\. \da"), ("3 avenue Victor Hugo", r"\d avenue \w+ \w+"),
+    ("14 bis, rue de la Paix", r"\d\d bis, rue de la \w+"), ("Calle de Alcalá 45", r"Calle de \w+ \d\d")])
+def test_street_addresses(street, form):
+    assert [e[2:] for e in find_entities(f"Post an: {street}, bitte.")] == [("street", street)]
+    new = [surrogate(b"k", "street", street, attempt) for attempt in range(3)]
+    assert len({street, *new}) == 4 and all(re.fullmatch(form, value) for value in new)
+
+
+def test_numbers_beside_other_words_are_no_streets():
+    assert not list(find_entities("In 2020 The Main Road opened. Er belegte Platz 3 von 12. On 12 May Alice left Unit 7."))
+
+
+def test_a_large_name_space_needs_few_redraws():
+    names = {surrogate(b"k", "family", f"Name{i}", 0) for i in range(500)}
+    assert len(names) > 450 and not any("-" in name for name in names)
