@@ -41,8 +41,8 @@ def _contexts(data: np.ndarray, order: int) -> np.ndarray:
     return context
 
 
-class ContextTrees:
-    """Frozen context trees of depth three, one per language, as tables of code lengths in bits.
+class ContextTree:
+    """The frozen context tree of one language, of depth three, holding only what was seen.
 
     In a context, a byte seen ``n`` times among ``t`` bytes of ``u`` kinds has
     probability ``n / (t + u)``; the escape ``u / (t + u)`` is shared out among the
@@ -50,43 +50,50 @@ class ContextTrees:
     probabilities that add up to one, down to equal ones below the empty context.
     """
 
-    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
-        """``counts``: per language the distinct runs of four bytes (as numbers) and how often each stands."""
-        lower = [np.full((1, 256), 1 / 256) for _ in counts]
-        lower_at, tables, first = np.zeros(1, np.int64), [], 0
-        self.longest = None
-        for order in range(4):
-            keys = [k & np.uint32((1 << 8 * (order + 1)) - 1) for k, _ in counts]
-            known = np.unique(np.concatenate([k >> np.uint32(8) for k in keys]))
-            parent = lower_at[known & np.uint32((1 << 8 * max(order - 1, 0)) - 1)]
-            level = []
-            for (_, n), key, below in zip(counts, keys, lower):
-                seen = np.zeros((len(known), 256))
-                np.add.at(seen, (np.searchsorted(known, key >> np.uint32(8)), key & np.uint32(255)), n)
-                total, kinds = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
-                shorter = below[parent]
-                open_share = np.where(seen > 0, 0, shorter)
-                escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1)
-                level.append(np.where(seen > 0, seen / np.maximum(total + kinds, 1),
-                                      escape * open_share / np.maximum(open_share.sum(1, keepdims=True), 1e-300)))
-            tables.append(np.stack(level, axis=-1))
-            # Every context of this length, known or not, points at the longest known end of it.
-            places = np.zeros(1, np.int32) if order == 0 else np.tile(self.longest, 256)
-            places[known] = first + np.arange(len(known))
-            self.longest = places.astype(np.int32)
-            lower, lower_at = level, np.zeros(1 << 8 * order, np.int32) if order < 3 else None
-            if order < 3:
-                lower_at[known] = np.arange(len(known))
-            first += len(known)
-        self.bits = -np.log2(np.concatenate(tables)).astype(np.float32).reshape(-1, len(counts))
-
-    def code_lengths(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Bits that each language's tree takes for each text (without the three spaces before it)."""
-        place = self.longest[_contexts(data, 3)].astype(np.int64) * 256 + data[3:]
-        lengths = np.concatenate([np.zeros((3, self.bits.shape[1]), np.float32), self.bits[place]])
+    def __init__(self, runs: np.ndarray, counts: np.ndarray):
+        """``runs``: distinct runs of four bytes as numbers; ``counts``: how often each stands."""
+        self.levels = []
+        for order in range(4 if len(runs) else 0):
+            seen, at = np.unique(runs & np.uint32((1 << 8 * (order + 1)) - 1), return_inverse=True)
+            n = np.bincount(at, counts)
+            contexts, owner, kinds = np.unique(seen >> np.uint32(8), return_inverse=True, return_counts=True)
+            weight = np.bincount(owner, n) + kinds
+            others = 1 - np.bincount(owner, np.exp2(-self.bits(seen)))
+            self.levels.append((seen, np.log2(weight[owner] / n), contexts,
+                                np.log2(weight * np.maximum(others, 1e-12) / kinds)))
+
+    def bits(self, runs: np.ndarray) -> np.ndarray:
+        """Code length of the last byte of each run of four after the three before it."""
+        bits, left = np.zeros(len(runs)), np.arange(len(runs))
+        for order in range(len(self.levels) - 1, -1, -1):
+            seen, codes, contexts, escapes = self.levels[order]
+            wanted = runs[left] & np.uint32((1 << 8 * (order + 1)) - 1)
+            at = np.searchsorted(seen, wanted)
+            found = seen.take(at, mode="clip") == wanted
+            bits[left[found]] += codes[at[found]]
+            left, context = left[~found], wanted[~found] >> np.uint32(8)
+            at = np.searchsorted(contexts, context)
+            known = contexts.take(at, mode="clip") == context
+            bits[left[known]] += escapes[at[known]]
+        bits[left] += 8
+        return bits
+
+
+def code_lengths(trees: list[ContextTree], data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Bits that each tree takes for each text (without the three spaces before it).
+
+    Every distinct run is looked up once per tree.
+    """
+    runs = _contexts(data, 3) << np.uint32(8) | data[3:]
+    distinct = np.unique(runs)
+    place = np.searchsorted(distinct, runs)
+    lengths, total = np.zeros(len(data)), np.empty((len(bounds) - 1, len(trees)))
+    for i, tree in enumerate(trees):
+        lengths[3:] = tree.bits(distinct)[place]
         for ahead in range(3):
             lengths[bounds[:-1] + ahead] = 0
-        return np.add.reduceat(lengths, bounds[:-1], axis=0, dtype=np.float64)
+        total[:, i] = np.add.reduceat(lengths, bounds[:-1])
+    return total
 
 
 def count_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -111,8 +118,8 @@ def _counted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 @lru_cache(maxsize=1)
-def _trees(model: tuple[tuple[bytes, bytes], ...]) -> ContextTrees:
-    return ContextTrees([(np.frombuffer(k, np.uint32), np.frombuffer(n, np.int64)) for k, n in model])
+def _trees(model: tuple[tuple[bytes, bytes], ...]) -> list[ContextTree]:
+    return [ContextTree(np.frombuffer(k, np.uint32), np.frombuffer(n, np.int64)) for k, n in model]
 
 
 def identify_languages(docs: DataFrame, examples: DataFrame) -> DataFrame:
@@ -120,9 +127,10 @@ def identify_languages(docs: DataFrame, examples: DataFrame) -> DataFrame:
 
     ``examples`` has ``doc_id``, ``text`` and ``lang``. The trees are fitted on about
     ``SAMPLE_DOCS`` examples per language: those whose hash lies in the share that this
-    number is of all. Of a longer example, they take ``SAMPLE_CHARS`` characters from some place. Returns ``doc_id``, ``lang_pred`` (the language
-    whose tree codes the text shortest) and ``score`` (its probability, all
-    languages being equally likely beforehand).
+    number is of all. Of a longer example, they take ``SAMPLE_CHARS`` characters from
+    some place. Returns ``doc_id``, ``lang_pred`` (the language whose tree codes the
+    text shortest) and ``score`` (its probability, all languages being equally likely
+    beforehand). Repeated ids are repeated in the result.
 
     A null text, one without a letter, and every text if there are no examples,
     is ``und`` with score 0. Ties go to the first language in alphabetical order.
@@ -149,7 +157,7 @@ def identify_languages(docs: DataFrame, examples: DataFrame) -> DataFrame:
                 spoken = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
                 best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
                 if trees:
-                    bits = trees.code_lengths(*folded(texts))
+                    bits = code_lengths(trees, *folded(texts))
                     best = bits.argmin(axis=1)
                     score = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
                 names = [languages[b] if s and trees else UNDETERMINED for b, s in zip(best, spoken)]

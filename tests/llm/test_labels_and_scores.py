@@ -4,10 +4,11 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rxmart.llm.language_id import ContextTrees, identify_languages
+from rxmart.llm.language_id import ContextTree, code_lengths, count_runs, folded, identify_languages
 from rxmart.llm.licenses import evaluate, scan_licenses, scan_text, to_postfix
 from rxmart.llm.lm_scoring import BACKOFF, score_fluency
 from rxmart.llm.quality_rules import binomial_tail, judge_quality
@@ -58,10 +59,41 @@ def test_licence_notices(documents):
                     (4, 0, None, None, "", ""), (4, 0, None, None, "", "gpl")]
 
 
-def test_context_trees_give_probabilities_that_add_up():
-    runs, counts = np.unique(np.frombuffer(b"abcabdabcxabcabdaaaa" * 3, "<u4"), return_counts=True)
-    trees = ContextTrees([(runs, counts), (runs[:2], counts[:2])])
-    assert np.allclose(np.exp2(-trees.bits.astype(float)).reshape(-1, 256, 2).sum(axis=1), 1, atol=1e-4)
+def _plain_probability(counts: Counter, context: bytes, byte: int) -> float:
+    """The same model with dictionaries: escapes share what is left among bytes not seen in the context."""
+    def seen_after(ctx):
+        after = Counter()
+        for run, n in counts.items():
+            if run[:3].endswith(ctx):
+                after[run[3]] += n
+        return after
+
+    shares = {b: 1 / 256 for b in range(256)}
+    for order in range(4):
+        after = seen_after(context[3 - order:])
+        total = sum(after.values()) + len(after)
+        if after:
+            rest = sum(p for b, p in shares.items() if b not in after)
+            shares = {b: after[b] / total if b in after else len(after) / total * p / rest for b, p in shares.items()}
+    return shares[byte]
+
+
+def test_context_trees_equal_a_plain_model():
+    data, _ = folded(pa.array(["abcab dabcx abéab daaaa"]))
+    counts = Counter(data[i:i + 4].tobytes() for i in range(len(data) - 3))
+    tree = ContextTree(*count_runs(pa.array(["abcab dabcx abéab daaaa"])))
+    for context in (b"   ", b"abc", b"zab", b"zzb", b"zzz"):
+        runs = np.array([int.from_bytes(context + bytes([b])) for b in range(256)], np.uint32)
+        found = np.exp2(-tree.bits(runs))
+        assert found.sum() == pytest.approx(1)
+        assert found == pytest.approx([_plain_probability(counts, context, b) for b in range(256)])
+    texts = pa.array(["abc", "", "dab x"])
+    empty = ContextTree(np.empty(0, np.uint32), np.empty(0, np.int64))
+    lengths = code_lengths([tree, empty], *folded(texts))
+    padded = [b"   " + t.encode() for t in texts.to_pylist()]
+    assert lengths[:, 0] == pytest.approx([
+        -sum(math.log2(_plain_probability(counts, t[i - 3:i], t[i])) for i in range(3, len(t))) for t in padded])
+    assert lengths[:, 1].tolist() == [24, 0, 40]
 
 
 def test_languages_are_told_apart(documents):
