@@ -9,7 +9,7 @@ follows from one directory entry and one block. Small ids take one byte.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -108,19 +108,53 @@ def write_token_codes(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     ordered.sortWithinPartitions("doc_id").mapInArrow(encode, SEGMENTS).write.parquet(path)
 
 
-def read_token_codes(spark: SparkSession, path: str) -> DataFrame:
-    """Every document of written token codes: ``doc_id``, ``start`` (ids before it), ``n_tokens``, ``ids`` (binary).
+def _segment_starts(segments: DataFrame) -> DataFrame:
+    """``part``, ``segment``, ``start`` (ids before the segment) and ``n_tokens``, without reading any codes.
 
     Starts are running sums over the segments of a part, after the totals of
     the parts before it (one row per part).
     """
-    segments = spark.read.schema(SEGMENTS).parquet(path)
     parts = segments.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("part_start"))
     earlier = Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    starts = segments.select("part", "segment", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)).alias("inside"))
-    starts = starts.join(parts, "part").select("part", "segment", (F.col("part_start") + F.col("inside")).alias("start"))
+    starts = segments.select("part", "segment", "n_tokens", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)).alias("inside"))
+    return starts.join(parts, "part").select(
+        "part", "segment", (F.col("part_start") + F.col("inside")).alias("start"), "n_tokens")
+
+
+def read_tokens(spark: SparkSession, path: str, positions: Sequence[int]) -> DataFrame:
+    """The ids at the given places of written token codes: ``position`` (ids before it) and ``token``.
+
+    Finds the segments that hold the positions from their sizes, then reads the
+    codes of these segments only and takes each id by itself, without decoding
+    the rest. The positions pass through the driver, so ask for a list, not for a
+    corpus. Repeated positions give one row, those outside the corpus none.
+    """
+    segments = spark.read.schema(SEGMENTS).parquet(path)
+    asked = F.lit(np.unique(np.array(positions, np.int64)).tolist()).cast("array<long>")
+    held = F.filter(asked, lambda p: (p >= F.col("start")) & (p < F.col("start") + F.col("n_tokens")))
+    places = {(row.part, row.segment): (row.start, row.held) for row in
+              _segment_starts(segments).select("part", "segment", "start", held.alias("held")).where("size(held) > 0").collect()}
+    wanted = F.lit(False)
+    for part in {part for part, _ in places}:
+        wanted |= (F.col("part") == part) & F.col("segment").isin([segment for p, segment in places if p == part])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, number, codes in zip(*(column.to_pylist() for column in batch.columns)):
+                start, held = places[part, number]
+                segment = Segment(codes)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(held, pa.int64()), pa.array([segment[p - start] for p in held], pa.int64())], ["position", "token"])
+
+    return segments.where(wanted).select("part", "segment", "codes").mapInArrow(look_up, "position long, token long")
+
+
+def read_token_codes(spark: SparkSession, path: str) -> DataFrame:
+    """Every document of written token codes: ``doc_id``, ``start`` (ids before it), ``n_tokens``, ``ids`` (binary)."""
+    segments = spark.read.schema(SEGMENTS).parquet(path)
+    starts = _segment_starts(segments).drop("n_tokens")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

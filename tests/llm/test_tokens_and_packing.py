@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from rxmart.llm.packing import pack_documents
-from rxmart.llm.token_codes import Segment, encode_segment, read_token_codes, write_token_codes
+from rxmart.llm.token_codes import Segment, encode_segment, read_token_codes, read_tokens, write_token_codes
 from rxmart.llm.tokens import PartTokenizer
 
 PIECES = ["a", "B", "é", " ", " ", "\n", "\t", "'", "'t", "'ll", "3", "½", "!", "##", "×", "ß", "Ж", "中", "́", "İ", "😀",
@@ -68,3 +68,15 @@ def test_stored_codes_read_back_in_order(spark, documents, word_tokenizer, tmp_p
         at += len(ids)
     write_token_codes(documents([]), str(tmp_path / "none"), word_tokenizer)
     assert read_token_codes(spark, str(tmp_path / "none")).isEmpty()
+
+
+def test_single_tokens_are_read_from_their_segments_only(spark, documents, word_tokenizer, tmp_path):
+    path = str(tmp_path / "codes")
+    write_token_codes(documents(TEXTS).repartition(3), path, word_tokenizer)
+    corpus = [token for ids in _expected(word_tokenizer, TEXTS, 2) for token in ids]
+    asked = [0, 1, 5, 5, len(corpus) // 2, len(corpus) - 1, len(corpus), -1]
+    found = read_tokens(spark, path, asked)
+    assert sorted(tuple(r) for r in found.collect()) == [(p, corpus[p]) for p in sorted(set(asked[:6]))]
+    one = read_tokens(spark, path, [1])._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(part," in one and "segment" in one.split("PushedFilters")[1]
+    assert read_tokens(spark, path, []).isEmpty()
