@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxmart.operators.groups import linked_groups
-from rxmart.plans import linkage, patterns, refresh, territories, totals
+from rxmart.plans import cube, linkage, patterns, refresh, territories, totals
 from rxmart.sources.tables import TableStore
 from tests.fixtures import golden_raw
 
@@ -122,6 +122,26 @@ def test_switches_with_gaps_ties_and_returns(spark):
     assert sorted(tuple(r)[3:] for r in found) == [(4, "A", 2, "B", 6), (6, "B", 4, "A", None), (7, "A", 6, "C", None)]
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cube_counts_each_prescriber_once_without_multiplying_sales(spark):
+    rows = [("P1", "A", 1, 5, 1, 1.1), ("P1", "B", 2, 5, 1, 1.1), ("P1", "A", 4, -5, 1, None), ("P2", "A", 1, None, 1, 0.2),
+            ("P3", "X", 12, 1, 1, 0.3), (None, "X", 12, 1, 1, 0.3), ("P2", "A", None, 7, 1, 0.1)]
+    products = spark.createDataFrame([_product(b, b) for b in "AB"], PRODUCTS)
+    people = spark.createDataFrame([("P1", "FM"), ("P2", None)], "prescriber_id string, specialty string")
+    found = cube.sales_cube(spark.createDataFrame(rows, SALES), products, people)
+    assert "Expand" not in _plan(found)
+    by_group = {tuple(r)[:5]: tuple(r)[5:] for r in found.collect()}
+    assert by_group["", None, None, None, None] == (14, 3.1, 3)
+    assert by_group["quarter", None, None, None, "Q1"] == (10, 2.4, 1)
+    assert by_group["quarter", None, None, None, None] == (7, 0.1, 1)
+    assert by_group["market_code,quarter", "M1", None, None, "Q2"] == (-5, None, 0)
+    assert by_group["specialty", None, None, "FM", None] == (5, 2.2, 1)
+    assert by_group["specialty", None, None, None, None] == (9, 0.9, 2)
+
+
 def test_unusual_months_of_constant_and_short_series(spark):
     def series(prescriber, values):
         return [(prescriber, "A", m, v, 1, 1.0) for m, v in enumerate(values, 1)]
