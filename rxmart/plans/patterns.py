@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.plans.reports import pack_attributes, prescriber_pack_totals
@@ -12,35 +12,46 @@ from rxmart.session import checkpoint_root
 MONTHS = range(1, 13)
 
 
+def monthly_units(sales: DataFrame) -> DataFrame:
+    """TRX units per prescriber and pack, with the months side by side (``m1`` to ``m12``).
+
+    Months are summed before the only shuffle, which moves one row per pair and task.
+    """
+    return sales.groupBy("prescriber_id", "product_id").agg(*(
+        F.sum(F.when(F.col("month_num") == m, F.col("t_rx_unit"))).alias(f"m{m}") for m in MONTHS))
+
+
 def leading_brands(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """The brand with the most TRX units per market, prescriber and month.
+    """Per market and prescriber the ``leaders``: of each month, in order, the brand with the most TRX units.
 
-    Months without a positive sum, or with several brands at the top, have no row.
+    Months without a positive sum, or with several brands at the top, are left out.
     """
     market = ["market_code", "market_name"]
     packs = pack_attributes(products.dropna(subset=[*market, "brand_name"]), *market, "brand_name")
-    month = [*market, "prescriber_id", "month_num"]
-    units = sales.join(packs, "product_id").groupBy(*month, "brand_name").agg(F.sum("t_rx_unit").alias("units")).where("units > 0")
-    # Of brands with equal units one aggregate takes the last name and the other the first.
-    top = units.groupBy(*month).agg(F.max(F.struct("units", "brand_name")).brand_name.alias("brand"),
-                                    F.min(F.struct(-F.col("units"), "brand_name")).brand_name.alias("first"))
-    return top.where("brand = first").drop("first")
+    brands = monthly_units(sales).join(packs, "product_id").groupBy(*market, "prescriber_id", "brand_name").agg(
+        *(F.sum(f"m{m}").alias(f"m{m}") for m in MONTHS))
+    units = F.array(*(f"m{m}" for m in MONTHS))
+    listed = brands.select(*market, "prescriber_id", F.struct("brand_name", units.alias("units")).alias("brand")).groupBy(
+        *market, "prescriber_id").agg(F.collect_list("brand").alias("brands"))
+    month = """filter(transform(sequence(1, 12), m -> struct(m as month_num, array_max(transform(brands, b -> b.units[m - 1])) as most)), m -> m.most > 0)"""
+    first = f"transform({month}, m -> struct(m.month_num, filter(brands, b -> b.units[m.month_num - 1] = m.most).brand_name as top))"
+    return listed.selectExpr(*market, "prescriber_id", f"transform(filter({first}, m -> size(m.top) = 1), "
+                             "m -> struct(m.month_num, m.top[0] as brand)) as leaders")
 
 
 def brand_switching(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Months in which a prescriber's leading brand in a market is not the leader before.
 
     ``last_month`` is the last month that ``from_brand`` led before, and ``back_month`` the first
-    in which it leads again. Months without a leader are passed over. All windows
-    share one shuffle: a prescriber has at most twelve months in a market.
+    in which it leads again. Months without a leader are passed over. A prescriber has at most
+    twelve leaders in a market, which are compared within their row.
     """
-    who = ["market_code", "market_name", "prescriber_id"]
-    months = Window.partitionBy(*who).orderBy("month_num")
-    same_brand = Window.partitionBy(*who, "brand").orderBy("month_num")
-    again = leading_brands(sales, products).withColumn("again", F.lead("month_num").over(same_brand))
-    before = [F.lag(c).over(months).alias(name) for c, name in (("brand", "from_brand"), ("month_num", "last_month"), ("again", "back_month"))]
-    return again.select(*who, "month_num", "brand", *before).where("brand <> from_brand").select(
-        *who, "month_num", "from_brand", "last_month", F.col("brand").alias("to_brand"), "back_month")
+    switches = """transform(filter(sequence(1, size(leaders) - 1), i -> leaders[i].brand <> leaders[i - 1].brand), i -> struct(
+        leaders[i].month_num as month_num, leaders[i - 1].brand as from_brand, leaders[i - 1].month_num as last_month,
+        leaders[i].brand as to_brand, array_min(filter(leaders, l -> l.month_num > leaders[i].month_num
+        and l.brand = leaders[i - 1].brand).month_num) as back_month))"""
+    return leading_brands(sales, products).where("size(leaders) > 1").selectExpr(
+        "market_code", "market_name", "prescriber_id", f"inline({switches})")
 
 
 def _median(values: str) -> str:
@@ -52,13 +63,10 @@ def unusual_sales_months(sales: DataFrame, least_months: int = 6, times: float =
     """Months whose TRX units lie far from the median of their prescriber and pack.
 
     Far is more than ``units`` and more than ``times`` the median distance of all the pair's
-    months. Pairs with fewer than ``least_months`` months are left out. A pair's months are
-    summed side by side before the only shuffle, which moves one row per pair and task.
+    months. Pairs with fewer than ``least_months`` months are left out.
     """
-    monthly = sales.groupBy("prescriber_id", "product_id").agg(*(
-        F.sum(F.when(F.col("month_num") == m, F.col("t_rx_unit"))).alias(f"m{m}") for m in MONTHS))
     listed = ", ".join(f"struct({m} as month_num, m{m} as trx_unit)" for m in MONTHS)
-    pairs = (monthly.selectExpr("prescriber_id", "product_id", f"filter(array({listed}), m -> m.trx_unit is not null) months")
+    pairs = (monthly_units(sales).selectExpr("prescriber_id", "product_id", f"filter(array({listed}), m -> m.trx_unit is not null) months")
              .where(F.size("months") >= least_months)
              .withColumn("sorted", F.expr("array_sort(months.trx_unit)"))
              .withColumn("median_unit", F.expr(_median("sorted")))

@@ -126,6 +126,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_switches_are_found_within_a_row(spark):
+    found = patterns.brand_switching(spark.createDataFrame([], SALES), spark.createDataFrame([_product("A", "A")], PRODUCTS))
+    assert "Window" not in _plan(found) and "SortAggregate" not in _plan(found)
+
+
 def test_cube_counts_each_prescriber_once_without_multiplying_sales(spark):
     rows = [("P1", "A", 1, 5, 1, 1.1), ("P1", "B", 2, 5, 1, 1.1), ("P1", "A", 4, -5, 1, None), ("P2", "A", 1, None, 1, 0.2),
             ("P3", "X", 12, 1, 1, 0.3), (None, "X", 12, 1, 1, 0.3), ("P2", "A", None, 7, 1, 0.1)]
