@@ -14,26 +14,36 @@ def _segment(length: str, number: str, parts: int) -> tuple[str, str]:
     return f"{first} + 1", f"(({number} + 1) * {length}) div {parts} - {first}"
 
 
+def sought_segments(entries: DataFrame, edits: int) -> DataFrame:
+    """Every segment that a text within ``edits`` edits of an entry, and no longer than it, can share with the entry.
+
+    A text cut into one more segment than there are edits keeps at least one segment
+    whole. One of these has at most as many edits before it as segments, and after it too,
+    which bounds how far it moved: with two edits, twelve segments an entry are enough.
+    """
+    start, size = _segment("n", "i", edits + 1)
+    longer = "length(description) - n"
+    places = f"""array_distinct(flatten(flatten(transform(sequence(greatest(length(description) - {edits}, 0), length(description)), n ->
+        transform(sequence(0, {edits}), i -> transform(
+            filter(sequence(greatest(-i, {longer} + i - {edits}), least(i, {longer} + {edits} - i)),
+                   d -> {start} + d >= 1 and {start} + d + {size} - 1 <= length(description)),
+            d -> struct(n as size, i, substring(description, int({start} + d), int({size})) as segment)))))))"""
+    return entries.selectExpr("block", "id a", "description", f"inline({places})")
+
+
 def similar_descriptions(entries: DataFrame, edits: int) -> DataFrame:
     """Pairs ``a``, ``b`` of ids whose ``description`` differs by at most ``edits`` edits within the same ``block``.
 
-    ``entries`` has one row per ``block`` and ``description``. A text cut into one more
-    segment than there are edits keeps at least one segment whole, and the edits move
-    that by no more than their number. So entries are joined on segments of the shorter text,
-    and only pairs that share one are compared; no pair within the limit is missed.
+    ``entries`` has one row per ``block`` and ``description``. They are joined on segments of the
+    shorter text (see :func:`sought_segments`), and only pairs that share one are compared; no pair
+    within the limit is missed.
     """
-    parts = edits + 1
-    start, size = _segment("length(description)", "i", parts)
+    start, size = _segment("length(description)", "i", edits + 1)
     known = entries.selectExpr("block", "id b", "description other", f"inline(transform(sequence(0, {edits}), "
                                f"i -> struct(length(description) as size, i, substring(description, int({start}), int({size})) as segment)))")
-    start, size = _segment("n", "i", parts)
-    places = f"""array_distinct(flatten(flatten(transform(sequence(greatest(length(description) - {edits}, 0), length(description)), n ->
-        transform(sequence(0, {edits}), i -> transform(
-            filter(sequence(-{edits}, {edits}), d -> {start} + d >= 1 and {start} + d + {size} - 1 <= length(description)),
-            d -> struct(n as size, i, substring(description, int({start} + d), int({size})) as segment)))))))"""
-    sought = entries.selectExpr("block", "id a", "description", f"inline({places})")
     near = F.levenshtein("description", "other", edits).between(0, edits)
-    return sought.join(known, ["block", "size", "i", "segment"]).where((F.col("a") != F.col("b")) & near).select("a", "b").distinct()
+    return sought_segments(entries, edits).join(known, ["block", "size", "i", "segment"]).where(
+        (F.col("a") != F.col("b")) & near).select("a", "b").distinct()
 
 
 def same_prescriber_ids(entries: DataFrame, edits: int = 2) -> DataFrame:

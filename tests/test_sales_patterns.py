@@ -40,6 +40,11 @@ def test_similar_descriptions_equal_brute_force(spark):
     assert {frozenset(r) for r in found} == expected
 
 
+def test_few_segments_are_sought_per_entry(spark):
+    entry = spark.createDataFrame([("1", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "P1")], "block string, description string, id string")
+    assert linkage.sought_segments(entry, 2).count() == 12
+
+
 def test_one_person_under_several_ids(spark):
     # Made-up people: P1 to P3 are linked in a chain, P4 is the same text at another ZIP, P5 and P6 are equal.
     rows = [("P3", "Ann", "Berg", "1 Main St", "1"), ("P1", "An", "Berg", "1 Main St.,.", "1"), ("P2", "An", "Berg", "1 Main St.", "1"),
