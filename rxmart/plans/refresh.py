@@ -9,7 +9,7 @@ after a stop leaves each table with the rows of one clean run.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,7 +96,7 @@ def store_conformed(store: TableStore, bronze: dict[str, DataFrame]) -> dict[str
     first = store_all(store, {
         "sl_geo_hierarchy": conform.sl_geo_hierarchy(bronze["bs_geo_hierarchy"]),
         "sl_market_definition": conform.sl_market_definition(bronze["bs_market_definition"]),
-        "sl_sales": conform.sl_sales(bronze["bs_sales"]),
+        "sl_sales": conform.sl_sales(bronze["bs_sales"], whole=True),
         "sl_prescriber": conform.sl_prescriber(bronze["bs_prescriber"]),
         "sl_prescriber_address": conform.sl_prescriber_address(bronze["bs_prescriber_address"]),
         "sl_zip_to_terr": conform.sl_zip_to_terr(bronze["bs_zip_to_terr"]),
@@ -182,7 +182,7 @@ def append_sales_batch(store: TableStore, batch: DataFrame, batch_id: str) -> di
     its part, so it never counts twice. Reports read the batch and the totals of earlier sales.
     """
     bronze = store.write_part(normalize_headers(batch), "bs_sales", batch_id)
-    store.write_part(conform.sl_sales(bronze), "sl_sales", batch_id)
+    store.write_part(conform.sl_sales(bronze, whole=True), "sl_sales", batch_id)
     return update_reports(store)
 
 
@@ -191,12 +191,12 @@ def correct_sales(store: TableStore, correction: DataFrame, batch_id: str) -> di
     """Apply a wide sales extract that corrects refreshed tables, update all five reports and return them.
 
     For every prescriber and pack that it names, its rows take the place of all
-    earlier ones in ``bs_sales`` and ``sl_sales``; other pairs keep theirs. Applying
-    it again changes nothing. A batch that is sent again later brings its own
+    earlier ones in ``bs_sales`` and ``sl_sales``; other pairs keep theirs. Only the wide
+    rows are searched, and the monthly ones are built from what is left. Applying it again changes nothing. A batch that is sent again later brings its own
     rows back, so send the correction again after it.
     """
-    bronze = store.replace_keys(normalize_headers(correction), "bs_sales", batch_id, [clean_code("psbr_id"), clean_id("prod_id")])
-    store.replace_keys(conform.sl_sales(bronze), "sl_sales", batch_id, [F.col("prescriber_id"), F.col("product_id")])
+    store.replace_keys(normalize_headers(correction), "bs_sales", batch_id, [clean_code("psbr_id"), clean_id("prod_id")],
+                       {"sl_sales": partial(conform.sl_sales, whole=True)})
     return update_reports(store)
 
 

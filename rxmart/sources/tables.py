@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,12 +80,17 @@ class TableStore:
             schema = next((df.schema for df in tables.values()), None) or self._part_schema(name)
             self._publish_parts(name, kept | new, schema, self.comment(name) if self.exists(name) else None)
 
-    def replace_keys(self, df: DataFrame, name: str, part: str, keys: list[Column]) -> DataFrame:
+    def replace_keys(self, df: DataFrame, name: str, part: str, keys: list[Column],
+                     derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> DataFrame:
         """Add ``df`` as a part whose rows take the place of all rows with the same ``keys``, and return its rows.
 
         One job writes all parts that hold such rows anew, and they change at the
         moment when the new part appears. Calling it again, also after a stop, gives the
         same table. Rows with a NULL key replace nothing.
+
+        ``derived`` names further tables whose parts are built, each by the given function, from the parts
+        of the same name here. Their changed parts are built anew and appear first, so that a call after a
+        stop finds the rows to replace and builds them again.
         """
         path, schema = self._stored(df, name), df.schema
         new = self.spark.read.schema(schema).parquet(path)
@@ -100,8 +106,12 @@ class TableStore:
             rows.where(F.col("part_number").isin(touched)).join(replaced, same, "left_anti").write.partitionBy("part_number").parquet(folder)
             left = self.spark.read.schema(rows.schema).parquet(folder).select("part_number").distinct().collect()
             changed = dict.fromkeys(others[i] for i in touched) | {others[r[0]]: f"{folder}/part_number={r[0]}" for r in left}
+        now = changed | {part: path}
+        for table, build in (derived or {}).items():
+            self.write_parts({p: build(self.spark.read.schema(schema).parquet(f)) for p, f in now.items() if f}, table,
+                             {p for p, f in now.items() if not f})
         with _PUBLISHING:
-            parts = self.parts(name) | changed | {part: path}
+            parts = self.parts(name) | now
             self._publish_parts(name, {p: f for p, f in parts.items() if f}, schema, self.comment(name))
         return new
 

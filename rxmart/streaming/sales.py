@@ -33,7 +33,7 @@ def sales_ingest_stream(spark: SparkSession, source_dir: str, sink_dir: str, che
     the source offsets in the checkpoint, so every input row contributes its
     twelve rows exactly once across restarts.
     """
-    long = conform.sl_sales(sales_file_stream(spark, source_dir, max_files_per_trigger))
+    long = conform.sl_sales(sales_file_stream(spark, source_dir, max_files_per_trigger), whole=True)
     writer = (long.writeStream.format("parquet").outputMode("append")
               .option("path", sink_dir).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

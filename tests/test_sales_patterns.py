@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxmart.operators.groups import linked_groups
-from rxmart.plans import cube, linkage, patterns, refresh, territories, totals
+from rxmart.plans import conform, cube, linkage, patterns, refresh, territories, totals
 from rxmart.sources.tables import TableStore
 from tests.fixtures import golden_raw
 
@@ -96,6 +96,35 @@ def test_a_batch_reads_only_itself_and_stored_totals(spark, monkeypatch):
     assert {parts for parts in read if parts[0] == "sl_sales"} == {("sl_sales", "late")}
 
 
+def test_totals_move_one_row_per_pair(spark):
+    rows = [("P1", "A", 1, 5, 1, 0.1), ("P1", "A", 3, 2, None, 0.2), ("P1", "A", 4, None, None, None), ("P1", "A", None, 1, 1, 1.0)]
+    found = totals.quarterly_totals(spark.createDataFrame(rows, SALES))
+    assert {tuple(r) for r in found.collect()} == {("P1", "A", 1, 7, 1, 0.3), ("P1", "A", 4, None, None, None), ("P1", "A", None, 1, 1, 1.0)}
+    keys = found._jdf.queryExecution().executedPlan().toString().split("hashpartitioning(")[1].split(", 8)")[0]
+    assert keys.count("#") == 2
+
+
+def test_corrections_search_only_wide_rows(spark, monkeypatch):
+    raw, store, searched = golden_raw(spark), _store(spark), []
+    refresh.refresh_all(store, raw)
+    original = TableStore.replace_keys
+
+    def noted(self, df, name, *args):
+        searched.append(name)
+        return original(self, df, name, *args)
+
+    monkeypatch.setattr(TableStore, "replace_keys", noted)
+    refresh.correct_sales(store, raw["rx_sales"].where("prod_id = '102'"), "correction")
+    assert searched == ["bs_sales"] and set(store.parts("sl_sales")) == set(store.parts("bs_sales"))
+
+
+def test_whole_sales_are_reshaped_without_expand(spark):
+    raw = golden_raw(spark)["rx_sales"]
+    whole, pruned = conform.sl_sales(raw, whole=True), conform.sl_sales(raw)
+    assert whole.dtypes == pruned.dtypes and sorted(map(str, whole.collect())) == sorted(map(str, pruned.collect()))
+    assert "Expand" not in whole._jdf.queryExecution().executedPlan().toString()
+
+
 def test_deliveries_are_read_once_and_leave_after_the_span(spark):
     store = _store(spark)
 
