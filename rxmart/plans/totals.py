@@ -10,18 +10,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.functions.measures import dollars_to_double
-from rxmart.plans.reports import trx_sums
+from rxmart.functions.measures import dollars_to_double, exact_dollars
 from rxmart.sources.tables import TableStore
 
 TOTALS = "sales_totals"
 ROLLING = "rolling_sales_totals"
+# First months of the quarters; NULL stands for unknown months.
+QUARTER_STARTS = (1, 4, 7, 10, None)
 
 
 def quarterly_totals(sales: DataFrame) -> DataFrame:
-    """TRX totals per prescriber, pack and quarter; ``month_num`` is the quarter's first month."""
-    quarter = (F.floor((F.col("month_num") - 1) / 3) * 3 + 1).cast("int").alias("month_num")
-    return sales.groupBy("prescriber_id", "product_id", quarter).agg(*trx_sums("t_rx_unit", "t_rx_vol", "cents")).select(
+    """TRX totals per prescriber, pack and quarter; ``month_num`` is the quarter's first month.
+
+    Quarters are summed side by side, so the only shuffle moves one row per pair and task, and
+    all rows of a pair are stored together: reports add them up before they move them again.
+    """
+    sums, listed = [], []
+    for i, month in enumerate(QUARTER_STARTS):
+        own = F.col("quarter").eqNullSafe(F.lit(month))
+        sums += [F.sum(F.when(own, F.col(c))).alias(f"{c}_{i}") for c in ("unit", "vol", "cents")] + [F.count(F.when(own, 1)).alias(f"sold_{i}")]
+        listed.append(f"struct(cast({'null' if month is None else month} as int) as month_num, unit_{i} as t_rx_unit, "
+                      f"vol_{i} as t_rx_vol, cents_{i} as cents, sold_{i} as sold)")
+    quarter = (F.floor((F.col("month_num") - 1) / 3) * 3 + 1).cast("int").alias("quarter")
+    pairs = sales.select("prescriber_id", "product_id", F.col("t_rx_unit").alias("unit"), F.col("t_rx_vol").alias("vol"),
+                         exact_dollars("t_rx_dollar").alias("cents"), quarter).groupBy("prescriber_id", "product_id").agg(*sums)
+    return pairs.selectExpr("prescriber_id", "product_id", f"inline(array({', '.join(listed)}))").where("sold > 0").select(
         "prescriber_id", "product_id", "month_num", "t_rx_unit", "t_rx_vol", dollars_to_double("cents").alias("t_rx_dollar"))
 
 
