@@ -42,7 +42,7 @@ def apply_profile_feed(store: TableStore, feed: DataFrame) -> dict[str, DataFram
     known = store.read(CHANGES).select(feed.columns) if store.exists(CHANGES) else feed.limit(0)
     latest = store.write(latest_changes(known.unionByName(feed)), CHANGES, "Latest change of every changed prescriber profile")
     current = store.write(apply_changes(profiles, latest), "sl_prescriber", SILVER_COMMENTS["sl_prescriber"])
-    sales, products = current_totals(store), store.read("sl_product_master")
+    sales, products = current_totals(store).repartition("prescriber_id"), store.read("sl_product_master")
     return store_all(store, {
         "g_product_sales_by_specialty": reports.g_product_sales_by_specialty(sales, current, products),
         "g_top5_physicians_by_city": reports.g_top5_physicians_by_city(sales, current, store.read("sl_prescriber_address")),

@@ -20,7 +20,7 @@ from rxmart.plans import conform, reports
 from rxmart.plans.analytics import prescriber_annual_totals
 from rxmart.plans.layers import Conformed
 from rxmart.plans.quality import report_reconciliation
-from rxmart.plans.totals import add_delivery, current_totals
+from rxmart.plans.totals import add_delivery, by_quarter, current_totals
 from rxmart.sources.extracts import BRONZE_TABLES, load_bronze_input, normalize_headers
 from rxmart.sources.tables import TableStore
 
@@ -112,13 +112,18 @@ def store_reports(store: TableStore, silver: dict[str, DataFrame]) -> dict[str,
     return store_all(store, gold_tables(conformed_from(silver)), GOLD_COMMENTS)
 
 
+def store_reports_from_totals(store: TableStore, totals: DataFrame) -> dict[str, DataFrame]:
+    """Build and store the five reports from totals per prescriber and pack and the other stored conformed tables."""
+    silver = {name: store.read(name) for name in SILVER_COMMENTS if name != "sl_sales"}
+    return store_all(store, gold_tables(conformed_from(silver | {"sl_sales": totals}), by_quarter(totals)), GOLD_COMMENTS)
+
+
 def update_reports(store: TableStore) -> dict[str, DataFrame]:
     """Bring the five stored reports up to date with the stored conformed tables.
 
     Of the sales, only parts that are new since the last time are read; the rest comes from stored totals.
     """
-    silver = {name: store.read(name) for name in SILVER_COMMENTS if name != "sl_sales"}
-    return store_reports(store, silver | {"sl_sales": current_totals(store)})
+    return store_reports_from_totals(store, current_totals(store))
 
 
 def rolling_reports(store: TableStore, delivery: DataFrame, number: int) -> dict[str, DataFrame]:
@@ -126,8 +131,7 @@ def rolling_reports(store: TableStore, delivery: DataFrame, number: int) -> dict
 
     Calling it again, also after a stop at any point, gives the same reports.
     """
-    silver = {name: store.read(name) for name in SILVER_COMMENTS if name != "sl_sales"}
-    return store_reports(store, silver | {"sl_sales": add_delivery(store, delivery, number)})
+    return store_reports_from_totals(store, add_delivery(store, delivery, number))
 
 
 def refresh_tables(store: TableStore, raw: dict[str, DataFrame]) -> dict[str, dict[str, DataFrame]]:
@@ -152,15 +156,20 @@ def conformed_from(silver: dict[str, DataFrame]) -> Conformed:
     })
 
 
-def gold_tables(c: Conformed) -> dict[str, DataFrame]:
-    """The five reports over a set of conformed tables."""
+def gold_tables(c: Conformed, quarters: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five reports over a set of conformed tables.
+
+    With ``quarters``, the sales of ``c`` are totals per prescriber and pack, and ``quarters`` the same by quarter. Such totals
+    are few per prescriber, so they move once, to the prescriber's task, for both their sums and the lookups.
+    """
+    pairs = c.sales if quarters is None else c.sales.repartition("prescriber_id")
     return {
         "g_market_share": reports.g_market_share(c.sales, c.products),
-        "g_brand_sales_trend_qtr": reports.g_brand_sales_trend_qtr(c.sales, c.products),
-        "g_product_sales_by_specialty": reports.g_product_sales_by_specialty(c.sales, c.prescribers, c.products),
+        "g_brand_sales_trend_qtr": reports.g_brand_sales_trend_qtr(c.sales if quarters is None else quarters, c.products),
+        "g_product_sales_by_specialty": reports.g_product_sales_by_specialty(pairs, c.prescribers, c.products),
         "g_top_10_districts_by_sales": reports.g_top_10_districts_by_sales(
-            c.sales, c.products, c.addresses, c.zip_terr, c.geo_resolved),
-        "g_top5_physicians_by_city": reports.g_top5_physicians_by_city(c.sales, c.prescribers, c.addresses),
+            pairs, c.products, c.addresses, c.zip_terr, c.geo_resolved),
+        "g_top5_physicians_by_city": reports.g_top5_physicians_by_city(pairs, c.prescribers, c.addresses),
     }
 
 

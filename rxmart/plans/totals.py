@@ -1,43 +1,62 @@
-"""Quarterly totals per prescriber and pack, kept beside stored sales so that reports need not read the sales again.
+"""Totals per prescriber and pack, kept beside stored sales so that reports need not read the sales again.
 
-The totals have the columns of conformed sales that the reports use, with one
-row per prescriber, pack and quarter. Any report over sales gives the same
-result over them.
+A row has the TRX columns of conformed sales, summed over all months, and the same sums of each
+quarter side by side. So reports that need no months give the same result over these totals as
+over the sales, and read one row where the sales have twelve; :func:`by_quarter` serves the others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.functions.measures import dollars_to_double, exact_dollars
 from rxmart.sources.tables import TableStore
 
-TOTALS = "sales_totals"
-ROLLING = "rolling_sales_totals"
+TOTALS = "sales_pair_totals"
+ROLLING = "rolling_pair_totals"
 # First months of the quarters; NULL stands for unknown months.
 QUARTER_STARTS = (1, 4, 7, 10, None)
 
 
-def quarterly_totals(sales: DataFrame) -> DataFrame:
-    """TRX totals per prescriber, pack and quarter; ``month_num`` is the quarter's first month.
+def pair_totals(sales: DataFrame) -> DataFrame:
+    """TRX totals per prescriber and pack, of all months and of each quarter.
 
-    Quarters are summed side by side, so the only shuffle moves one row per pair and task, and
-    all rows of a pair are stored together: reports add them up before they move them again.
+    Quarters are summed side by side, so the only shuffle moves one row per pair and task.
     """
-    sums, listed = [], []
+    sums = []
     for i, month in enumerate(QUARTER_STARTS):
         own = F.col("quarter").eqNullSafe(F.lit(month))
         sums += [F.sum(F.when(own, F.col(c))).alias(f"{c}_{i}") for c in ("unit", "vol", "cents")] + [F.count(F.when(own, 1)).alias(f"sold_{i}")]
-        listed.append(f"struct(cast({'null' if month is None else month} as int) as month_num, unit_{i} as t_rx_unit, "
-                      f"vol_{i} as t_rx_vol, cents_{i} as cents, sold_{i} as sold)")
     quarter = (F.floor((F.col("month_num") - 1) / 3) * 3 + 1).cast("int").alias("quarter")
     pairs = sales.select("prescriber_id", "product_id", F.col("t_rx_unit").alias("unit"), F.col("t_rx_vol").alias("vol"),
                          exact_dollars("t_rx_dollar").alias("cents"), quarter).groupBy("prescriber_id", "product_id").agg(*sums)
-    return pairs.selectExpr("prescriber_id", "product_id", f"inline(array({', '.join(listed)}))").where("sold > 0").select(
+    return pairs.select("prescriber_id", "product_id", _year("unit").alias("t_rx_unit"), _year("vol").alias("t_rx_vol"),
+                        dollars_to_double(_year("cents")).alias("t_rx_dollar"), *pairs.columns[2:])
+
+
+def _year(measure: str) -> Column:
+    """The sum of a measure's quarters, NULL if all are."""
+    quarters = [F.col(f"{measure}_{i}") for i in range(len(QUARTER_STARTS))]
+    return F.when(F.coalesce(*quarters).isNotNull(), reduce(Column.__add__, [F.coalesce(q, F.lit(0)) for q in quarters]))
+
+
+def by_quarter(totals: DataFrame) -> DataFrame:
+    """One row per row of :func:`pair_totals` and quarter with sales; ``month_num`` is the quarter's first month."""
+    listed = ", ".join(
+        f"struct(cast({'null' if month is None else month} as int) as month_num, unit_{i} as t_rx_unit, "
+        f"vol_{i} as t_rx_vol, cents_{i} as cents, sold_{i} as sold)" for i, month in enumerate(QUARTER_STARTS))
+    return totals.selectExpr("prescriber_id", "product_id", f"inline(array({listed}))").where("sold > 0").select(
         "prescriber_id", "product_id", "month_num", "t_rx_unit", "t_rx_vol", dollars_to_double("cents").alias("t_rx_dollar"))
 
 
+def quarterly_totals(sales: DataFrame) -> DataFrame:
+    """TRX totals of conformed sales per prescriber, pack and quarter."""
+    return by_quarter(pair_totals(sales))
+
+
 def current_totals(store: TableStore) -> DataFrame:
     """The totals of ``sl_sales``, brought up to date by reading only the parts that are new or changed.
 
@@ -45,7 +64,7 @@ def current_totals(store: TableStore) -> DataFrame:
     """
     folders = {path: part for part, path in store.parts("sl_sales").items()}
     known = store.parts(TOTALS)
-    new = {path: quarterly_totals(store.read_part("sl_sales", part)) for path, part in folders.items() if path not in known}
+    new = {path: pair_totals(store.read_part("sl_sales", part)) for path, part in folders.items() if path not in known}
     gone = set(known) - set(folders)
     if new or gone:
         store.write_parts(new, TOTALS, gone)
@@ -61,5 +80,5 @@ def add_delivery(store: TableStore, sales: DataFrame, number: int, span: int = 1
     known = {int(part) for part in store.parts(ROLLING)}
     latest = max(known | {number})
     if number not in known and number > latest - span:
-        store.write_parts({str(number): quarterly_totals(sales)}, ROLLING, {str(n) for n in known if n <= latest - span})
+        store.write_parts({str(number): pair_totals(sales)}, ROLLING, {str(n) for n in known if n <= latest - span})
     return store.read(ROLLING)

@@ -104,6 +104,15 @@ def test_totals_move_one_row_per_pair(spark):
     assert keys.count("#") == 2
 
 
+def test_reports_read_one_stored_row_per_pair(spark):
+    store = _store(spark)
+    refresh.refresh_all(store, golden_raw(spark))
+    stored = totals.current_totals(store)
+    pair, measures = ("prescriber_id", "product_id"), ("t_rx_unit", "t_rx_vol", "t_rx_dollar")
+    expected = store.read("sl_sales").groupBy(*pair).agg(*(F.round(F.sum(m), 2) for m in measures))
+    assert sorted(map(str, map(tuple, stored.select(*pair, *measures).collect()))) == sorted(map(str, map(tuple, expected.collect())))
+
+
 def test_corrections_search_only_wide_rows(spark, monkeypatch):
     raw, store, searched = golden_raw(spark), _store(spark), []
     refresh.refresh_all(store, raw)
