@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rxmart.operators.groups import linked_groups
 from rxmart.plans import conform, cube, linkage, patterns, refresh, territories, totals
+from rxmart.sources.extracts import BRONZE_TABLES
 from rxmart.sources.tables import TableStore
 from tests.fixtures import golden_raw
 
@@ -147,6 +148,19 @@ def test_deliveries_are_read_once_and_leave_after_the_span(spark):
         assert df.agg(F.sum("t_rx_unit"), F.sum("t_rx_vol"), F.round(F.sum("t_rx_dollar"), 6)).first() == (5, None, 0.6)
 
 
+def test_kept_deliveries_are_summed_without_a_shuffle(spark):
+    store, raw = _store(spark), golden_raw(spark)
+    sales = refresh.store_conformed(store, {name: raw[extract] for extract, name in BRONZE_TABLES.items()})["sl_sales"]
+    months = [1, 3, 4, 12]
+    for number, month in enumerate(months, 1):
+        gold = refresh.rolling_reports(store, sales.where(F.col("month_num") == month), number)
+    again = totals.add_delivery(store, sales, len(months))
+    assert "Exchange" not in _plan(totals.pair_totals(again))
+    silver = {name: store.read(name) for name in refresh.SILVER_COMMENTS} | {"sl_sales": sales.where(F.col("month_num").isin(months))}
+    for name, report in refresh.gold_tables(refresh.conformed_from(silver)).items():
+        assert sorted(map(str, gold[name].collect())) == sorted(map(str, report.collect())), name
+
+
 def _product(pack: str, brand: str) -> tuple:
     return "M1", pack, "X", "10MG", "1", brand, "MNF", "Market"
 
