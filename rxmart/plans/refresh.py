@@ -8,6 +8,7 @@ after a stop leaves each table with the rows of one clean run.
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
@@ -22,7 +23,7 @@ from rxmart.plans import conform, reports
 from rxmart.plans.analytics import prescriber_annual_totals
 from rxmart.plans.layers import Conformed
 from rxmart.plans.quality import report_reconciliation
-from rxmart.plans.totals import add_delivery, by_quarter, current_totals, pack_totals, store_pack_totals
+from rxmart.plans.totals import TOTALS, add_delivery, by_quarter, current_totals, pack_totals, store_pack_totals
 from rxmart.sources.extracts import BRONZE_TABLES, load_bronze_input, normalize_headers
 from rxmart.sources.tables import TableStore
 
@@ -200,17 +201,37 @@ def pair_reports(pairs: DataFrame, c: Conformed) -> dict[str, DataFrame]:
     }
 
 
+def rows_digest(df: DataFrame) -> str:
+    """A text that is equal for equal rows in any order; repeated rows count, and so do the places of NULLs."""
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    row = F.xxhash64(*columns, *(c.isNull() for c in columns))
+    halves = df.select(row.bitwiseAND(F.lit(0xFFFFFFFF)).alias("low"), F.shiftrightunsigned(row, 32).alias("high"))
+    return str((df.dtypes, *halves.agg(F.count("*"), F.sum("low"), F.sum("high")).first()))
+
+
+def _loaded(store: TableStore, rows: str) -> str:
+    """A short text for a batch's rows and the stored tables that they led to."""
+    names = ["bs_sales", *SILVER_COMMENTS, *GOLD_COMMENTS]
+    return hashlib.sha256("\n".join([rows, *map(store.version, names)]).encode()).hexdigest()
+
+
 def append_sales_batch(store: TableStore, batch: DataFrame, batch_id: str) -> dict[str, DataFrame]:
     """Add a wide sales extract to refreshed tables, update all five reports and return them.
 
     The batch is a part of its own in ``bs_sales`` and ``sl_sales``. Only the batch
     is conformed, and sending it again, also after a stop at any point, replaces
     its part, so it never counts twice. Reports read the batch and the totals of earlier sales.
+    If the same rows arrive again and no table has changed since, they are only compared, and nothing is stored.
     """
-    bronze = store.write_part(normalize_headers(batch), "bs_sales", batch_id)
+    rows, key = normalize_headers(batch), f"loaded {batch_id}"
+    digest = rows_digest(rows)
+    if store.note(TOTALS, key) == _loaded(store, digest):
+        return {name: store.read(name) for name in GOLD_COMMENTS}
+    bronze = store.write_part(rows, "bs_sales", batch_id)
     store.write_part(conform.sl_sales(bronze, whole=True), "sl_sales", batch_id)
-    return update_reports(store)
-
+    gold = update_reports(store)
+    store.set_note(TOTALS, key, _loaded(store, digest))
+    return gold
 
 
 def correct_sales(store: TableStore, correction: DataFrame, batch_id: str) -> dict[str, DataFrame]:

@@ -168,6 +168,21 @@ class TableStore:
         """The parts of a table with their folders; none for a table that is not stored in parts."""
         return {key[len(FOLDER):]: path for key, path in self._properties(name).items() if key.startswith(FOLDER)}
 
+    def note(self, name: str, key: str) -> str | None:
+        """What :meth:`set_note` kept with a table stored in parts; any change of its parts clears all notes."""
+        return self._properties(name).get(key)
+
+    def set_note(self, name: str, key: str, text: str) -> None:
+        self.spark.sql(f"ALTER VIEW {self.qualified(name)} SET TBLPROPERTIES ({_quoted(key)} = {_quoted(text)})")
+
+    def version(self, name: str) -> str:
+        """A text that differs after every store of the table."""
+        if not self.exists(name):
+            return ""
+        if parts := self.parts(name):
+            return str(sorted(parts.items()))
+        return self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where("col_name = 'Location'").first()[1]
+
     def _part_schema(self, name: str) -> StructType:
         return StructType.fromDDL(self._properties(name)[SCHEMA])
 

@@ -138,6 +138,22 @@ def test_batch_equals_full_refresh_after_a_stop_at_any_write(spark):
         assert _rows(gold["g_market_share"]) == _rows(full.read("g_market_share"))
 
 
+def test_unchanged_batch_is_recognised_and_a_changed_one_replaces_it(spark):
+    raw, store = golden_raw(spark), _store(spark)
+    refresh.refresh_tables(store, raw | {"rx_sales": raw["rx_sales"].where("prod_id <> '102'")})
+    late, moved = (spark.createDataFrame([wide_row("P2", "102", {month: (3, 3, 9.0)})], schema("rx_sales")) for month in (3, 4))
+    first = refresh.append_sales_batch(store, late, "late")
+    again = refresh.append_sales_batch(_StoppingStore(spark, store.namespace, 0), late, "late")
+    assert all(_rows(again[name]) == _rows(first[name]) for name in refresh.GOLD_COMMENTS)
+    with pytest.raises(_Stopped):
+        refresh.append_sales_batch(_StoppingStore(spark, store.namespace, 0), late.union(late), "late")
+    trend = refresh.append_sales_batch(store, moved, "late")["g_brand_sales_trend_qtr"]
+    assert {r.quarter for r in trend.where("brand_name = 'BETA' and trx_unit = 3").collect()} == {"Q2"}
+    store.write(store.read("sl_prescriber"), "sl_prescriber")
+    with pytest.raises(_Stopped):
+        refresh.append_sales_batch(_StoppingStore(spark, store.namespace, 0), moved, "late")
+
+
 def test_correction_equals_refresh_on_corrected_sales(spark):
     raw, store, full = golden_raw(spark), _store(spark), _store(spark)
     refresh.refresh_all(store, {**raw, "rx_sales": raw["rx_sales"].where("prod_id <> '102'")})
