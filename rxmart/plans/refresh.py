@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from rxmart.functions.measures import dollars_to_double, exact_dollars, sum_dollars
 from rxmart.functions.text import clean_code, clean_id
-from rxmart.operators.joins import lookup_using
+from rxmart.operators.joins import lookup_required, lookup_using
 from rxmart.operators.ranking import top_k
 from rxmart.plans import conform, reports
 from rxmart.plans.analytics import prescriber_annual_totals
 from rxmart.plans.layers import Conformed
 from rxmart.plans.quality import report_reconciliation
-from rxmart.plans.totals import TOTALS, add_delivery, by_quarter, current_totals, pack_totals, store_pack_totals
+from rxmart.plans.totals import TOTALS, add_delivery, by_quarter, current_totals, pack_totals, store_pack_totals, totals_by_pack
 from rxmart.sources.extracts import BRONZE_TABLES, load_bronze_input, normalize_headers
 from rxmart.sources.tables import TableStore
 
@@ -118,15 +118,16 @@ def store_reports(store: TableStore, silver: dict[str, DataFrame]) -> dict[str,
 def store_reports_from_totals(store: TableStore, totals: DataFrame) -> dict[str, DataFrame]:
     """Build and store the five reports from totals per prescriber and pack and the other stored conformed tables."""
     silver = {name: store.read(name) for name in SILVER_COMMENTS if name != "sl_sales"}
-    return store_all(store, gold_tables(conformed_from(silver | {"sl_sales": totals}), by_quarter(totals)), GOLD_COMMENTS)
+    return store_all(store, total_reports(conformed_from(silver | {"sl_sales": totals})), GOLD_COMMENTS)
 
 
-def update_reports(store: TableStore) -> dict[str, DataFrame]:
+def update_reports(store: TableStore, wide: tuple[DataFrame, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Bring the five stored reports up to date with the stored conformed tables.
 
-    Of the sales, only parts that are new since the last time are read; the rest comes from stored totals.
+    Of the sales, only parts that are new since the last time are read; the rest comes from stored totals
+    (see :func:`current_totals`, also for ``wide``).
     """
-    return store_reports_from_totals(store, current_totals(store))
+    return store_reports_from_totals(store, current_totals(store, wide))
 
 
 def rolling_reports(store: TableStore, delivery: DataFrame, number: int) -> dict[str, DataFrame]:
@@ -156,7 +157,7 @@ def refresh_tables(store: TableStore, raw: dict[str, DataFrame]) -> dict[str, di
     """Full refresh from raw extracts: the twenty tables just written, by layer and name."""
     bronze = store_bronze(store, raw)
     silver = store_conformed(store, bronze)
-    return {"bronze": bronze, "silver": silver, "gold": update_reports(store)}
+    return {"bronze": bronze, "silver": silver, "gold": update_reports(store, (silver["sl_sales"], bronze["bs_sales"]))}
 
 
 def refresh_all(store: TableStore, raw: dict[str, DataFrame]) -> DataFrame:
@@ -174,20 +175,33 @@ def conformed_from(silver: dict[str, DataFrame]) -> Conformed:
     })
 
 
-def gold_tables(c: Conformed, quarters: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The five reports over a set of conformed tables.
+def gold_tables(c: Conformed) -> dict[str, DataFrame]:
+    """The five reports over a set of conformed tables."""
+    return {
+        "g_market_share": reports.g_market_share(c.sales, c.products),
+        "g_brand_sales_trend_qtr": reports.g_brand_sales_trend_qtr(c.sales, c.products),
+        "g_product_sales_by_specialty": reports.g_product_sales_by_specialty(c.sales, c.prescribers, c.products),
+        "g_top_10_districts_by_sales": reports.g_top_10_districts_by_sales(
+            c.sales, c.products, c.addresses, c.zip_terr, c.geo_resolved),
+        "g_top5_physicians_by_city": reports.g_top5_physicians_by_city(c.sales, c.prescribers, c.addresses),
+    }
+
 
-    With ``quarters``, the sales of ``c`` are totals per prescriber and pack, and ``quarters`` the same by quarter. Such totals
-    are few per prescriber, so they move once, to the prescriber's task, for both their sums and the lookups.
+def total_reports(c: Conformed) -> dict[str, DataFrame]:
+    """The same reports if the sales of ``c`` are stored totals per prescriber and pack.
+
+    These are summed already, so each is looked up and counted as it is, without being grouped by pair again.
     """
-    pairs = c.sales if quarters is None else c.sales.repartition("prescriber_id")
+    pairs = c.sales.select("prescriber_id", "product_id", "t_rx_unit", "t_rx_vol", exact_dollars("t_rx_dollar").alias("t_rx_dollar"))
+    made = lookup_using(pairs, reports.pack_attributes(c.products, "prod_mnf"), "product_id").drop("product_id")
+    routed = made.join(reports.prescriber_districts(c.addresses, c.zip_terr, c.geo_resolved), "prescriber_id")
+    known = lookup_required(pairs, c.prescribers.select("prescriber_id", "specialty"), "prescriber_id", "specialty")
     return {
         "g_market_share": reports.g_market_share(c.sales, c.products),
-        "g_brand_sales_trend_qtr": reports.g_brand_sales_trend_qtr(c.sales if quarters is None else quarters, c.products),
-        "g_product_sales_by_specialty": reports.g_product_sales_by_specialty(pairs, c.prescribers, c.products),
-        "g_top_10_districts_by_sales": reports.g_top_10_districts_by_sales(
-            pairs, c.products, c.addresses, c.zip_terr, c.geo_resolved),
-        "g_top5_physicians_by_city": reports.g_top5_physicians_by_city(pairs, c.prescribers, c.addresses),
+        "g_brand_sales_trend_qtr": reports.g_brand_sales_trend_qtr(by_quarter(totals_by_pack(c.sales), ("product_id",)), c.products),
+        "g_product_sales_by_specialty": reports.specialty_sales(known, c.products),
+        "g_top_10_districts_by_sales": top_k(reports.district_sums(routed, "prod_mnf"), reports.district_order(), 10),
+        "g_top5_physicians_by_city": reports.g_top5_physicians_by_city(c.sales, c.prescribers, c.addresses),
     }
 
 

@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 
 from rxmart.functions.measures import dollars_to_double, exact_dollars
 from rxmart.operators.joins import lookup_using
+from rxmart.plans.conform import typed_sales
+from rxmart.sources.extracts import measure_column
 from rxmart.sources.tables import NUMBER, TableStore
 
 TOTALS = "sales_pair_totals"
 ROLLING = "rolling_sales"
 # First months of the quarters; NULL stands for unknown months.
 QUARTER_STARTS = (1, 4, 7, 10, None)
+# What is summed of each quarter; ``sold`` counts its rows.
+_SUMS = ("unit", "vol", "cents", "sold")
 
 
 def pair_totals(sales: DataFrame) -> DataFrame:
@@ -37,6 +41,35 @@ def pair_totals(sales: DataFrame) -> DataFrame:
     return pairs.select("prescriber_id", "product_id", *_years(), *pairs.columns[2:])
 
 
+def wide_pair_totals(bs_sales: DataFrame) -> DataFrame:
+    """The rows of :func:`pair_totals` from wide sales, whose months are added up within their row first.
+
+    So one row per pair is grouped, where the conformed sales have twelve. No month is unknown here.
+    """
+    sums, wide = [], typed_sales(bs_sales)
+    for i, month in enumerate(QUARTER_STARTS[:4]):
+        for name, metric in (("unit", "UNIT"), ("vol", "VOL"), ("cents", "DOLLAR")):
+            columns = [measure_column(m, "TRX", metric) for m in range(month, month + 3)]
+            cells = [exact_dollars(c) if name == "cents" else F.col(c).cast("long") for c in columns]
+            known = reduce(Column.__or__, [F.col(c).isNotNull() for c in columns])
+            added = F.when(known, reduce(Column.__add__, [F.coalesce(cell, F.lit(0)) for cell in cells]))
+            sums.append(F.sum(added).alias(f"{name}_{i}"))
+    pairs = wide.groupBy("prescriber_id", "product_id").agg(*sums, (F.count("*") * 3).alias("sold"))
+    pairs = pairs.selectExpr("*", *(f"{'0L' if name == 'sold' else 'cast(null as bigint)'} as {name}_4" for name in _SUMS),
+                             *(f"sold as sold_{i}" for i in range(4)))
+    return pairs.select("prescriber_id", "product_id", *_years(), *_sum_columns())
+
+
+def _sum_columns() -> list[str]:
+    return [f"{name}_{i}" for i in range(len(QUARTER_STARTS)) for name in _SUMS]
+
+
+def totals_by_pack(totals: DataFrame) -> DataFrame:
+    """Totals per pack, with the columns of :func:`pair_totals`."""
+    packs = totals.groupBy("product_id").agg(*(F.sum(c).alias(c) for c in _sum_columns()))
+    return packs.select("product_id", *_years(), *_sum_columns())
+
+
 def _year(measure: str) -> Column:
     """The sum of a measure's quarters, NULL if all are."""
     quarters = [F.col(f"{measure}_{i}") for i in range(len(QUARTER_STARTS))]
@@ -62,14 +95,17 @@ def quarterly_totals(sales: DataFrame) -> DataFrame:
     return by_quarter(pair_totals(sales))
 
 
-def current_totals(store: TableStore) -> DataFrame:
+def current_totals(store: TableStore, wide: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """The totals of ``sl_sales``, brought up to date by reading only the parts that are new or changed.
 
-    Every part of the sales has a part of totals, named after the folder that it was summed from.
+    Every part of the sales has a part of totals, named after the folder that it was summed from. ``wide`` can give the stored
+    rows of one part and the wide sales that they were made from, which are quicker to sum.
     """
     folders = {path: part for part, path in store.parts("sl_sales").items()}
     known = store.parts(TOTALS)
-    new = {path: pair_totals(store.read_part("sl_sales", part)) for path, part in folders.items() if path not in known}
+    made = None if wide is None else store.folder(wide[0])
+    new = {path: wide_pair_totals(wide[1]) if path.endswith(f"/{made}") else pair_totals(store.read_part("sl_sales", part))
+           for path, part in folders.items() if path not in known}
     gone = set(known) - set(folders)
     if new or gone:
         store.write_parts(new, TOTALS, gone)

@@ -159,6 +159,11 @@ class TableStore:
         df.write.parquet(path)
         return path
 
+    @staticmethod
+    def folder(stored: DataFrame) -> str:
+        """The name of the folder that holds rows returned by :meth:`write`; no two stores share it."""
+        return stored.inputFiles()[0].rsplit("/", 2)[1]
+
     def _properties(self, name: str) -> dict[str, str]:
         if not self.exists(name):
             return {}

@@ -114,6 +114,24 @@ def test_reports_read_one_stored_row_per_pair(spark):
     assert sorted(map(str, map(tuple, stored.select(*pair, *measures).collect()))) == sorted(map(str, map(tuple, expected.collect())))
 
 
+def test_refreshed_totals_come_from_wide_rows(spark, monkeypatch):
+    # Made-up rows: a pair in two wide rows, NULL cells, a quarter without any value, and rows without a key.
+    raw, store, read = golden_raw(spark), _store(spark), []
+    first = raw["rx_sales"].limit(1)
+    gaps = first.withColumns({f"MONTH_{m}_TRX_{kind}": F.lit(None).cast(first.schema[f"MONTH_{m}_TRX_{kind}"].dataType)
+                              for m in (1, 4, 5, 6) for kind in ("UNIT", "VOL", "DOLLAR")})
+    raw["rx_sales"] = raw["rx_sales"].union(gaps).union(gaps.withColumn("prod_id", F.lit("GAPS"))).union(first.withColumn("psbr_id", F.lit(None)))
+    original = TableStore.read_part
+    monkeypatch.setattr(TableStore, "read_part", lambda self, name, *parts: read.append(name) or original(self, name, *parts))
+    gold = refresh.refresh_tables(store, raw)["gold"]
+    assert "sl_sales" not in read
+    stored, expected = totals.current_totals(store), totals.pair_totals(store.read("sl_sales"))
+    assert stored.dtypes == expected.dtypes and sorted(map(str, stored.collect())) == sorted(map(str, expected.collect()))
+    silver = {name: store.read(name) for name in refresh.SILVER_COMMENTS}
+    for name, report in refresh.gold_tables(refresh.conformed_from(silver)).items():
+        assert sorted(map(str, gold[name].collect())) == sorted(map(str, report.collect())), name
+
+
 def test_corrections_search_only_wide_rows(spark, monkeypatch):
     raw, store, searched = golden_raw(spark), _store(spark), []
     refresh.refresh_all(store, raw)
